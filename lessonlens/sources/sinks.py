@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _partitioned_writer(df: DataFrame, partition_by: Sequence[str]):
+    """A writer laid out by ``partition_by``.
+
+    A rebalance on the partition columns lets adaptive execution gather each
+    value's rows into few tasks (few files per folder) while still splitting a
+    value that holds a large share of the rows across several tasks.
+    """
+    if not partition_by:
+        return df.write
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table.
@@ -16,10 +28,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     the same input leaves the same table.  Reading the result back (instead of
     returning ``df``) cuts the lineage: later actions scan the written files.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, partition_by).mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
@@ -42,10 +51,7 @@ def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
         existing = None
     if existing is not None:
         fresh = fresh.join(existing, list(key), "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(fresh, partition_by).mode("append").parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
 
