@@ -64,3 +64,23 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     gets its own folder under the checkpoint root so runs never mix.
     """
     return f"{checkpoint_root(spark)}/lessonlens-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def model_location(spark: SparkSession, name: str, trained_on: str) -> str:
+    """Where a fitted model is kept, keyed by the data it was trained on.
+
+    Models trained from different input folders never overwrite each other,
+    and a scoring job finds the model fitted on its own inputs.
+    """
+    import hashlib
+
+    tag = hashlib.md5(trained_on.rstrip("/").encode()).hexdigest()[:10]
+    return f"{warehouse_root(spark)}/lessonlens/models/{name}-{tag}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system Spark uses for it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
