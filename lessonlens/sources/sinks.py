@@ -33,13 +33,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
-                    partition_by: Sequence[str] = ()) -> DataFrame:
+                    partition_by: Sequence[str] = (), prune_on: str | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
     Reruns and overlapping inputs therefore never create repeats.  When the
     key includes the partition columns, dynamic partition pruning restricts
     the existing-table side of the anti join to the partitions the new rows
-    touch.
+    touch.  ``prune_on`` names a partition column whose values in ``df`` are
+    few (such as the dates of one micro-batch): they are listed first and the
+    existing table is read only for those partitions.
     """
     spark = df.sparkSession
     fresh = df.dropDuplicates(list(key))
@@ -50,6 +52,9 @@ def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
             raise
         existing = None
     if existing is not None:
+        if prune_on:
+            values = [r[0] for r in fresh.select(prune_on).distinct().collect()]
+            existing = existing.where(F.col(prune_on).isin(values))
         fresh = fresh.join(existing, list(key), "left_anti")
     _partitioned_writer(fresh, partition_by).mode("append").parquet(path)
     return spark.read.parquet(path).select(*df.columns)
