@@ -93,3 +93,23 @@ def squared_distance(a, b):
     """Squared Euclidean distance of two ``array<double>`` columns."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
                        lambda acc, v: acc + v)
+
+
+def cluster_summary(clustered: DataFrame, centres: DataFrame, features: str = "features",
+                    prediction: str = "prediction") -> DataFrame:
+    """Size and sum of squared distances to the centre of each cluster.
+
+    ``centres`` holds ``cluster int, centre array<double>``, one row per
+    cluster (k rows, broadcast); clusters without members get size 0.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    members = (clustered.select(F.col(prediction).cast("int").alias("cluster"),
+                                vector_to_array(F.col(features)).alias("_x"))
+               .join(F.broadcast(centres), "cluster")
+               .groupBy("cluster")
+               .agg(F.count(F.lit(1)).alias("size"),
+                    F.sum(squared_distance(F.col("_x"), F.col("centre"))).alias("cost")))
+    return centres.join(members, "cluster", "left").select(
+        "cluster", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), "centre",
+        F.coalesce("cost", F.lit(0.0)).alias("cost"))

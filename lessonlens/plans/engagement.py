@@ -84,15 +84,13 @@ def course_tier_breakdown(views: DataFrame, chapters: DataFrame) -> DataFrame:
 def chapter_view_counts(views: DataFrame) -> DataFrame:
     """Views and distinct viewers for every chapter id in the log.
 
-    Distinct viewers are counted as distinct (chapter, user) pairs first and
-    then summed per chapter, so a hot chapter's users are spread over all
-    tasks instead of being gathered in one.
+    One scan: rows are first counted per (chapter, user) -- a partial
+    aggregate that also spreads a hot chapter's users over all tasks -- and
+    those counts are then summed per chapter.
     """
-    raw = views.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("views"))
-    pairs = (views.select("chapter_id", "user_id").distinct()
-             .groupBy("chapter_id").agg(F.count("user_id").alias("viewers")))
-    return raw.join(pairs, "chapter_id", "left").select(
-        "chapter_id", "views", F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"))
+    pairs = views.groupBy("chapter_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("chapter_id").agg(F.sum("n").cast("bigint").alias("views"),
+                                           F.count("user_id").alias("viewers"))
 
 
 def course_chapter_counts(chapters: DataFrame) -> DataFrame:

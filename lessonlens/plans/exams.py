@@ -98,6 +98,10 @@ def exam_subject_year_stats_job(spark: SparkSession, base_dir: str) -> DataFrame
     return subject_year_stats(_exams(spark, base_dir))
 
 
+def exam_subject_year_pivot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subject_year_pivot(_exams(spark, base_dir))
+
+
 def modern_art_recent_results_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return recent_subject_results(_exams(spark, base_dir))
 

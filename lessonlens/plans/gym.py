@@ -8,6 +8,7 @@ legend job exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,9 @@ from lessonlens.ml.features import (
     one_hot,
     vector_values,
 )
-from lessonlens.ml.metrics import silhouette, squared_distance
+from lessonlens.ml.metrics import cluster_summary, silhouette
 from lessonlens.ml.models import kmeans, linear
 from lessonlens.operators.categories import frequency_index
-from lessonlens.operators.joins import small_side
 from lessonlens.sources.tables import read_table
 
 BODY = ("age", "height", "weight")
@@ -72,41 +72,37 @@ def repetition_model(spark: SparkSession, gym: DataFrame) -> DataFrame:
     return spark.createDataFrame(values, "term string, value double")
 
 
+def _cluster_table(spark: SparkSession, data: DataFrame, k: int, seed: int) -> DataFrame:
+    """Fit one k and describe its clusters (fit and silhouette run now, the rest lazily)."""
+    model = kmeans(k, seed=seed).fit(data)
+    scored = model.transform(data)
+    score = silhouette(scored)
+    centres = spark.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
+        "cluster int, centre array<double>")
+    summary = cluster_summary(scored, centres)
+    return summary.select(F.lit(k).alias("k"), "cluster", "size", "centre", "cost",
+                          F.lit(score).alias("silhouette"))
+
+
 def cluster_sweep(spark: SparkSession, gym: DataFrame, ks: Sequence[int] = range(2, 9),
-                  seed: int = 42) -> DataFrame:
+                  seed: int = 42, parallel_fits: int = 4) -> DataFrame:
     """K-means for each k: cluster sizes, centres, squared error and silhouette.
 
-    The feature table is cached once and shared by every fit.  Sizes and the
-    cost are computed from the final centres (nearest-centre assignment), so
-    they agree with the reported centres.
+    The feature table is cached once and shared by every fit, and the fits
+    are submitted ``parallel_fits`` at a time (each is its own series of
+    Spark jobs).  Sizes and the cost are computed from the final centres
+    (nearest-centre assignment), so they agree with the reported centres.
     """
     rows = competitors(gym)
     data = (feature_model(rows, extra=["no_of_reps"]).transform(rows)
             .select("features").persist())
     try:
-        results = []
-        for k in ks:
-            model = kmeans(k, seed=seed).fit(data)
-            scored = model.transform(data)
-            score = silhouette(scored)
-            centres = spark.createDataFrame(
-                [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
-                "cluster int, centre array<double>")
-            members = (scored.select(F.col("prediction").alias("cluster"),
-                                     vector_values("features").alias("x"))
-                       .join(small_side(centres, k), "cluster")
-                       .groupBy("cluster")
-                       .agg(F.count(F.lit(1)).alias("size"),
-                            F.sum(squared_distance(F.col("x"), F.col("centre"))).alias("cost")))
-            per_k = (centres.join(members, "cluster", "left")
-                     .select(F.lit(k).alias("k"), "cluster",
-                             F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-                             "centre", F.coalesce("cost", F.lit(0.0)).alias("cost"),
-                             F.lit(score).alias("silhouette")))
-            results.append(per_k)
-        sweep = results[0]
-        for r in results[1:]:
-            sweep = sweep.unionByName(r)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            tables = list(pool.map(lambda k: _cluster_table(spark, data, k, seed), ks))
+        sweep = tables[0]
+        for t in tables[1:]:
+            sweep = sweep.unionByName(t)
         total = F.sum("cost").over(Window.partitionBy("k"))
         return sweep.withColumn("cost", total).select(
             F.col("k").cast("int").alias("k"), "cluster", "size", "centre", "cost", "silhouette")

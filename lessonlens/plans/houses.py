@@ -137,6 +137,25 @@ def house_price_model(houses: DataFrame, features: Sequence[str] = FEATURES,
         labelled.unpersist()
 
 
+def tuning_candidates(spark: SparkSession, houses: DataFrame,
+                      features: Sequence[str] = FEATURES) -> DataFrame:
+    """Validation R² of every regularisation candidate tried by the price model."""
+    labelled = labelled_sales(houses).persist()
+    try:
+        model = fit_price_model(labelled.where(F.col("split") == "training"), features)
+    finally:
+        labelled.unpersist()
+    tuned = model.stages[-1]
+    chosen = _chosen(model)
+    rows = []
+    for params, r2 in zip(tuned.getEstimatorParamMaps(), tuned.validationMetrics):
+        values = {p.name: v for p, v in params.items()}
+        key = (float(values["regParam"]), float(values["elasticNetParam"]))
+        rows.append((*key, float(r2), key == chosen))
+    return spark.createDataFrame(
+        rows, "reg_param double, elastic_net_param double, validation_r2 double, chosen boolean")
+
+
 def house_price_predictions(spark: SparkSession, houses: DataFrame,
                             model_path: str | None = None) -> DataFrame:
     """Score every sale; a stored model is loaded instead of refitting."""
@@ -190,6 +209,10 @@ def house_price_model_no_bathrooms_job(spark: SparkSession, base_dir: str) -> Da
     return house_price_model(_houses(spark, base_dir), FEATURES_NO_BATHROOMS)
 
 
+def house_price_tuning_candidates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tuning_candidates(spark, _houses(spark, base_dir))
+
+
 def house_price_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all sales with the stored price model and write the predictions table."""
     scored = house_price_predictions(spark, _houses(spark, base_dir),

@@ -19,7 +19,7 @@ from lessonlens.ml.features import (
     one_hot,
     with_holdout,
 )
-from lessonlens.ml.metrics import classification_metrics, regression_metrics
+from lessonlens.ml.metrics import classification_metrics, label_rates, regression_metrics
 from lessonlens.ml.models import grid_search, linear, logistic, regression_grid
 from lessonlens.operators.categories import frequency_index
 from lessonlens.sources.tables import read_table
@@ -99,13 +99,18 @@ def view_forecast_model(subscribers: DataFrame, seed: int = 42) -> DataFrame:
         rows.unpersist()
 
 
+def fit_churn_classifier(rows: DataFrame, seed: int = 42) -> PipelineModel:
+    """Tuned logistic classifier fitted on the training split of ``rows``."""
+    estimator = logistic()
+    return _fit(rows.where(F.col("split") == "training"), estimator,
+                regression_grid(estimator), "accuracy", seed)
+
+
 def churn_model(subscribers: DataFrame, seed: int = 42) -> DataFrame:
     """Tuned logistic classifier of churn; accuracy, precision, recall, counts per split."""
     rows = _model_rows(subscribers, True, seed).persist()
     try:
-        estimator = logistic()
-        model = _fit(rows.where(F.col("split") == "training"), estimator,
-                     regression_grid(estimator), "accuracy", seed)
+        model = fit_churn_classifier(rows, seed)
         metrics = classification_metrics(model.transform(rows), ["split"])
         return metrics.select("split", "accuracy", "precision", "recall", "true_pos",
                               "false_pos", "true_neg", "false_neg")
@@ -113,6 +118,22 @@ def churn_model(subscribers: DataFrame, seed: int = 42) -> DataFrame:
         rows.unpersist()
 
 
+def churn_label_rates(subscribers: DataFrame, seed: int = 42) -> DataFrame:
+    """True- and false-positive rate of each churn label on the holdout split.
+
+    The rate of label 1 among churners is the recall; the false-positive rate
+    of label 0 is one minus it, so the two always add up to one.
+    """
+    rows = _model_rows(subscribers, True, seed).persist()
+    try:
+        model = fit_churn_classifier(rows, seed)
+        holdout = model.transform(rows.where(F.col("split") == "holdout"))
+        return label_rates(holdout).select(F.col("class").cast("int").alias("label"),
+                                           "true_positive_rate", "false_positive_rate")
+    finally:
+        rows.unpersist()
+
+
 def _subs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "subscriber_months")
 
@@ -137,6 +158,10 @@ def view_forecast_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return view_forecast_model(_subs(spark, base_dir))
 
 
+def churn_label_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return churn_label_rates(_subs(spark, base_dir))
+
+
 def churn_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_model(_subs(spark, base_dir))
 

@@ -58,3 +58,24 @@ def latest_values(spark: SparkSession, log_path: str, key: Sequence[str],
 def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Append-mode writer handing each micro-batch to ``handle``."""
     return stream.writeStream.outputMode("append").foreachBatch(handle)
+
+
+def stream_sink(stream: DataFrame, format: str = "console", mode: str = "update",
+                num_rows: int = 20, truncate: bool = False, path: str | None = None,
+                query_name: str | None = None) -> DataStreamWriter:
+    """A writer emitting each micro-batch's result to ``format``.
+
+    ``mode`` is ``append`` (new final rows only), ``update`` (changed groups)
+    or ``complete`` (the whole result each time).  ``console`` prints
+    ``num_rows`` rows; ``memory`` keeps the result in a table named
+    ``query_name``; file formats need ``path``.  Pass the writer to
+    :func:`run` to add the checkpoint and trigger.
+    """
+    writer = stream.writeStream.format(format).outputMode(mode)
+    if format == "console":
+        writer = writer.option("numRows", num_rows).option("truncate", str(truncate).lower())
+    if path:
+        writer = writer.option("path", path)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer

@@ -63,14 +63,17 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: Sequence[str] |
     columns = list(columns or spark_df.columns)
     got = rows_of(spark_df.select(*columns).toPandas())
     want = rows_of(expected[columns])
-    key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
     if not ordered:
-        got, want = sorted(got, key=key), sorted(want, key=key)
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert _close(g, w), f"row {g} != expected {w}"
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
 def _close(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
