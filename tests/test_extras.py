@@ -49,7 +49,7 @@ def test_stream_sink_to_memory(spark, scratch_dir):
 
 def test_cluster_summary_counts_empty_clusters(spark):
     clustered = spark.createDataFrame([(Vectors.dense([0.0, 0.0]), 0), (Vectors.dense([2.0, 0.0]), 0)],
-                                      "features vector, prediction int")
+                                      ["features", "prediction"])
     centres = spark.createDataFrame([(0, [1.0, 0.0]), (1, [9.0, 9.0])],
                                     "cluster int, centre array<double>")
     got = {r.cluster: (r.size, r.cost) for r in metrics.cluster_summary(clustered, centres).collect()}
