@@ -24,7 +24,7 @@ from lessonlens.ml.features import (
     with_holdout,
 )
 from lessonlens.ml.metrics import regression_metrics
-from lessonlens.ml.models import grid_search, linear, regression_grid
+from lessonlens.ml.models import grid_search, linear, load_model, regression_grid, save_model
 from lessonlens.operators.categories import frequency_index
 from lessonlens.operators.stats import (
     correlation_matrix,
@@ -32,7 +32,7 @@ from lessonlens.operators.stats import (
     least_squares_line,
     target_correlations,
 )
-from lessonlens.session import model_location, path_exists, table_location
+from lessonlens.session import model_location, table_location
 from lessonlens.sources.sinks import write_table
 from lessonlens.sources.tables import read_table
 
@@ -131,7 +131,7 @@ def house_price_model(houses: DataFrame, features: Sequence[str] = FEATURES,
     try:
         model = fit_price_model(labelled.where(F.col("split") == "training"), features)
         if model_path:
-            model.write().overwrite().save(model_path)
+            save_model(model, model_path)
         return price_model_report(model, labelled)
     finally:
         labelled.unpersist()
@@ -160,12 +160,11 @@ def house_price_predictions(spark: SparkSession, houses: DataFrame,
                             model_path: str | None = None) -> DataFrame:
     """Score every sale; a stored model is loaded instead of refitting."""
     labelled = labelled_sales(houses)
-    if model_path and path_exists(spark, model_path):
-        model = PipelineModel.load(model_path)
-    else:
+    model = load_model(spark, PipelineModel, model_path) if model_path else None
+    if model is None:
         model = fit_price_model(labelled.where(F.col("split") == "training"))
         if model_path:
-            model.write().overwrite().save(model_path)
+            save_model(model, model_path)
     return model.transform(labelled).select("id", "date", "split", "label", "prediction")
 
 

@@ -1,12 +1,53 @@
-"""Table writers: replace a table, append new rows only, set rows aside."""
+"""Table writers: replace a table, append new rows only, set rows aside.
+
+A replaced table is written as a new *snapshot* folder beside the earlier
+ones and readers use the newest complete snapshot, so replacing a table
+never deletes files: a failed run leaves the previous snapshot current, and
+readers of an older snapshot are never disturbed.  Retention of old
+snapshots is left to the storage's own lifecycle rules.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SNAPSHOT_PREFIX = "snapshot-"
+
+
+def new_snapshot(path: str) -> str:
+    """A fresh snapshot folder under ``path``; names sort by creation time."""
+    return f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_snapshot(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest snapshot under ``path`` that contains ``marker`` (complete writes only)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted((status.getPath().getName() for status in fs.listStatus(root)
+                    if status.isDirectory() and status.getPath().getName().startswith(SNAPSHOT_PREFIX)),
+                   reverse=True)
+    for name in names:
+        candidate = f"{path.rstrip('/')}/{name}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{candidate}/{marker}")):
+            return candidate
+    return None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of a table written by :func:`write_table`."""
+    snapshot = current_snapshot(spark, path)
+    if snapshot is None:
+        raise FileNotFoundError(f"no complete snapshot under {path}")
+    return spark.read.parquet(snapshot)
+
 
 def _partitioned_writer(df: DataFrame, partition_by: Sequence[str]):
     """A writer laid out by ``partition_by``.
@@ -20,16 +61,17 @@ def _partitioned_writer(df: DataFrame, partition_by: Sequence[str]):
     return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table.
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the written table.
 
-    ``overwrite`` replaces the previous run's table as a whole, so a rerun over
-    the same input leaves the same table.  Reading the result back (instead of
-    returning ``df``) cuts the lineage: later actions scan the written files.
+    The rows go to a new snapshot that becomes current once complete, so a
+    rerun over the same input leaves the same current table.  Reading the
+    result back (instead of returning ``df``) cuts the lineage: later actions
+    scan the written files.
     """
-    _partitioned_writer(df, partition_by).mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    snapshot = new_snapshot(path)
+    _partitioned_writer(df, partition_by).mode("errorifexists").parquet(snapshot)
+    return df.sparkSession.read.parquet(snapshot).select(*df.columns)
 
 
 def append_new_rows(df: DataFrame, path: str, key: Sequence[str],

@@ -1,14 +1,17 @@
 """Running streams to their sinks, with checkpoints that survive restarts.
 
 Aggregations in update mode go to a *change log*: every micro-batch writes
-the groups it changed into its own ``batch_id=<n>`` folder, replacing that
-folder if the batch is replayed after a failure, so a replay never counts a
-batch twice.  The current value of each group is its row from the latest
-batch that changed it.
+the groups it changed into its own ``batch_id=<n>`` folder.  A batch replayed
+after a failure is skipped when an earlier attempt completed; otherwise the
+new attempt writes beside the unfinished one, and since attempts of one batch
+hold identical rows, taking one row per group never counts a batch twice.
+The current value of each group is its row from the latest batch that
+changed it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,11 +44,25 @@ def run(writer: DataStreamWriter, checkpoint: str, until_done: bool = True,
 def change_log_writer(changes: DataFrame, log_path: str) -> DataStreamWriter:
     """Update-mode writer that appends each batch's changed groups to a change log."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        folder = f"{log_path}/batch_id={batch_id}"
+        if _completed(batch.sparkSession, folder):
+            return
+        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
 
     return changes.writeStream.outputMode("update").foreachBatch(write_batch)
 
 
+def _completed(spark: SparkSession, folder: str) -> bool:
+    """Whether some attempt under ``folder`` finished writing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return False
+    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+               for status in fs.listStatus(root) if status.isDirectory())
+
+
 def latest_values(spark: SparkSession, log_path: str, key: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
     """Each group's row from the latest batch that changed it."""

@@ -13,7 +13,7 @@ from lessonlens.functions.keys import decimal_key, utf8_text
 from lessonlens.operators.ranking import top_k_per_group
 from lessonlens.plans.view_records import RECORD_ID, seconds_viewed
 from lessonlens.session import fresh_location
-from lessonlens.sources.sinks import append_new_rows
+from lessonlens.sources.sinks import append_new_rows, write_table
 from lessonlens.sources.streams import table_stream
 from lessonlens.streaming.sinks import batch_writer, change_log_writer, latest_values, run
 
@@ -101,9 +101,7 @@ def run_leaderboard(records: DataFrame, state_dir: str, k: int = 50) -> DataFram
     run(change_log_writer(minute_watch_time(records), log), f"{state_dir}/checkpoint")
     minutes = latest_values(spark, log, ("minute", "course"), ("minute", "course", "records"))
     board = leaderboard(hourly_from_minutes(minutes), k)
-    path = f"{state_dir}/leaderboard"
-    board.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(board, f"{state_dir}/leaderboard")
 
 
 def watermarked_watch_time(records: DataFrame, delay: str = "10 minutes",

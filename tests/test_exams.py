@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from lessonlens.plans import exams, quality
+from lessonlens.sources.sinks import read_current
 
 SCHEMA = ", ".join(f"{c} string" for c in exams.EXAM_COLUMNS)
 
@@ -60,7 +61,7 @@ def test_ingest_reads_header_csv_and_quarantines(spark, scratch_dir):
     typed = quality.ingest_exam_results(raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad")
     assert typed.count() == 6
     assert dict(typed.dtypes)["student_id"] == "bigint" and dict(typed.dtypes)["score"] == "int"
-    bad = {r.student_id: r.reason for r in spark.read.parquet(f"{scratch_dir}/bad").collect()}
+    bad = {r.student_id: r.reason for r in read_current(spark, f"{scratch_dir}/bad").collect()}
     assert bad == {"5": "null_subject", "6": "bad_year", "x": "bad_student_id"}
     rerun = quality.ingest_exam_results(raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad")
     assert rerun.count() == 6

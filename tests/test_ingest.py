@@ -1,8 +1,10 @@
 """Clean-table ingests: validation rules, quarantine and rerun behaviour."""
 
 import datetime
+import os
 
 from lessonlens.plans import quality
+from lessonlens.sources.sinks import read_current, write_table
 from lessonlens.sources.tables import SCHEMAS
 
 
@@ -28,7 +30,7 @@ def test_chapter_view_ingest_is_repeatable(spark, scratch_dir):
     assert first == again == [
         (1, 10, 1, datetime.datetime(2025, 1, 5, 10), datetime.date(2025, 1, 5)),
         (3, 11, 2, datetime.datetime(2025, 3, 1, 0, 0, 1), datetime.date(2025, 3, 1))]
-    reasons = sorted(r.reason for r in spark.read.parquet(bad).collect())
+    reasons = sorted(r.reason for r in read_current(spark, bad).collect())
     assert reasons == ["bad_time", "null_time", "unknown_chapter"]
     report = quality.chapter_views_quality_report(views, chapters).first()
     assert tuple(report) == (6, 5, 1, 1, 1)
@@ -56,3 +58,11 @@ def test_catalogue_report(spark):
     assert got == [("course_without_title", 2, 1), ("repeated_chapter_row", 1, 2),
                    ("shared_title", 1, 1), ("shared_title", 3, 1),
                    ("title_without_chapters", 3, 1), ("title_without_chapters", 4, 1)]
+
+
+def test_replacing_a_table_keeps_earlier_snapshots(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    write_table(spark.range(3), path)
+    latest = write_table(spark.range(5), path)
+    assert latest.count() == 5 and read_current(spark, path).count() == 5
+    assert len([n for n in os.listdir(path) if n.startswith("snapshot-")]) == 2
