@@ -86,7 +86,7 @@ def _cluster_table(spark: SparkSession, data: DataFrame, k: int, seed: int) -> D
 
 
 def cluster_sweep(spark: SparkSession, gym: DataFrame, ks: Sequence[int] = range(2, 9),
-                  seed: int = 42, parallel_fits: int = 4) -> DataFrame:
+                  seed: int = 42, parallel_fits: int = 8) -> DataFrame:
     """K-means for each k: cluster sizes, centres, squared error and silhouette.
 
     The feature table is cached once and shared by every fit, and the fits
