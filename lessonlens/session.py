@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -72,8 +73,6 @@ def model_location(spark: SparkSession, name: str, trained_on: str) -> str:
     Models trained from different input folders never overwrite each other,
     and a scoring job finds the model fitted on its own inputs.
     """
-    import hashlib
-
     tag = hashlib.md5(trained_on.rstrip("/").encode()).hexdigest()[:10]
     return f"{warehouse_root(spark)}/lessonlens/models/{name}-{tag}"
 
