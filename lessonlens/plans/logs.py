@@ -30,6 +30,13 @@ def level_messages(lines: DataFrame) -> DataFrame:
                          count_message("level", "instances").alias("message"))
 
 
+def _hour_of(c: str):
+    """A zone-free timestamp truncated to its hour (no session time zone involved)."""
+    t = F.col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
+                                F.lit(0), F.lit(0))
+
+
 def level_datetimes(lines: DataFrame) -> DataFrame:
     """Sorted date texts per level and arrival hour.
 
@@ -37,8 +44,7 @@ def level_datetimes(lines: DataFrame) -> DataFrame:
     one hour of one level's lines.
     """
     keyed = lines.select(log_level("line").alias("level"),
-                         F.date_trunc("hour", "received_at").cast("timestamp_ntz")
-                         .alias("received_hour"),
+                         _hour_of("received_at").alias("received_hour"),
                          log_date_text("line", absent=F.lit("")).alias("date_text"))
     return collect_by(keyed, ["level", "received_hour"], "date_text", "datetimes")
 

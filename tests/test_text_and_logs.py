@@ -89,3 +89,30 @@ def test_level_messages_and_digit_free_tokens(spark):
     per_host = {r.host: (r.lines, r.tokens, r.digit_free_tokens)
                 for r in logs.host_token_counts(lines).collect()}
     assert per_host == {"h1": (2, 10, 6), "h2": (3, 15, 9)}
+
+
+def test_time_results_do_not_depend_on_session_zone(spark):
+    from lessonlens.plans import quality, view_records
+    from lessonlens.sources.tables import read_table
+    from tests.helpers import data_dir
+
+    base = data_dir("sf0.001")
+
+    def results():
+        lines = read_table(spark, base, "log_lines")
+        records = read_table(spark, base, "view_records")
+        titles = read_table(spark, base, "course_titles")
+        views = read_table(spark, base, "chapter_views")
+        return (sorted(map(tuple, logs.level_datetimes(lines).collect())),
+                sorted(map(tuple, view_records.daily_course_watch_time(records, titles).collect()),
+                       key=str),
+                sorted(r.t for r in views.select(quality.parse_view_time("date_and_time")
+                                                 .alias("t")).collect() if r.t))
+
+    before = results()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert results() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
