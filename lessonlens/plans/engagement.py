@@ -124,6 +124,23 @@ def approx_course_viewers(views: DataFrame, chapters: DataFrame, rsd: float = 0.
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("viewers")))
 
 
+def course_completion_distribution(completion: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per course: users, mean share, approximate quartiles of share and users per tier.
+
+    Quartiles come from mergeable quantile sketches (``percentile_approx``),
+    so a course with very many users is summarised without sorting them.
+    """
+    share = F.col("share")
+    quartiles = F.percentile_approx(share, [0.25, 0.5, 0.75], accuracy)
+    return completion.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("users"), F.avg(share).alias("mean_share"),
+        quartiles.alias("_q"),
+        *[F.count(F.when(F.col("points") == p, 1)).alias(f"tier_{p}_users") for p in (10, 4, 2, 0)]
+    ).select("course_id", "users", "mean_share", F.col("_q")[0].alias("share_p25"),
+             F.col("_q")[1].alias("share_median"), F.col("_q")[2].alias("share_p75"),
+             "tier_10_users", "tier_4_users", "tier_2_users", "tier_0_users")
+
+
 def user_course_matrix(completion: DataFrame, courses: list[int] | None = None) -> DataFrame:
     """Wide user-by-course matrix of summed completion shares.
 
@@ -195,6 +212,11 @@ def approx_course_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_course_viewers(*_inputs(spark, base_dir, "chapter_views", "course_chapters"))
 
 
+def course_completion_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    views, chapters = _inputs(spark, base_dir, "chapter_views", "course_chapters")
+    return course_completion_distribution(course_completion(views, chapters))
+
+
 def user_course_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users by courses; the pivot columns are the catalogue's course ids."""
     views, chapters = _inputs(spark, base_dir, "chapter_views", "course_chapters")

@@ -7,7 +7,7 @@ agents show up as their own levels instead of being silently merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.text import count_message, log_date_text, log_level, pieces
@@ -49,6 +49,26 @@ def level_datetimes(lines: DataFrame) -> DataFrame:
     return collect_by(keyed, ["level", "received_hour"], "date_text", "datetimes")
 
 
+def hourly_level_trend(lines: DataFrame) -> DataFrame:
+    """Lines per level and arrival hour, with the previous hour's count and the change.
+
+    The previous hour is the preceding clock hour, so an hour without lines
+    of a level counts as 0 rather than being skipped.  Ordering runs within a
+    level over its hourly counts, at most one row per hour.
+    """
+    counts = lines.groupBy(log_level("line").alias("level"),
+                           _hour_of("received_at").alias("received_hour")) \
+        .agg(F.count(F.lit(1)).alias("lines"))
+    by_level = Window.partitionBy("level").orderBy("received_hour")
+    prev_hour = F.lag("received_hour").over(by_level)
+    prev_lines = F.lag("lines").over(by_level)
+    one_hour_before = F.col("received_hour") - F.expr("INTERVAL 1 HOUR")
+    previous = F.when(prev_hour == one_hour_before, prev_lines).otherwise(F.lit(0))
+    return counts.select("level", "received_hour", "lines",
+                         previous.cast("bigint").alias("previous_hour_lines"),
+                         (F.col("lines") - previous).cast("bigint").alias("change"))
+
+
 def token_occurrences(lines: DataFrame) -> DataFrame:
     """Digit-free space-separated pieces and how often each occurs."""
     tokens = digit_free_tokens(tokenize(lines, "line"))
@@ -81,6 +101,10 @@ def log_level_datetimes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return level_datetimes(_lines(spark, base_dir))
 
 
+def log_level_hourly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hourly_level_trend(_lines(spark, base_dir))
+
+
 def log_digit_free_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_occurrences(_lines(spark, base_dir))
 
@@ -109,6 +133,14 @@ FROM log_lines GROUP BY 1, 2
 _PIECES_SQL = """CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
                  ELSE string_split(rtrim(line, ' '), ' ') END"""
 
+LOG_LEVEL_HOURLY_TREND_SQL = f"""
+WITH c AS (SELECT {LEVEL_SQL} AS level, date_trunc('hour', received_at) AS received_hour,
+                  count(*) AS lines FROM log_lines GROUP BY 1, 2)
+SELECT a.level, a.received_hour, a.lines, CAST(coalesce(b.lines, 0) AS BIGINT) AS previous_hour_lines,
+       CAST(a.lines - coalesce(b.lines, 0) AS BIGINT) AS change
+FROM c a LEFT JOIN c b ON a.level = b.level AND b.received_hour = a.received_hour - INTERVAL 1 HOUR
+"""
+
 LOG_DIGIT_FREE_TOKENS_SQL = f"""
 SELECT token, count(*) AS occurrences
 FROM (SELECT unnest({_PIECES_SQL}) AS token FROM log_lines)

@@ -102,3 +102,14 @@ def test_ranking_job_replaces_its_table(spark, scratch_dir):
     first = e.course_ranking_job(spark, data_dir("sf0.001"), out).count()
     second = e.course_ranking_job(spark, data_dir("sf0.001"), out).count()
     assert first == second > 0
+
+
+def test_completion_distribution(spark):
+    views, chapters, _ = _golden(spark)
+    got = {r.course_id: r for r in
+           e.course_completion_distribution(e.course_completion(views, chapters)).collect()}
+    one = got[1]
+    assert one.users == 2 and abs(one.mean_share - 0.5) < 1e-12
+    assert (one.share_p25, one.share_p75) == (1 / 3, 2 / 3)
+    assert (one.tier_10_users, one.tier_4_users, one.tier_2_users, one.tier_0_users) == (0, 1, 1, 0)
+    assert got[2].share_median == 1.0 and got[3].tier_0_users == 1

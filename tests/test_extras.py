@@ -54,3 +54,11 @@ def test_cluster_summary_counts_empty_clusters(spark):
                                     "cluster int, centre array<double>")
     got = {r.cluster: (r.size, r.cost) for r in metrics.cluster_summary(clustered, centres).collect()}
     assert got == {0: (2, 2.0), 1: (0, 0.0)}
+
+
+def test_socket_source_has_the_log_shape(spark):
+    from lessonlens.sources.streams import socket_lines
+
+    lines = socket_lines(spark, "localhost", 9999, source_host="app-1")
+    assert lines.isStreaming
+    assert [f.name for f in lines.schema] == ["received_at", "host", "line"]
