@@ -17,7 +17,10 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the side turns out to be large; a large side is returned unmarked and the
     join falls back to a shuffled join, which adaptive execution may still
-    convert once it has measured the real sizes.
+    convert once it has measured the real sizes.  The check runs the side's
+    plan, so use it for stored tables and cheap projections of them; for a
+    side derived from a large input, leave the choice to adaptive execution,
+    which measures the side once it has been computed.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

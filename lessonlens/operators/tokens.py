@@ -59,13 +59,17 @@ def match_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str = "wo
     return tokens.join(_word_list(stopwords, word_col, list_col), word_col, "left_semi")
 
 
-def common_words(word_rows: DataFrame, group_col: str, word_col: str = "word") -> DataFrame:
-    """Words that occur in every group present in ``word_rows``.
-
-    Distinct (word, group) pairs are counted per word and compared with the
-    number of groups, computed as a scalar subquery of the same plan.
+def common_words(word_rows: DataFrame, group_col: str, word_col: str = "word",
+                 groups: DataFrame | None = None) -> DataFrame:
+    """Words that occur in every group.
+
+    The groups are those of ``groups`` (for example every course that has
+    subtitle lines, even lines without words), or of ``word_rows`` when not
+    given.  Distinct (word, group) pairs are counted per word and compared
+    with the number of groups, computed as a scalar subquery of the same plan.
     """
     pairs = word_rows.select(word_col, group_col).distinct()
-    n_groups = word_rows.select(F.count_distinct(group_col)).scalar()
+    universe = groups if groups is not None else word_rows
+    n_groups = universe.select(F.count_distinct(group_col)).scalar()
     return (pairs.groupBy(word_col).agg(F.count(F.lit(1)).alias("_groups"))
             .where(F.col("_groups") == n_groups).select(word_col))

@@ -20,7 +20,6 @@ from lessonlens.functions.text import (
     strip_control,
     word_chars_lower,
 )
-from lessonlens.operators.joins import small_side
 from lessonlens.operators.ranking import top_k, top_k_per_group
 from lessonlens.operators.tokens import (
     common_words,
@@ -63,13 +62,15 @@ def keyword_ranking_word_chars(lines: DataFrame, stopwords: DataFrame, k: int =
 
 def derive_stop_words(lines: DataFrame) -> DataFrame:
     """Words that occur in the subtitles of every course."""
-    return common_words(words(lines, "line", keep=("course_id",)), "course_id")
+    return common_words(words(lines, "line", keep=("course_id",)), "course_id", groups=lines)
 
 
 def keyword_ranking_derived_stops(lines: DataFrame, k: int = 10) -> DataFrame:
     """Keyword ranking that drops the words common to every course."""
     word_rows = words(lines, "line", keep=("course_id",))
-    common = small_side(common_words(word_rows, "course_id"))
+    # The common-word list is derived, so its size is only known once it is
+    # computed: adaptive execution measures it and broadcasts it when small.
+    common = common_words(word_rows, "course_id", groups=lines)
     return _ranked(word_counts(word_rows.join(common, "word", "left_anti")), k)
 
 

@@ -48,6 +48,10 @@ def test_keyword_ranking_removes_exact_stop_words_and_breaks_ties(spark):
     assert got == [(1, "cat", 2), (2, "dog", 2), (3, "sat", 1)]
     common = sorted(r.word for r in subtitles.derive_stop_words(lines).collect())
     assert common == ["dog"]
+    # A course whose lines hold no words still counts, so no word is common to all.
+    markup_only = lines.union(spark.createDataFrame([(9, 3, "h", 1, "00:00:01,000 --> 00:00:02,000")],
+                                                    lines.schema))
+    assert subtitles.derive_stop_words(markup_only).count() == 0
     per_course = {(r.course_id, r.rank): r.word for r in
                   subtitles.keyword_ranking_per_course(lines, stops, k=2).collect()}
     assert per_course == {(1, 1): "cat", (1, 2): "dog", (2, 1): "dog", (2, 2): "so"}
