@@ -30,11 +30,16 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """Keep the first ``k`` rows of every group in ``order``, numbered 1..k.
 
     ``order`` must be a total order (end it with a unique tiebreak) so the
-    result is deterministic.  With ``split_by`` a group is first cut into
-    ``buckets`` sub-groups by a hash of those columns and the top k of each
-    sub-group is kept; the final ranking then sees at most ``k * buckets`` rows
-    per group.  This is exact -- every overall winner wins its sub-group --
-    and no task has to sort the whole of a hot group.
+    result is deterministic.  For k up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark plans a partial
+    group limit before the shuffle: every task forwards at most k rows per
+    group, so even a group holding a third of the input reaches its final
+    task as at most k rows per upstream task.
+
+    For a larger k, ``split_by`` first cuts each group into ``buckets``
+    sub-groups by a hash of those columns and keeps the top k of each; the
+    final ranking then sees at most ``k * buckets`` rows per group.  This is
+    exact -- every overall winner wins its sub-group.
     """
     group = list(group)
     if split_by:

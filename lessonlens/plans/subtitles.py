@@ -77,13 +77,14 @@ def keyword_ranking_derived_stops(lines: DataFrame, k: int = 10) -> DataFrame:
 def keyword_ranking_per_course(lines: DataFrame, stopwords: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` non-stop words of each course.
 
-    Ranking is split by a hash of the word first, so a course with a huge
-    vocabulary is ranked by many tasks and only their winners meet.
+    Each task forwards at most ``k`` words per course to the final ranking
+    (a partial group limit), so a course with a huge vocabulary is never
+    sorted whole by one task.
     """
     kept = remove_stopwords(words(lines, "line", keep=("course_id",)), stopwords)
     counts = word_counts(kept, ("course_id",))
     order = [F.col("occurrences").desc(), F.col("word").asc()]
-    return top_k_per_group(counts, ["course_id"], order, k, split_by=["word"]).select(
+    return top_k_per_group(counts, ["course_id"], order, k).select(
         "course_id", "rank", "word", "occurrences")
 
 

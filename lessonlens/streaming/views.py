@@ -70,7 +70,7 @@ def hourly_from_minutes(minutes: DataFrame, length: int = HOUR_WINDOW_MINUTES) -
 def leaderboard(totals: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` courses with the most seconds in each window (ties by course)."""
     order = [F.col("seconds_viewed").desc(), F.col("course").asc()]
-    ranked = top_k_per_group(totals, ["window_start"], order, k, split_by=["course"])
+    ranked = top_k_per_group(totals, ["window_start"], order, k)
     return ranked.select("window_start", "window_end", "rank", "course", "seconds_viewed")
 
 
