@@ -193,26 +193,32 @@ def course_completion_job(spark: SparkSession, base_dir: str,
 
 
 def course_tier_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users per course and completion points tier."""
     return course_tier_breakdown(*_inputs(spark, base_dir, "chapter_views", "course_chapters"))
 
 
 def chapter_view_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views and distinct viewers of every chapter id in the log."""
     return chapter_view_counts(read_table(spark, base_dir, "chapter_views"))
 
 
 def course_chapter_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue rows and distinct chapters per course."""
     return course_chapter_counts(read_table(spark, base_dir, "course_chapters"))
 
 
 def top_viewed_chapters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten catalogue chapters with the most distinct viewers."""
     return top_viewed_chapters(*_inputs(spark, base_dir, "chapter_views", "course_chapters"))
 
 
 def approx_course_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct viewers per course (1% relative error)."""
     return approx_course_viewers(*_inputs(spark, base_dir, "chapter_views", "course_chapters"))
 
 
 def course_completion_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completion share summary per course: mean, quartiles and users per tier."""
     views, chapters = _inputs(spark, base_dir, "chapter_views", "course_chapters")
     return course_completion_distribution(course_completion(views, chapters))
 

@@ -95,26 +95,32 @@ def _exams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exam_subject_year_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounded mean and sample deviation of scores per subject and year (long form)."""
     return subject_year_stats(_exams(spark, base_dir))
 
 
 def exam_subject_year_pivot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounded mean and sample deviation of scores, one column pair per year."""
     return subject_year_pivot(_exams(spark, base_dir))
 
 
 def modern_art_recent_results_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exam rows of Modern Art from 2007 on."""
     return recent_subject_results(_exams(spark, base_dir))
 
 
 def exam_row_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of exam rows."""
     return row_count(_exams(spark, base_dir))
 
 
 def exam_first_row_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subject, numeric score and grade of the first exam row in column order."""
     return exam_first_row(_exams(spark, base_dir))
 
 
 def exam_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first twenty exam rows in column order, numbered."""
     return exam_preview(_exams(spark, base_dir))
 
 

@@ -115,18 +115,22 @@ def _gym(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repetition_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares coefficients of repetitions on body measures and gender, with R² and RMSE."""
     return repetition_model(spark, _gym(spark, base_dir))
 
 
 def gym_cluster_sweep_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """K-means of competitors for k = 2..8: sizes, centres, squared error, silhouette."""
     return cluster_sweep(spark, _gym(spark, base_dir))
 
 
 def gym_gender_legend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index, value and row count of each gender category."""
     return gender_legend(_gym(spark, base_dir))
 
 
 def gym_feature_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model-ready feature vector and label per competitor."""
     return feature_vectors(_gym(spark, base_dir))
 
 

@@ -175,26 +175,32 @@ def _houses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def house_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """House sales prepared for price modelling."""
     return house_features(_houses(spark, base_dir))
 
 
 def house_column_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, deviation, min and max of the studied house columns."""
     return column_summary(_houses(spark, base_dir))
 
 
 def house_target_correlations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of price with each studied column."""
     return price_correlations(_houses(spark, base_dir))
 
 
 def house_correlation_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of studied columns."""
     return studied_correlations(_houses(spark, base_dir))
 
 
 def house_price_sqft_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line of price against living area."""
     return price_sqft_fit(_houses(spark, base_dir))
 
 
 def house_category_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency indexes of condition, grade and zipcode."""
     return category_index(_houses(spark, base_dir))
 
 
@@ -205,10 +211,12 @@ def house_price_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def house_price_model_no_bathrooms_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tuned price model without bathrooms among the features."""
     return house_price_model(_houses(spark, base_dir), FEATURES_NO_BATHROOMS)
 
 
 def house_price_tuning_candidates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation R² of each regularisation candidate of the price model."""
     return tuning_candidates(spark, _houses(spark, base_dir))
 
 

@@ -90,26 +90,32 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_level_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log lines per level."""
     return level_counts(_lines(spark, base_dir))
 
 
 def log_level_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per level, the message '<level> has <n> instances'."""
     return level_messages(_lines(spark, base_dir))
 
 
 def log_level_datetimes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted date texts of the log lines per level and arrival hour."""
     return level_datetimes(_lines(spark, base_dir))
 
 
 def log_level_hourly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per level and arrival hour with the change from the previous hour."""
     return hourly_level_trend(_lines(spark, base_dir))
 
 
 def log_digit_free_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digit-free space-separated pieces of log lines with their counts."""
     return token_occurrences(_lines(spark, base_dir))
 
 
 def log_token_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, pieces and digit-free pieces per host."""
     return host_token_counts(_lines(spark, base_dir))
 
 

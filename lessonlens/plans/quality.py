@@ -179,16 +179,19 @@ def merge_subscriber_months(extracts: DataFrame, output: str) -> DataFrame:
 # ---------------------------------------------------------------- table jobs
 
 def chapter_views_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct rows, unknown chapters and unusable view times of the view log."""
     return chapter_views_quality_report(read_table(spark, base_dir, "chapter_views"),
                                         read_table(spark, base_dir, "course_chapters"))
 
 
 def catalogue_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated chapter rows, untitled courses, titles without chapters and shared titles."""
     return catalogue_quality_report(read_table(spark, base_dir, "course_chapters"),
                                     read_table(spark, base_dir, "course_titles"))
 
 
 def ingest_chapter_views_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean, deduplicated view table (by view date) and the rejected rows."""
     return ingest_chapter_views(spark, read_table(spark, base_dir, "chapter_views"),
                                 read_table(spark, base_dir, "course_chapters"),
                                 table_location(spark, "chapter_views_clean"),
@@ -196,6 +199,7 @@ def ingest_chapter_views_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_exam_results_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the typed exam table and the rows that cannot be typed."""
     return ingest_exam_results(read_table(spark, base_dir, "exam_results"),
                                table_location(spark, "exam_results_typed"),
                                table_location(spark, "exam_results_rejected"))

@@ -139,30 +139,37 @@ def _subs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active-subscriber feature rows labelled with next month's views."""
     return churn_features(_subs(spark, base_dir))
 
 
 def churn_label_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active-subscriber feature rows labelled 1 when nothing is watched next month."""
     return churn_features(_subs(spark, base_dir), binary=True)
 
 
 def subscriber_holdout_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deterministic 90/10 training and holdout assignment per subscriber snapshot."""
     return holdout_split(_subs(spark, base_dir))
 
 
 def subscriber_category_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency indexes of payment method, country and rebill period of active subscribers."""
     return category_index(_subs(spark, base_dir))
 
 
 def view_forecast_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tuned regression forecasting next month's views; R² and RMSE per split."""
     return view_forecast_model(_subs(spark, base_dir))
 
 
 def churn_label_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True- and false-positive rate per churn label on the holdout split."""
     return churn_label_rates(_subs(spark, base_dir))
 
 
 def churn_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tuned churn classifier; accuracy, precision, recall and confusion counts per split."""
     return churn_model(_subs(spark, base_dir))
 
 

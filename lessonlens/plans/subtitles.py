@@ -132,42 +132,52 @@ def _stops(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyword_ranking_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most frequent subtitle words outside the stored stop list."""
     return keyword_ranking(_lines(spark, base_dir), _stops(spark, base_dir))
 
 
 def keyword_ranking_word_chars_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most frequent words of speech lines, keeping digits and underscores inside words."""
     return keyword_ranking_word_chars(_lines(spark, base_dir), _stops(spark, base_dir))
 
 
 def derive_stop_words_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that occur in the subtitles of every course: a stop list derived from the text."""
     return derive_stop_words(_lines(spark, base_dir))
 
 
 def keyword_ranking_derived_stops_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most frequent subtitle words after removing the words common to every course."""
     return keyword_ranking_derived_stops(_lines(spark, base_dir))
 
 
 def keyword_ranking_per_course_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most frequent non-stop words of each course's subtitles."""
     return keyword_ranking_per_course(_lines(spark, base_dir), _stops(spark, base_dir))
 
 
 def subtitle_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every space-separated piece of every subtitle line, with its line id and position."""
     return subtitle_tokens(_lines(spark, base_dir))
 
 
 def subtitle_token_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals of subtitle lines, space-separated pieces and non-blank pieces."""
     return subtitle_token_count(_lines(spark, base_dir))
 
 
 def subtitle_markup_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cue-number, timing, speech and blank lines per subtitle file."""
     return subtitle_markup_lines(_lines(spark, base_dir))
 
 
 def stop_word_matches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each stop word occurs in the subtitles."""
     return stop_word_matches(_lines(spark, base_dir), _stops(spark, base_dir))
 
 
 def approx_vocabulary_size_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate number of distinct words per course (1% relative error)."""
     return approx_vocabulary_size(_lines(spark, base_dir))
 
 

@@ -91,30 +91,37 @@ def _trials(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trial_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country group and conversion label per free trial."""
     return trial_features(_trials(spark, base_dir))
 
 
 def trial_conversion_models_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decision tree against random forest for trial conversion: holdout accuracy and rules."""
     return conversion_models(spark, _trials(spark, base_dir))
 
 
 def trial_country_legend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index and size of each trial country group."""
     return country_legend(_trials(spark, base_dir))
 
 
 def trial_holdout_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deterministic 80/20 training and holdout assignment per trial."""
     return trial_holdout(_trials(spark, base_dir))
 
 
 def trial_seconds_total_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of trials and total seconds watched."""
     return seconds_total(_trials(spark, base_dir))
 
 
 def trial_seconds_sqrt_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds watched per trial with its square root."""
     return seconds_sqrt(_trials(spark, base_dir))
 
 
 def trial_conversion_by_country_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trials, conversions and conversion rate per country group."""
     return conversion_by_country(_trials(spark, base_dir))
 
 

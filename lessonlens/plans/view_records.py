@@ -74,19 +74,23 @@ def daily_course_watch_time(records: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def decode_view_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every view record decoded to course name, event time and seconds viewed."""
     return decode_view_records(read_table(spark, base_dir, "view_records"))
 
 
 def enrich_view_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every view record with the catalogue course id and title of its key."""
     return enrich_view_records(read_table(spark, base_dir, "view_records"),
                                read_table(spark, base_dir, "course_titles"))
 
 
 def course_watch_time_total_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct records and seconds viewed per course name."""
     return course_watch_time_total(read_table(spark, base_dir, "view_records"))
 
 
 def daily_course_watch_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct records and seconds viewed per event date and catalogue course."""
     return daily_course_watch_time(read_table(spark, base_dir, "view_records"),
                                    read_table(spark, base_dir, "course_titles"))
 

@@ -67,6 +67,7 @@ def sliding_log_level_counts_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def ingest_log_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream log lines, split into level and date text, into a table by arrival date."""
     state = fresh_location(spark, "ingest_log_stream")
     return run_log_ingest(table_stream(spark, base_dir, "log_lines"), f"{state}/table",
                           f"{state}/checkpoint")

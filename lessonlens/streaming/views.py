@@ -163,21 +163,25 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tumbling_watch_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream view records into 30-second watch-time windows; return the current totals."""
     return run_windowed_watch_time(_records(spark, base_dir),
                                    fresh_location(spark, "tumbling_watch_time"), "30 seconds")
 
 
 def sliding_watch_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream view records into hourly windows sliding by a minute; return the current totals."""
     return run_windowed_watch_time(_records(spark, base_dir),
                                    fresh_location(spark, "sliding_watch_time"),
                                    "60 minutes", "1 minute")
 
 
 def watch_time_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream view records and publish each hourly window's top 50 courses."""
     return run_leaderboard(_records(spark, base_dir), fresh_location(spark, "watch_time_leaderboard"))
 
 
 def ingest_view_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream view records into a table holding each record once."""
     state = fresh_location(spark, "ingest_view_records")
     return run_record_ingest(_records(spark, base_dir), f"{state}/table", f"{state}/checkpoint")
 
