@@ -166,13 +166,14 @@ def merge_subscriber_months(extracts: DataFrame, output: str) -> DataFrame:
     """Merge extracts into the snapshot table, partitioned by observation month.
 
     Rows whose (customer, date) is already stored are skipped, so overlapping
-    extracts and reruns never create repeats.
+    extracts and reruns never create repeats.  Only the stored months that
+    the new extracts touch are read for the comparison.
     """
     columns = extracts.columns
     monthly = extracts.withColumn("observation_month",
                                   F.date_format("observation_date", "yyyy-MM"))
     merged = append_new_rows(monthly, output, [*SUBSCRIBER_KEY, "observation_month"],
-                             partition_by=["observation_month"])
+                             partition_by=["observation_month"], prune_on="observation_month")
     return merged.select(*columns)
 
 

@@ -75,7 +75,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
-                    partition_by: Sequence[str] = (), prune_on: str | None = None) -> DataFrame:
+                    partition_by: Sequence[str] = (), prune_on: str | None = None,
+                    existing_filter=None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
     Reruns and overlapping inputs therefore never create repeats.  When the
@@ -83,7 +84,9 @@ def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
     the existing-table side of the anti join to the partitions the new rows
     touch.  ``prune_on`` names a partition column whose values in ``df`` are
     few (such as the dates of one micro-batch): they are listed first and the
-    existing table is read only for those partitions.
+    existing table is read only for those partitions.  ``existing_filter``
+    (a ``Column``) further narrows the stored rows compared, e.g. to the key
+    range of ``df``, which Parquet statistics turn into skipped row groups.
     """
     spark = df.sparkSession
     fresh = df.dropDuplicates(list(key))
@@ -97,6 +100,8 @@ def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
         if prune_on:
             values = [r[0] for r in fresh.select(prune_on).distinct().collect()]
             existing = existing.where(F.col(prune_on).isin(values))
+        if existing_filter is not None:
+            existing = existing.where(existing_filter)
         fresh = fresh.join(existing, list(key), "left_anti")
     _partitioned_writer(fresh, partition_by).mode("append").parquet(path)
     return spark.read.parquet(path).select(*df.columns)

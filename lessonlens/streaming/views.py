@@ -139,7 +139,9 @@ def run_record_ingest(records: DataFrame, output: str, checkpoint: str) -> DataF
     records not yet stored (checked against the dates the batch touches).
     The table itself is the de-duplication state: nothing grows in the
     stream's state store, and replaying a batch after a failure writes
-    nothing twice.
+    nothing twice.  The comparison reads only the key columns of the
+    batch's dates within the batch's offset range; files are appended in
+    offset order, so Parquet statistics skip most of a day's row groups.
     """
     spark = records.sparkSession
     key = [*RECORD_ID, "event_date"]
@@ -147,7 +149,11 @@ def run_record_ingest(records: DataFrame, output: str, checkpoint: str) -> DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = decoded_records(batch).withColumn("event_date", F.to_date("record_ts")).persist()
         try:
-            append_new_rows(rows, output, key, partition_by=["event_date"], prune_on="event_date")
+            low, high = rows.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+            if low is None:
+                return
+            append_new_rows(rows, output, key, partition_by=["event_date"], prune_on="event_date",
+                            existing_filter=F.col("kafka_offset").between(low, high))
         finally:
             rows.unpersist()
 
