@@ -240,7 +240,7 @@ def course_engagement_summary_job(spark: SparkSession, base_dir: str,
     return write_table(summary, output or table_location(spark, "course_engagement_summary"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 COMPLETION_SQL = """
 WITH seen AS (

@@ -227,7 +227,7 @@ def house_price_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame
     return write_table(scored, table_location(spark, "house_price_predictions"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 HOUSE_FEATURES_SQL = """
 SELECT price AS label, bedrooms, bathrooms, sqft_living, floors, waterfront, condition, grade,

@@ -212,7 +212,7 @@ def ingest_subscriber_months_job(spark: SparkSession, base_dir: str) -> DataFram
     return merge_subscriber_months(extracts, fresh_location(spark, "subscriber_months"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 _VALID_TIME_SQL = """(regexp_full_match(date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
   AND try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"""

@@ -173,7 +173,7 @@ def churn_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_model(_subs(spark, base_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 CHURN_FEATURES_SQL = """
 SELECT customer_id, observation_date, payment_method_type, country, rebill_period_in_months,

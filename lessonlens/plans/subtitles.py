@@ -181,7 +181,7 @@ def approx_vocabulary_size_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_vocabulary_size(_lines(spark, base_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 WORDS_SQL = """
 SELECT course_id, w AS word FROM (

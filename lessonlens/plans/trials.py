@@ -125,7 +125,7 @@ def trial_conversion_by_country_job(spark: SparkSession, base_dir: str) -> DataF
     return conversion_by_country(_trials(spark, base_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 _GROUP_SQL = """CASE WHEN country IN ('GB', 'US', 'IN', 'UNKNOWN') THEN country
      WHEN country IN ('BE', 'BG', 'CZ', 'DK', 'DE', 'EE', 'IE', 'EL', 'ES', 'FR', 'HR', 'IT', 'CY',

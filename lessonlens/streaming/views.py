@@ -192,7 +192,7 @@ def ingest_view_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_record_ingest(_records(spark, base_dir), f"{state}/table", f"{state}/checkpoint")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 TUMBLING_WATCH_TIME_SQL = """
 SELECT time_bucket(INTERVAL 30 SECOND, record_ts) AS window_start,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB.
+"""Every job with an SQL statement of its result returns the same rows as DuckDB runs.
 
 Run over the regular tables and over the small table set full of nulls,
 repeated rows and repeated keys.
@@ -39,12 +39,12 @@ def _check(spark, module_name, job, scale):
 
 
 @pytest.mark.parametrize("module_name,job", CASES)
-def test_matches_reference_sql(spark, module_name, job):
+def test_matches_sql(spark, module_name, job):
     _check(spark, module_name, job, "sf0.01")
 
 
 @pytest.mark.parametrize("module_name,job", CASES)
-def test_matches_reference_sql_on_odd_rows(spark, module_name, job):
+def test_matches_sql_on_odd_rows(spark, module_name, job):
     _check(spark, module_name, job, "odd")
 
 
