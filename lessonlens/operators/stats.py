@@ -33,23 +33,38 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _pair_aggs(pairs: Sequence[tuple[str, str]], nulls: str) -> tuple[list[Column], dict]:
-    """Co-moment aggregates for each unordered pair, computed once."""
-    aggs, names = [], {}
+    """Co-moment aggregates for the pairs, each computed once.
+
+    With nulls read as 0 every row counts for every pair, so each column's
+    variance is shared by all its pairs and only one covariance per
+    unordered pair is added.  Pairwise deletion needs the variances of the
+    rows where both values are present, so each pair gets its own three.
+    """
+    aggs, refs = [], {}
     for a, b in pairs:
         key = tuple(sorted((a, b)))
-        if key in names:
+        if key in refs:
             continue
-        i = len(names)
-        names[key] = i
-        y, x = _value(key[1], nulls), _value(key[0], nulls)
-        aggs += [F.regr_sxx(y, x).alias(f"sxx{i}"), F.regr_syy(y, x).alias(f"syy{i}"),
-                 F.regr_sxy(y, x).alias(f"sxy{i}")]
-    return aggs, names
-
-
-def _corr_expr(a: str, b: str, names: dict) -> Column:
-    i = names[tuple(sorted((a, b)))]
-    sxx, syy, sxy = F.col(f"sxx{i}"), F.col(f"syy{i}"), F.col(f"sxy{i}")
+        i = len(refs)
+        x, y = _value(key[0], nulls), _value(key[1], nulls)
+        if nulls == "zero":
+            for c in key:
+                if ("var", c) not in refs:
+                    refs[("var", c)] = f"var{len(refs)}"
+                    aggs.append(F.regr_sxx(_value(c, nulls), _value(c, nulls))
+                                .alias(refs[("var", c)]))
+            refs[key] = (refs[("var", key[0])], refs[("var", key[1])], f"sxy{i}")
+            if key[0] != key[1]:
+                aggs.append(F.regr_sxy(y, x).alias(f"sxy{i}"))
+        else:
+            refs[key] = (f"sxx{i}", f"syy{i}", f"sxy{i}")
+            aggs += [F.regr_sxx(y, x).alias(f"sxx{i}"), F.regr_syy(y, x).alias(f"syy{i}"),
+                     F.regr_sxy(y, x).alias(f"sxy{i}")]
+    return aggs, refs
+
+
+def _corr_expr(a: str, b: str, refs: dict) -> Column:
+    sxx, syy, sxy = (F.col(n) for n in refs[tuple(sorted((a, b)))])
     if a == b:
         return F.when(sxx > 0, F.lit(1.0))
     # Rounding can push a perfect correlation a hair past 1; clamp it back.
