@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -65,11 +65,15 @@ def _completed(spark: SparkSession, folder: str) -> bool:
 
 def latest_values(spark: SparkSession, log_path: str, key: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
-    """Each group's row from the latest batch that changed it."""
+    """Each group's row from the latest batch that changed it.
+
+    A hash aggregate per group (``max_by`` on the batch id, with partial
+    aggregation before the shuffle) rather than a sort of the whole log.
+    """
     log = spark.read.parquet(log_path)
-    newest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-            .select(*columns))
+    values = [c for c in columns if c not in key]
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+    return latest.select(*key, "_latest.*").select(*columns)
 
 
 def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

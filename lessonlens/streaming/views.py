@@ -94,13 +94,27 @@ def run_windowed_watch_time(records: DataFrame, state_dir: str, window: str,
     return latest_values(spark, log, WINDOW_KEY, WINDOW_COLUMNS)
 
 
-def run_leaderboard(records: DataFrame, state_dir: str, k: int = 50) -> DataFrame:
-    """Keep per-minute totals in streaming state; publish leaderboards at input end."""
+def run_minute_totals(records: DataFrame, state_dir: str) -> DataFrame:
+    """Keep records per (minute, course) in streaming state; return the current totals.
+
+    The state holds one row per minute and course -- a sixtieth of the rows
+    that hourly windows sliding by a minute would need -- and the hourly
+    windows are derived from it exactly (:func:`hourly_from_minutes`).
+    """
     spark = records.sparkSession
     log = f"{state_dir}/minutes"
     run(change_log_writer(minute_watch_time(records), log), f"{state_dir}/checkpoint")
-    minutes = latest_values(spark, log, ("minute", "course"), ("minute", "course", "records"))
-    board = leaderboard(hourly_from_minutes(minutes), k)
+    return latest_values(spark, log, ("minute", "course"), ("minute", "course", "records"))
+
+
+def run_hourly_watch_time(records: DataFrame, state_dir: str) -> DataFrame:
+    """Seconds per course in 60-minute windows sliding by a minute, from minute state."""
+    return hourly_from_minutes(run_minute_totals(records, state_dir))
+
+
+def run_leaderboard(records: DataFrame, state_dir: str, k: int = 50) -> DataFrame:
+    """Keep per-minute totals in streaming state; publish leaderboards at input end."""
+    board = leaderboard(hourly_from_minutes(run_minute_totals(records, state_dir)), k)
     return write_table(board, f"{state_dir}/leaderboard")
 
 
@@ -176,9 +190,8 @@ def tumbling_watch_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliding_watch_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream view records into hourly windows sliding by a minute; return the current totals."""
-    return run_windowed_watch_time(_records(spark, base_dir),
-                                   fresh_location(spark, "sliding_watch_time"),
-                                   "60 minutes", "1 minute")
+    return run_hourly_watch_time(_records(spark, base_dir),
+                                 fresh_location(spark, "sliding_watch_time"))
 
 
 def watch_time_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,6 +57,9 @@ def test_tumbling_and_sliding_equal_batch_across_restart(spark, scratch_dir):
                                             "1 minute")
     assert _sorted(sliding) == _sorted(views.windowed_watch_time(records, "60 minutes", "1 minute"))
     assert _sorted(views.hourly_from_minutes(views.minute_watch_time(records))) == _sorted(sliding)
+    from_minutes = views.run_hourly_watch_time(folder_stream(spark, src, "view_records", 1),
+                                               os.path.join(scratch_dir, "minutes"))
+    assert _sorted(from_minutes) == _sorted(sliding)
 
 
 def test_leaderboard_ranks_each_window(spark, scratch_dir):
