@@ -62,3 +62,11 @@ def test_socket_source_has_the_log_shape(spark):
     lines = socket_lines(spark, "localhost", 9999, source_host="app-1")
     assert lines.isStreaming
     assert [f.name for f in lines.schema] == ["received_at", "host", "line"]
+
+
+def test_session_defaults_are_usable(spark):
+    from lessonlens.session import DEFAULT_CONF
+
+    provider = DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"]
+    jvm = spark.sparkContext._jvm
+    assert jvm.java.lang.Class.forName(provider) is not None
