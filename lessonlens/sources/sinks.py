@@ -13,9 +13,11 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessonlens.session import path_exists
+
 SNAPSHOT_PREFIX = "snapshot-"
 
 
@@ -76,27 +78,21 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
                     partition_by: Sequence[str] = (), prune_on: str | None = None,
-                    existing_filter=None) -> DataFrame:
+                    existing_filter: Column | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
-    Reruns and overlapping inputs therefore never create repeats.  When the
-    key includes the partition columns, dynamic partition pruning restricts
-    the existing-table side of the anti join to the partitions the new rows
-    touch.  ``prune_on`` names a partition column whose values in ``df`` are
-    few (such as the dates of one micro-batch): they are listed first and the
-    existing table is read only for those partitions.  ``existing_filter``
-    (a ``Column``) further narrows the stored rows compared, e.g. to the key
-    range of ``df``, which Parquet statistics turn into skipped row groups.
+    Reruns and overlapping inputs therefore never create repeats; copies
+    within ``df`` (equal keys) collapse to one row.  Only the key columns of
+    the stored table are read.  ``prune_on`` names a partition column whose
+    values in ``df`` are few (such as the dates of one micro-batch): they are
+    listed first and the stored table is read only for those partitions.
+    ``existing_filter`` further narrows the stored rows compared, e.g. to the
+    key range of ``df``, which Parquet statistics turn into skipped row groups.
     """
     spark = df.sparkSession
     fresh = df.dropDuplicates(list(key))
-    try:
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*key)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        existing = None
-    if existing is not None:
         if prune_on:
             values = [r[0] for r in fresh.select(prune_on).distinct().collect()]
             existing = existing.where(F.col(prune_on).isin(values))
@@ -105,8 +101,3 @@ def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
         fresh = fresh.join(existing, list(key), "left_anti")
     _partitioned_writer(fresh, partition_by).mode("append").parquet(path)
     return spark.read.parquet(path).select(*df.columns)
-
-
-def with_reason(df: DataFrame, reason) -> DataFrame:
-    """Attach a rejection reason column (a ``Column``) for quarantine tables."""
-    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
