@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from lessonlens.functions.scoring import ratio, tier_points
 from lessonlens.operators.joins import small_side
 from lessonlens.operators.ranking import top_k
-from lessonlens.plans.view_records import distinct_records, keyed_records
+from lessonlens.plans.quality import parse_view_time
+from lessonlens.plans.view_records import RECORD_ID, distinct_records, keyed_records
 from lessonlens.session import table_location
 from lessonlens.sources.sinks import write_table
 from lessonlens.sources.tables import read_table
@@ -159,7 +160,8 @@ def course_engagement_summary(views: DataFrame, chapters: DataFrame, titles: Dat
     completion = course_completion(views, chapters)
     scores = course_scores(completion)
     viewers = completion.groupBy("course_id").agg(F.count(F.lit(1)).alias("viewers"))
-    watch = (keyed_records(distinct_records(records)).where(F.col("course_id").isNotNull())
+    watch = (keyed_records(distinct_records(records.select(*RECORD_ID, "record_key")))
+             .where(F.col("course_id").isNotNull())
              .groupBy("course_id").agg((F.count(F.lit(1)) * 5).alias("watch_seconds")))
     return (titles.select("course_id", "title")
             .join(scores, "course_id", "left").join(viewers, "course_id", "left")
@@ -170,6 +172,21 @@ def course_engagement_summary(views: DataFrame, chapters: DataFrame, titles: Dat
                     F.coalesce("watch_seconds", F.lit(0)).cast("bigint").alias("watch_seconds")))
 
 
+def daily_active_viewers(views: DataFrame) -> DataFrame:
+    """Views and exact distinct viewers per calendar day of the view time.
+
+    Rows whose time is not a real ``yyyy-MM-dd HH:mm:ss`` are left out.  The
+    log is first reduced to (day, user) view counts with partial aggregation,
+    so repeated rows and heavy users collapse before the shuffle and a busy
+    day is spread over its users; the per-day step then sums those pairs.
+    """
+    pairs = (views.select(F.to_date(parse_view_time("date_and_time")).alias("view_date"), "user_id")
+             .where(F.col("view_date").isNotNull())
+             .groupBy("view_date", "user_id").agg(F.count(F.lit(1)).alias("views")))
+    return pairs.groupBy("view_date").agg(F.sum("views").cast("bigint").alias("views"),
+                                          F.count(F.lit(1)).alias("viewers"))
+
+
 # ---------------------------------------------------------------- table jobs
 
 def _inputs(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -240,6 +257,11 @@ def course_engagement_summary_job(spark: SparkSession, base_dir: str,
     return write_table(summary, output or table_location(spark, "course_engagement_summary"))
 
 
+def daily_active_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """View rows and distinct viewers per view day."""
+    return daily_active_viewers(read_table(spark, base_dir, "chapter_views"))
+
+
 # ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 COMPLETION_SQL = """
@@ -303,3 +325,12 @@ SELECT t.course_id, t.title, CAST(coalesce(s.score, 0) AS BIGINT) AS score,
        CAST(coalesce(w.watch_seconds, 0) AS BIGINT) AS watch_seconds
 FROM course_titles t LEFT JOIN scores s USING (course_id) LEFT JOIN watch w USING (course_id)
 """
+
+DAILY_ACTIVE_VIEWERS_SQL = """
+SELECT CAST(strptime(date_and_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS view_date,
+       count(*) AS views, count(DISTINCT user_id) AS viewers
+FROM chapter_views
+WHERE regexp_full_match(date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1
+"""

@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlens.functions.scoring import binary_label
+from lessonlens.functions.scoring import binary_label, ratio
 from lessonlens.ml.features import (
     assemble_features,
     fit_pipeline,
@@ -134,6 +134,24 @@ def churn_label_rates(subscribers: DataFrame, seed: int = 42) -> DataFrame:
         rows.unpersist()
 
 
+def monthly_churn_rates(subscribers: DataFrame) -> DataFrame:
+    """Active subscribers per observation month and the share who watch nothing next month.
+
+    A subscriber counts once per month; it counts as churned when any of its
+    active snapshots that month has no views next month (zero or unknown).
+    Copies of a snapshot collapse in the partial (customer, month) aggregate
+    before the shuffle, so a heavily repeated extract costs one row per task.
+    """
+    nxt = F.col("next_month_views")
+    per_customer = (active(subscribers)
+                    .groupBy(F.trunc("observation_date", "month").alias("month"), "customer_id")
+                    .agg(F.max(binary_label((nxt == 0) | nxt.isNull())).alias("churned")))
+    return per_customer.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_subscribers"),
+        F.sum("churned").cast("bigint").alias("churned_subscribers"),
+    ).withColumn("churn_share", ratio("churned_subscribers", "active_subscribers"))
+
+
 def _subs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "subscriber_months")
 
@@ -173,6 +191,11 @@ def churn_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_model(_subs(spark, base_dir))
 
 
+def monthly_churn_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active subscribers, churned subscribers and churn share per observation month."""
+    return monthly_churn_rates(_subs(spark, base_dir))
+
+
 # ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 CHURN_FEATURES_SQL = """
@@ -206,3 +229,12 @@ SUBSCRIBER_CATEGORY_INDEX_SQL = " UNION ALL ".join(
     f"CAST(row_number() OVER (ORDER BY rows DESC, value) - 1 AS INTEGER) AS category_index "
     f"FROM (SELECT CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM subscriber_months "
     f"WHERE is_cancelled = false AND {c} IS NOT NULL GROUP BY 1)" for c in CATEGORIES)
+
+MONTHLY_CHURN_RATES_SQL = """
+WITH c AS (SELECT CAST(date_trunc('month', observation_date) AS DATE) AS month, customer_id,
+                  max(CASE WHEN coalesce(next_month_views, 0) = 0 THEN 1 ELSE 0 END) AS churned
+           FROM subscriber_months WHERE is_cancelled = false GROUP BY 1, 2)
+SELECT month, count(*) AS active_subscribers, CAST(sum(churned) AS BIGINT) AS churned_subscribers,
+       sum(churned) / count(*) AS churn_share
+FROM c GROUP BY month
+"""

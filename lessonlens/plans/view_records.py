@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.keys import decimal_key, utf8_text
+from lessonlens.functions.scoring import ratio
 from lessonlens.operators.joins import small_side
 from lessonlens.sources.tables import read_table
 
@@ -34,8 +35,18 @@ def decode_view_records(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset); redelivered copies are identical."""
-    return records.dropDuplicates(list(RECORD_ID))
+    """One row per (partition, offset) of a projection that keeps both.
+
+    Redelivered copies are identical rows, so a distinct over the columns
+    the caller selected keeps exactly one row per record.  Unlike keeping
+    the first payload per id, it plans as a hash aggregate with a partial
+    step before the shuffle, so a record redelivered many times costs one
+    row per task.
+    """
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record id columns, missing {missing}")
+    return records.distinct()
 
 
 def keyed_records(records: DataFrame) -> DataFrame:
@@ -73,6 +84,29 @@ def daily_course_watch_time(records: DataFrame, titles: DataFrame) -> DataFrame:
         seconds_viewed(F.col("records")).alias("seconds_viewed"))
 
 
+def course_peak_hours(records: DataFrame) -> DataFrame:
+    """Per payload course, the hour of day with the most seconds viewed.
+
+    Distinct records only; hours are those of the record time (0-23), and a
+    tie goes to the earlier hour.  Hourly totals are a partial (course, hour)
+    aggregate.  The peak is the maximum of ``records * 32 + (31 - hour)``,
+    one long that orders by records and then by the earlier hour, so the
+    per-course step is a plain hash aggregate: no sort or window, and a
+    popular course sends at most 24 rows per task through the shuffle.
+    """
+    named = distinct_records(records.where(F.col("record_value").isNotNull()).select(
+        *RECORD_ID, utf8_text("record_value").alias("course"), F.hour("record_ts").alias("hour")))
+    hourly = named.groupBy("course", "hour").agg(F.count(F.lit(1)).alias("records"))
+    peak_key = F.col("records") * 32 + (31 - F.col("hour"))
+    per_course = hourly.groupBy("course").agg(F.max(peak_key).alias("peak_key"),
+                                              F.sum("records").alias("records"))
+    peak_records = F.floor(F.col("peak_key") / 32)
+    return per_course.select(
+        "course", (31 - F.col("peak_key") % 32).cast("int").alias("peak_hour"),
+        seconds_viewed(peak_records).alias("peak_hour_seconds"),
+        seconds_viewed(F.col("records")).alias("seconds_viewed"),
+        ratio(peak_records, F.col("records")).alias("peak_share"))
+
 def decode_view_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every view record decoded to course name, event time and seconds viewed."""
     return decode_view_records(read_table(spark, base_dir, "view_records"))
@@ -95,6 +129,11 @@ def daily_course_watch_time_job(spark: SparkSession, base_dir: str) -> DataFrame
                                    read_table(spark, base_dir, "course_titles"))
 
 
+def course_peak_hours_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Busiest hour of day per course name, with its share of the course's watch time."""
+    return course_peak_hours(read_table(spark, base_dir, "view_records"))
+
+
 DECODE_VIEW_RECORDS_SQL = """
 SELECT kafka_partition, kafka_offset, record_ts AS event_ts,
        decode(record_value) AS course, CAST(5 AS BIGINT) AS seconds_viewed
@@ -128,3 +167,16 @@ SELECT event_date, k.course_id, t.title, count(*) AS records,
 FROM k LEFT JOIN course_titles t ON k.course_id = t.course_id
 WHERE k.course_id IS NOT NULL GROUP BY event_date, k.course_id, t.title
 """
+
+COURSE_PEAK_HOURS_SQL = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, record_value, record_ts FROM view_records
+           WHERE record_value IS NOT NULL),
+h AS (SELECT decode(record_value) AS course, hour(record_ts) AS hour, count(*) AS records
+      FROM r GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY course ORDER BY records DESC, hour) AS rn,
+                  sum(records) OVER (PARTITION BY course) AS total
+           FROM h)
+SELECT course, hour AS peak_hour, CAST(5 * records AS BIGINT) AS peak_hour_seconds,
+       CAST(5 * total AS BIGINT) AS seconds_viewed, records / total AS peak_share
+FROM ranked WHERE rn = 1
+"""
