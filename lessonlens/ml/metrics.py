@@ -109,6 +109,6 @@ def cluster_summary(clustered: DataFrame, centres: DataFrame, features: str = "f
                .groupBy("cluster")
                .agg(F.count(F.lit(1)).alias("size"),
                     F.sum(squared_distance(F.col("_x"), F.col("centre"))).alias("cost")))
-    return centres.join(members, "cluster", "left").select(
+    return members.join(F.broadcast(centres), "cluster", "right").select(
         "cluster", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), "centre",
         F.coalesce("cost", F.lit(0.0)).alias("cost"))

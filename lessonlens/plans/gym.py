@@ -23,6 +23,7 @@ from lessonlens.ml.features import (
 from lessonlens.ml.metrics import cluster_summary, silhouette
 from lessonlens.ml.models import kmeans, linear
 from lessonlens.operators.categories import frequency_index
+from lessonlens.session import checkpoint_root
 from lessonlens.sources.tables import read_table
 
 BODY = ("age", "height", "weight")
@@ -73,7 +74,12 @@ def repetition_model(spark: SparkSession, gym: DataFrame) -> DataFrame:
 
 
 def _cluster_table(spark: SparkSession, data: DataFrame, k: int, seed: int) -> DataFrame:
-    """Fit one k and describe its clusters (fit and silhouette run now, the rest lazily)."""
+    """Fit one k and describe its clusters.
+
+    Everything runs now, while the shared feature table is cached: the k-row
+    summary is checkpointed to the shared checkpoint folder, which also cuts
+    its lineage from the fit.
+    """
     model = kmeans(k, seed=seed).fit(data)
     scored = model.transform(data)
     score = silhouette(scored)
@@ -81,8 +87,9 @@ def _cluster_table(spark: SparkSession, data: DataFrame, k: int, seed: int) -> D
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
         "cluster int, centre array<double>")
     summary = cluster_summary(scored, centres)
+    checkpoint_root(spark)
     return summary.select(F.lit(k).alias("k"), "cluster", "size", "centre", "cost",
-                          F.lit(score).alias("silhouette"))
+                          F.lit(score).alias("silhouette")).checkpoint()
 
 
 def cluster_sweep(spark: SparkSession, gym: DataFrame, ks: Sequence[int] = range(2, 9),

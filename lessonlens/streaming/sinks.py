@@ -67,13 +67,16 @@ def latest_values(spark: SparkSession, log_path: str, key: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
     """Each group's row from the latest batch that changed it.
 
-    A hash aggregate per group (``max_by`` on the batch id, with partial
-    aggregation before the shuffle) rather than a sort of the whole log.
+    One ``max_by`` on the batch id per value column, with partial aggregation
+    before the shuffle, rather than a sort of the whole log.  A group appears
+    once per batch, so every column takes its value from the same row; and
+    with fixed-width values (counts, sums, window ends) the buffers are fixed
+    width too, so the step stays a hash aggregate.
     """
     log = spark.read.parquet(log_path)
     values = [c for c in columns if c not in key]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*columns)
+    latest = log.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    return latest.select(*columns)
 
 
 def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
