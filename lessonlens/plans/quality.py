@@ -30,7 +30,10 @@ def parse_view_time(c: Column | str) -> Column:
     involved, so the value is the same on every cluster.
     """
     s = F.col(c) if isinstance(c, str) else c
-    part = [F.regexp_extract(s, _VIEW_TIME, i).cast("int") for i in range(1, 7)]
+    # Once the anchored shape matches, every field sits at a fixed position,
+    # so one regular expression per row suffices and the fields are substrings.
+    part = [F.substring(s, pos, length).cast("int")
+            for pos, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     stamp = F.call_function("try_make_timestamp_ntz", *part)
     return F.when(s.rlike(_VIEW_TIME), stamp)
 
