@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lessonlens.functions.scoring import plain_int, round_half_up
+from lessonlens.functions.scoring import plain_int, ratio, round_half_up
 from lessonlens.operators.grouping import pivot_stats, row_count
 from lessonlens.operators.ranking import first_row, preview
 from lessonlens.operators.udfs import filter_rows
@@ -50,6 +50,20 @@ def subject_year_pivot(exams: DataFrame, years: Sequence[str] | None = None) ->
     return pivot_stats(exams, "subject", "year", plain_int("score"), years)
 
 
+def subject_grade_distribution(exams: DataFrame) -> DataFrame:
+    """Results per (subject, grade), their share of the subject, and the mean numeric score.
+
+    Null is its own subject or grade value, as in the score statistics.  The
+    counts are a partial (subject, grade) aggregate; the subject totals are a
+    window over those few rows per subject, not over the results.
+    """
+    counts = exams.groupBy("subject", "grade").agg(
+        F.count(F.lit(1)).alias("results"), F.avg(plain_int("score")).alias("mean_score"))
+    subject_total = F.sum("results").over(Window.partitionBy("subject"))
+    return counts.select("subject", "grade", "results",
+                         ratio(F.col("results"), subject_total).alias("share"), "mean_score")
+
+
 def recent_subject_results(exams: DataFrame, subject: str = "Modern Art",
                            from_year: int = 2007) -> DataFrame:
     """Rows of one subject (exact match) from ``from_year`` on; bad years are dropped."""
@@ -124,6 +138,11 @@ def exam_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return exam_preview(_exams(spark, base_dir))
 
 
+def exam_grade_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results, share of the subject and mean score per subject and grade."""
+    return subject_grade_distribution(_exams(spark, base_dir))
+
+
 _SCORE_SQL = "CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
 
 EXAM_SUBJECT_YEAR_STATS_SQL = f"""
@@ -155,3 +174,10 @@ SELECT CAST(row_number() OVER (ORDER BY student_id NULLS FIRST, exam_center_id N
 FROM exam_results
 QUALIFY row_number <= 20
 """
+
+EXAM_GRADE_DISTRIBUTION_SQL = f"""
+SELECT subject, grade, count(*) AS results,
+       count(*) / sum(count(*)) OVER (PARTITION BY subject) AS share,
+       avg({_SCORE_SQL.format(c='score')}) AS mean_score
+FROM exam_results GROUP BY subject, grade
+"""

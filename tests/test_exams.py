@@ -65,3 +65,19 @@ def test_ingest_reads_header_csv_and_quarantines(spark, scratch_dir):
     assert bad == {"5": "null_subject", "6": "bad_year", "x": "bad_student_id"}
     rerun = quality.ingest_exam_results(raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad")
     assert rerun.count() == 6
+
+
+def test_grade_distribution_shares_and_unreadable_scores(spark):
+    from lessonlens.plans.exams import subject_grade_distribution
+    from lessonlens.sources.tables import SCHEMAS
+
+    rows = [("s1", "c1", "Art", "2010", "1", "80", "A"),
+            ("s2", "c1", "Art", "2010", "1", "60", "A"),
+            ("s3", "c1", "Art", "2011", "2", "ABS", "F"),   # unreadable score: counted, not averaged
+            ("s4", "c2", "Art", "2011", "2", "40", None),
+            ("s5", "c2", None, "2011", "2", "50", "C")]
+    got = {(r.subject, r.grade): (r.results, r.share, r.mean_score) for r in
+           subject_grade_distribution(
+               spark.createDataFrame(rows, SCHEMAS["exam_results"])).collect()}
+    assert got == {("Art", "A"): (2, 0.5, 70.0), ("Art", "F"): (1, 0.25, None),
+                   ("Art", None): (1, 0.25, 40.0), (None, "C"): (1, 1.0, 50.0)}
