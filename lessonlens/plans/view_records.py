@@ -100,9 +100,9 @@ def course_peak_hours(records: DataFrame) -> DataFrame:
     peak_key = F.col("records") * 32 + (31 - F.col("hour"))
     per_course = hourly.groupBy("course").agg(F.max(peak_key).alias("peak_key"),
                                               F.sum("records").alias("records"))
-    peak_records = F.floor(F.col("peak_key") / 32)
+    peak_records = F.shiftright("peak_key", 5)
     return per_course.select(
-        "course", (31 - F.col("peak_key") % 32).cast("int").alias("peak_hour"),
+        "course", (31 - F.col("peak_key").bitwiseAND(31)).cast("int").alias("peak_hour"),
         seconds_viewed(peak_records).alias("peak_hour_seconds"),
         seconds_viewed(F.col("records")).alias("seconds_viewed"),
         ratio(peak_records, F.col("records")).alias("peak_share"))
