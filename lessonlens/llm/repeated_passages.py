@@ -3,9 +3,10 @@
 A paragraph is a line of at least ``min_words`` words.  Equal paragraphs are one
 text; texts that collide in a band are compared by their exact Jaccard
 similarity, and components of similar texts form a group.  Texts of a band are
-first compared with one of them only, which joins a large group of copies by as
-many comparisons as it has members; texts that are still apart after that are
-then compared with everything in their bands, so no link is lost.
+first compared with the most frequent of them only, which joins a large group of
+copies by as many comparisons as it has members.  Texts that are still apart
+after that are banded again, by more bands with more rows each: pairs below the
+similarity hardly collide there, and those above still do.
 """
 
 from __future__ import annotations
@@ -25,12 +26,25 @@ from lessonlens.session import checkpoint_root
 from lessonlens.sources.tables import table_path
 
 SHINGLE_WORDS = 5
-BAND_ROWS = 3
+WIDE_ROWS, NARROW_ROWS = 3, 10
 
 
-def band_count(similarity: float, recall: float = 0.999) -> int:
-    """Bands of three rows in which texts of this similarity collide with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** BAND_ROWS)) if similarity < 1 else 1
+def band_count(similarity: float, rows: int, recall: float = 0.999) -> int:
+    """Bands of ``rows`` values in which texts of this similarity collide with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows)) if similarity < 1 else 1
+
+
+def band_hashes(shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray, bands: int, rows: int) -> pa.Array:
+    """Per range of shingles one hash for each band of ``rows`` smallest values."""
+    # Bounds alternate between a range's begin and its end; the odd stretches are not used.
+    bounds = np.stack([begins, ends], axis=1).ravel()
+    padded = np.append(shingles, np.uint64(2 ** 64 - 1))
+    band = np.zeros((len(begins), bands), np.uint64)
+    for i, factor in enumerate(mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)):
+        least = np.minimum.reduceat(mixed(padded * factor), bounds)[::2]
+        band[:, i // rows] = mixed(band[:, i // rows] * np.uint64(31) + least + np.uint64(i))
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, band.size + 1, bands), pa.int32()),
+                                    pa.array(band.view(np.int64).ravel()))
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int):
@@ -54,25 +68,13 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int):
 
 def paragraphs(docs: DataFrame, bands: int, min_words: int) -> DataFrame:
     """Every long paragraph: document, line number from 0, words, text key and band hashes."""
-    factors = mixed(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, shingles, begins, ends, keys, doc, line, words in _paragraphs(batches, min_words):
-            if not len(keys):
-                continue
-            # Bounds alternate between a paragraph's begin and its end; the odd stretches are not used.
-            bounds = np.stack([begins, ends], axis=1).ravel()
-            padded = np.append(shingles, np.uint64(2 ** 64 - 1))
-            band = np.zeros((len(keys), bands), np.uint64)
-            for i, factor in enumerate(factors):
-                least = np.minimum.reduceat(mixed(padded * factor), bounds)[::2]
-                band[:, i // BAND_ROWS] = mixed(band[:, i // BAND_ROWS] * np.uint64(31) + least + np.uint64(i))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(line, pa.int32()), pa.array(words, pa.int32()),
-                 pa.array(keys.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, band.size + 1, bands), pa.int32()),
-                                          pa.array(band.view(np.int64).ravel()))],
-                ["doc_id", "line", "words", "key", "bands"])
+            if len(keys):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(doc)), pa.array(line, pa.int32()), pa.array(words, pa.int32()),
+                     pa.array(keys.view(np.int64)), band_hashes(shingles, begins, ends, bands, WIDE_ROWS)],
+                    ["doc_id", "line", "words", "key", "bands"])
 
     return text_bytes(docs, F.col("doc_id").cast("long")).mapInArrow(
         scan, "doc_id long, line int, words int, key long, bands array<long>")
@@ -95,17 +97,58 @@ def shingle_sets(docs: DataFrame, keys: DataFrame, min_words: int) -> DataFrame:
     return text_bytes(docs).mapInArrow(scan, "key long, shingles array<long>").join(keys.distinct(), "key", "left_semi")
 
 
-def similar(pairs: DataFrame, docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
+def narrow_bands(sets: DataFrame, bands: int) -> DataFrame:
+    """``key`` and each of its ``band`` hashes, from shingle sets."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("shingles").value_lengths().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(sizes, dtype=np.int64)
+            if len(ends):
+                hashes = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key"), band_hashes(hashes, ends - sizes, ends, bands, NARROW_ROWS)], ["key", "bands"])
+
+    return (sets.select("key", "shingles").mapInArrow(scan, "key long, bands array<long>")
+            .select("key", F.explode("bands").alias("band")))
+
+
+def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of text keys whose shingle sets reach the Jaccard similarity."""
-    pairs = pairs.checkpoint()
-    sets = (shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")), min_words)
-            .dropDuplicates(["key"]).checkpoint())
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def similar_texts(found: DataFrame, docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Components of similar paragraph texts: ``node`` and ``root``, both text keys."""
+    texts = (found.groupBy("key").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"))
+             .select("key", (F.least("copies", F.lit(1 << 40)) * (1 << 20) + F.pmod("key", F.lit(1 << 20))).alias("weight"),
+                     F.explode("bands").alias("band")))
+    crowded = (texts.groupBy("band").agg(F.max_by("key", "weight").alias("centre"), F.min("key").alias("least"),
+                                         F.max("key").alias("most"))
+               .where(F.col("least") < F.col("most")).select("band", "centre"))
+    crowd = texts.select("key", "band").join(crowded, "band").checkpoint()
+    sets = shingle_sets(docs, crowd.select("key"), min_words).dropDuplicates(["key"]).checkpoint()
+    stars = crowd.where(F.col("centre") != F.col("key")).select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
+    near = similar(stars, sets, similarity).checkpoint()
+    roots = connected_components(near).withColumnRenamed("node", "key")
+    rooted = crowd.join(roots, "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
+    apart = (rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+             .where(F.col("least") < F.col("most")).select("band"))
+    unsettled = rooted.join(apart, "band").select("key", "root").distinct().checkpoint()
+    banded = (narrow_bands(sets.join(unsettled, "key", "left_semi"), band_count(similarity, NARROW_ROWS))
+              .join(unsettled, "key"))
+    # Texts outside a band's main component meet all others there; those inside need not meet each other.
+    mains = (banded.groupBy("band").agg(F.mode("root", True).alias("main"), F.min("root").alias("least"),
+                                        F.max("root").alias("most")).where(F.col("least") < F.col("most")))
+    split = banded.join(mains.select("band", "main"), "band").checkpoint()
+    strays = split.where(F.col("root") != F.col("main")).select("band", F.col("key").alias("stray"), F.col("root").alias("own"))
+    others = (strays.join(split, "band").where(F.col("own") != F.col("root"))
+              .select(F.least("stray", "key").alias("a"), F.greatest("stray", "key").alias("b")).distinct())
+    return connected_components(near.union(similar(others, sets, similarity)))
+
+
 def passage_groups(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Every occurrence of a passage that several documents share.
 
@@ -116,24 +159,8 @@ def passage_groups(docs: DataFrame, min_words: int = 50, similarity: float = 0.8
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull())
-    found = paragraphs(docs, band_count(similarity), min_words).checkpoint()
-    banded = (found.select("key", "bands").dropDuplicates(["key"])
-              .select("key", F.explode("bands").alias("band")))
-    crowded = (banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("last"))
-               .where(F.col("a") < F.col("last")).select("band", "a"))
-    crowd = banded.join(crowded, "band").checkpoint()
-    near = similar(crowd.where(F.col("a") < F.col("key")).select("a", F.col("key").alias("b")).distinct(),
-                   docs, similarity, min_words).checkpoint()
-    roots = connected_components(near)
-    placed = (crowd.join(roots.withColumnRenamed("node", "key"), "key", "left")
-              .select("band", "key", F.coalesce("root", "key").alias("root")))
-    apart = (placed.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("other"))
-             .where(F.col("main") < F.col("other")).select("band", "main"))
-    split = placed.join(apart, "band").checkpoint()
-    stray = split.where(F.col("root") != F.col("main")).select("band", F.col("key").alias("x"), F.col("root").alias("x_root"))
-    others = (stray.join(split, "band").where(F.col("x_root") != F.col("root"))
-              .select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct())
-    roots = connected_components(near.union(similar(others, docs, similarity, min_words)))
+    found = paragraphs(docs, band_count(similarity, WIDE_ROWS), min_words).checkpoint()
+    roots = similar_texts(found, docs, min_words, similarity)
     grouped = (found.join(roots.withColumnRenamed("node", "key"), "key", "left")
                .select("doc_id", "line", "words", F.coalesce("root", "key").alias("passage")))
     shared = (grouped.groupBy("passage").agg(F.min(F.struct("doc_id", "line")).alias("first"),
