@@ -4,9 +4,9 @@ A paragraph is a line of at least ``min_words`` words.  Equal paragraphs are one
 text; texts that collide in a band are compared by their exact Jaccard
 similarity, and components of similar texts form a group.  Texts of a band are
 first compared with the most frequent of them only, which joins a large group of
-copies by as many comparisons as it has members.  Texts that are still apart
-after that are banded again, by more bands with more rows each: pairs below the
-similarity hardly collide there, and those above still do.
+copies by as many comparisons as it has members.  Only texts that are still
+apart after that are compared with each other, within the join that finds them,
+so that no pairs but links leave it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.llm.components import connected_components
@@ -26,25 +26,34 @@ from lessonlens.session import checkpoint_root
 from lessonlens.sources.tables import table_path
 
 SHINGLE_WORDS = 5
-WIDE_ROWS, NARROW_ROWS = 3, 10
+BAND_ROWS = 3
+SKETCH_BITS = 512
 
 
-def band_count(similarity: float, rows: int, recall: float = 0.999) -> int:
-    """Bands of ``rows`` values in which texts of this similarity collide with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows)) if similarity < 1 else 1
+def band_count(similarity: float, recall: float = 0.999) -> int:
+    """Bands of three smallest values in which texts of this similarity collide with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** BAND_ROWS)) if similarity < 1 else 1
 
 
-def band_hashes(shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray, bands: int, rows: int) -> pa.Array:
-    """Per range of shingles one hash for each band of ``rows`` smallest values."""
+def most_differing(similarity: float) -> int:
+    """Most sketch bits in which texts of this similarity differ, but for one pair in 10,000."""
+    share = (1 - similarity) / 2
+    return math.ceil(SKETCH_BITS * share + 3.7 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+
+
+def smallest(shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray, functions: int) -> Iterator[np.ndarray]:
+    """For each of so many hash functions, its smallest value in every range of shingles."""
     # Bounds alternate between a range's begin and its end; the odd stretches are not used.
     bounds = np.stack([begins, ends], axis=1).ravel()
     padded = np.append(shingles, np.uint64(2 ** 64 - 1))
-    band = np.zeros((len(begins), bands), np.uint64)
-    for i, factor in enumerate(mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)):
-        least = np.minimum.reduceat(mixed(padded * factor), bounds)[::2]
-        band[:, i // rows] = mixed(band[:, i // rows] * np.uint64(31) + least + np.uint64(i))
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, band.size + 1, bands), pa.int32()),
-                                    pa.array(band.view(np.int64).ravel()))
+    for factor in mixed(np.arange(1, functions + 1, dtype=np.uint64)) | np.uint64(1):
+        yield np.minimum.reduceat(mixed(padded * factor), bounds)[::2]
+
+
+def long_lists(rows: np.ndarray) -> pa.Array:
+    """Rows of 64-bit values as an Arrow list column."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1]), pa.int32()),
+                                    pa.array(rows.view(np.int64).ravel()))
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int):
@@ -71,9 +80,12 @@ def paragraphs(docs: DataFrame, bands: int, min_words: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, shingles, begins, ends, keys, doc, line, words in _paragraphs(batches, min_words):
             if len(keys):
+                band = np.zeros((len(keys), bands), np.uint64)
+                for i, least in enumerate(smallest(shingles, begins, ends, bands * BAND_ROWS)):
+                    band[:, i // BAND_ROWS] = mixed(band[:, i // BAND_ROWS] * np.uint64(31) + least + np.uint64(i))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(doc)), pa.array(line, pa.int32()), pa.array(words, pa.int32()),
-                     pa.array(keys.view(np.int64)), band_hashes(shingles, begins, ends, bands, WIDE_ROWS)],
+                     pa.array(keys.view(np.int64)), long_lists(band)],
                     ["doc_id", "line", "words", "key", "bands"])
 
     return text_bytes(docs, F.col("doc_id").cast("long")).mapInArrow(
@@ -97,27 +109,31 @@ def shingle_sets(docs: DataFrame, keys: DataFrame, min_words: int) -> DataFrame:
     return text_bytes(docs).mapInArrow(scan, "key long, shingles array<long>").join(keys.distinct(), "key", "left_semi")
 
 
-def narrow_bands(sets: DataFrame, bands: int) -> DataFrame:
-    """``key`` and each of its ``band`` hashes, from shingle sets."""
+def sketched(sets: DataFrame) -> DataFrame:
+    """Shingle sets with a ``sketch``: the last bit of the smallest value of each of 512 hash functions.
+
+    Two sketches differ in half the share by which their sets' similarity falls short of 1.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("shingles").value_lengths().to_numpy(zero_copy_only=False)
             ends = np.cumsum(sizes, dtype=np.int64)
             if len(ends):
                 hashes = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+                bits = np.stack([(x & np.uint64(1)).astype(np.uint8)
+                                 for x in smallest(hashes, ends - sizes, ends, SKETCH_BITS)], axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key"), band_hashes(hashes, ends - sizes, ends, bands, NARROW_ROWS)], ["key", "bands"])
+                    [batch.column("key"), batch.column("shingles"), long_lists(np.packbits(bits, axis=1).view(np.uint64))],
+                    ["key", "shingles", "sketch"])
 
-    return (sets.select("key", "shingles").mapInArrow(scan, "key long, bands array<long>")
-            .select("key", F.explode("bands").alias("band")))
+    return (sets.select("key", "shingles").mapInArrow(scan, "key long, shingles array<long>, sketch array<long>")
+            .select("key", "shingles", *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_BITS // 64)]))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` of text keys whose shingle sets reach the Jaccard similarity."""
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+def alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the shingle sets in two columns reach the Jaccard similarity."""
+    shared = F.size(F.array_intersect(a, b))
+    return shared >= similarity * (F.size(a) + F.size(b) - shared)
 
 
 def similar_texts(found: DataFrame, docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
@@ -131,22 +147,24 @@ def similar_texts(found: DataFrame, docs: DataFrame, min_words: int, similarity:
     crowd = texts.select("key", "band").join(crowded, "band").checkpoint()
     sets = shingle_sets(docs, crowd.select("key"), min_words).dropDuplicates(["key"]).checkpoint()
     stars = crowd.where(F.col("centre") != F.col("key")).select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
-    near = similar(stars, sets, similarity).checkpoint()
+    near = (stars.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
+            .where(alike("of_a", "of_b", similarity)).select("a", "b").checkpoint())
     roots = connected_components(near).withColumnRenamed("node", "key")
     rooted = crowd.join(roots, "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
-    apart = (rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-             .where(F.col("least") < F.col("most")).select("band"))
-    unsettled = rooted.join(apart, "band").select("key", "root").distinct().checkpoint()
-    banded = (narrow_bands(sets.join(unsettled, "key", "left_semi"), band_count(similarity, NARROW_ROWS))
-              .join(unsettled, "key"))
     # Texts outside a band's main component meet all others there; those inside need not meet each other.
-    mains = (banded.groupBy("band").agg(F.mode("root", True).alias("main"), F.min("root").alias("least"),
-                                        F.max("root").alias("most")).where(F.col("least") < F.col("most")))
-    split = banded.join(mains.select("band", "main"), "band").checkpoint()
-    strays = split.where(F.col("root") != F.col("main")).select("band", F.col("key").alias("stray"), F.col("root").alias("own"))
-    others = (strays.join(split, "band").where(F.col("own") != F.col("root"))
-              .select(F.least("stray", "key").alias("a"), F.greatest("stray", "key").alias("b")).distinct())
-    return connected_components(near.union(similar(others, sets, similarity)))
+    apart = (rooted.groupBy("band").agg(F.mode("root", True).alias("main"), F.min("root").alias("least"),
+                                        F.max("root").alias("most"))
+             .where(F.col("least") < F.col("most")).select("band", "main"))
+    split = rooted.join(apart, "band").checkpoint()
+    loose = sketched(sets.join(split.select("key").distinct(), "key", "left_semi")).checkpoint()
+    split = split.join(loose, "key")
+    stray, other = split.where(F.col("root") != F.col("main")).alias("stray"), split.alias("other")
+    differing = sum((F.bit_count(F.col(f"stray.sketch{i}").bitwiseXOR(F.col(f"other.sketch{i}")))
+                     for i in range(SKETCH_BITS // 64)), F.lit(0))
+    links = stray.join(other, (F.col("stray.band") == F.col("other.band")) & (F.col("stray.root") != F.col("other.root"))
+                       & (differing <= most_differing(similarity)) & alike("stray.shingles", "other.shingles", similarity))
+    return connected_components(near.union(links.select(F.col("stray.key"), F.col("other.key"))))
 
 
 def passage_groups(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -159,7 +177,7 @@ def passage_groups(docs: DataFrame, min_words: int = 50, similarity: float = 0.8
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull())
-    found = paragraphs(docs, band_count(similarity, WIDE_ROWS), min_words).checkpoint()
+    found = paragraphs(docs, band_count(similarity), min_words).checkpoint()
     roots = similar_texts(found, docs, min_words, similarity)
     grouped = (found.join(roots.withColumnRenamed("node", "key"), "key", "left")
                .select("doc_id", "line", "words", F.coalesce("root", "key").alias("passage")))
