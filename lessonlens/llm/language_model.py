@@ -26,11 +26,11 @@ from lessonlens.sources.tables import table_path
 
 CLASSES = 128
 OWN_CLASS = 47
-TRIGRAMS = 4096
+TRIGRAMS = 2048
 # Most word counts that are sent to every task, 16 bytes each.
 COMMON_WORDS = 1 << 20
 FIT_PARTITIONS = 8
-ROUNDS = 20
+ROUNDS = 12
 END = np.uint64(0)
 _SUFFIX_BYTES = 3
 
@@ -84,26 +84,32 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 @dataclass
-class LanguageModel:
-    """Word classes, counts of common words and class log-probabilities by context."""
+class WordClasses:
+    """The words that are classes of their own, and the endings that make a class."""
 
     own: np.ndarray
     endings: np.ndarray
+
+    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Class of each token: first the end of text and frequent words, then endings, then the rest."""
+        by_ending = np.minimum(np.searchsorted(self.endings, endings), len(self.endings) - 1)
+        shared = np.where(self.endings[by_ending] == endings, OWN_CLASS + 1 + by_ending, CLASSES - 1)
+        by_word = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
+        return np.where(self.own[by_word] == words, by_word, shared)
+
+
+@dataclass
+class LanguageModel:
+    """Word classes and their sizes, counts of common words, and class log-probabilities by context."""
+
+    classes: WordClasses
+    class_words: np.ndarray
     common: np.ndarray
     counts: np.ndarray
-    class_words: np.ndarray
     table: np.ndarray
     total: int
     distinct: int
 
-    def classes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        """Class of each token: 0 end of text, then frequent words, then endings, then the rest."""
-        by_ending = np.searchsorted(self.endings, endings)
-        by_ending[by_ending == len(self.endings)] = 0
-        shared = np.where(self.endings[by_ending] == endings, OWN_CLASS + 1 + by_ending, CLASSES - 1)
-        by_word = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
-        return np.where(self.own[by_word] == words, by_word, shared)
-
 
 def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The classes of the two tokens before each token as one number; a text begins after two ends."""
@@ -132,9 +138,11 @@ def fit_classes(triples: DataFrame, rate: float = 0.4, prior: float = 1.0) -> np
     """Weights of the class softmax by gradient steps summed over partitions of the class triples."""
     table = (triples.groupBy("context").agg(F.collect_list(F.struct("next", "n")).alias("seen"))
              .repartition(FIT_PARTITIONS, "context").checkpoint())
-    weights = np.zeros((1 + 2 * CLASSES + TRIGRAMS, CLASSES))
+    weights = np.zeros((1 + 2 * CLASSES + TRIGRAMS, CLASSES), np.float32)
+    spark = triples.sparkSession
 
     def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = shared.value
         seen_sum, expected_sum = np.zeros_like(weights), np.zeros_like(weights)
         for batch in batches:
             context, cells = batch.column("context").to_numpy(), batch.column("seen")
@@ -148,13 +156,15 @@ def fit_classes(triples: DataFrame, rate: float = 0.4, prior: float = 1.0) -> np
         yield pa.RecordBatch.from_arrays([pa.array([np.stack([seen_sum, expected_sum]).astype(np.float32).tobytes()])], ["sums"])
 
     for _ in range(ROUNDS):
+        shared = spark.sparkContext.broadcast(weights)
         sums = sum(np.frombuffer(r["sums"], np.float32).astype(float)
                    for r in table.mapInArrow(gradient, "sums binary").collect())
+        shared.destroy()
         if np.isscalar(sums):
             break
         seen, expected = sums.reshape(2, *weights.shape)
         # The gradient over its expected count: frequent and rare features move at one pace.
-        weights = weights + np.clip(rate * (seen - expected) / (expected + prior), -1, 1)
+        weights = weights + np.clip(rate * (seen - expected) / (expected + prior), -1, 1).astype(np.float32)
     return weights
 
 
@@ -177,23 +187,23 @@ def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     frequent = counts.where("word != 0").orderBy(F.desc("n"), "word").limit(OWN_CLASS).toArrow()["word"].to_numpy()
     shared = (counts.where(~F.col("word").isin([0, *frequent.tolist()])).groupBy("ending").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "ending").limit(CLASSES - OWN_CLASS - 2).toArrow()["ending"].to_numpy())
-    model = LanguageModel(np.sort(np.append(frequent.view(np.uint64), END)), np.sort(np.append(shared, -1)), words, n,
-                          np.ones(CLASSES), np.zeros((0, CLASSES)), total or 0, distinct)
+    classes = WordClasses(np.sort(np.append(frequent.view(np.uint64), END)), np.sort(np.append(shared, -1)))
 
     @F.arrow_udf("int")
     def word_class(word: pa.Array, ending: pa.Array) -> pa.Array:
-        return pa.array(model.classes(word.to_numpy().view(np.uint64), ending.to_numpy()), pa.int32())
+        return pa.array(classes.of(word.to_numpy().view(np.uint64), ending.to_numpy()), pa.int32())
 
+    class_words = np.ones(CLASSES)
     for row in (counts.groupBy(word_class("word", "ending").alias("class"))
                 .agg((F.sum("n") + F.count("*") + 1).alias("n")).collect()):
-        model.class_words[row["class"]] = row["n"]
+        class_words[row["class"]] = row["n"]
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CLASSES ** 3, np.int64)
         for group in groups(batches):
             words, endings, first = tokens(group.column("text").to_pylist())
-            classes = model.classes(words, endings)
-            at, n = np.unique(contexts(classes, first) * CLASSES + classes, return_counts=True)
+            own = classes.of(words, endings)
+            at, n = np.unique(contexts(own, first) * CLASSES + own, return_counts=True)
             cells[at] += n
         at = np.flatnonzero(cells)
         for begin in range(0, len(at), 1 << 16):
@@ -204,8 +214,8 @@ def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     triples = (text_bytes(docs).mapInArrow(count_triples, "context long, next long, n long")
                .groupBy("context", "next").agg(F.sum("n").alias("n")))
     weights = fit_classes(triples)
-    model.table = (log_softmax(weights, np.arange(CLASSES ** 2)) / np.log(10)).astype(np.float32)
-    return model
+    table = (log_softmax(weights, np.arange(CLASSES ** 2)) / np.log(10)).astype(np.float32)
+    return LanguageModel(classes, class_words, words, n, table, total or 0, distinct)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -230,7 +240,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         share = np.log10(model.class_words)
         for group in groups(batches):
             words, endings, first = tokens(group.column("text").to_pylist())
-            classes = model.classes(words, endings)
+            classes = model.classes.of(words, endings)
             at = np.searchsorted(model.common, words)
             at[at == len(model.common)] = 0
             known = model.common[at] == words if len(model.common) else np.zeros(len(words), bool)
