@@ -28,7 +28,7 @@ CLASSES = 128
 OWN_CLASS = 47
 TRIGRAMS = 2048
 # Most word counts that are sent to every task, 16 bytes each.
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 1 << 18
 FIT_PARTITIONS = 8
 ROUNDS = 12
 END = np.uint64(0)
@@ -100,13 +100,13 @@ class WordClasses:
 
 @dataclass
 class LanguageModel:
-    """Word classes and their sizes, counts of common words, and class log-probabilities by context."""
+    """Word classes and their sizes, counts of common words, and weights of the class softmax."""
 
     classes: WordClasses
     class_words: np.ndarray
     common: np.ndarray
     counts: np.ndarray
-    table: np.ndarray
+    weights: np.ndarray
     total: int
     distinct: int
 
@@ -214,8 +214,7 @@ def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     triples = (text_bytes(docs).mapInArrow(count_triples, "context long, next long, n long")
                .groupBy("context", "next").agg(F.sum("n").alias("n")))
     weights = fit_classes(triples)
-    table = (log_softmax(weights, np.arange(CLASSES ** 2)) / np.log(10)).astype(np.float32)
-    return LanguageModel(classes, class_words, words, n, table, total or 0, distinct)
+    return LanguageModel(classes, class_words, words, n, weights, total or 0, distinct)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -238,6 +237,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         share = np.log10(model.class_words)
+        table = log_softmax(model.weights, np.arange(CLASSES ** 2)) / np.log(10)
         for group in groups(batches):
             words, endings, first = tokens(group.column("text").to_pylist())
             classes = model.classes.of(words, endings)
@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             known = model.common[at] == words if len(model.common) else np.zeros(len(words), bool)
             logs = np.zeros(len(words))
             logs[known] = np.log10(model.counts[at[known]] + 1.0)
-            by_class = model.table[contexts(classes, first), classes] - share[classes]
+            by_class = table[contexts(classes, first), classes] - share[classes]
             rows = group.column("row")
             # One row per text, and one for each of its words whose count is not at hand.
             yield pa.RecordBatch.from_arrays(
