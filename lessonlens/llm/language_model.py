@@ -137,7 +137,7 @@ def log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
 def fit_classes(triples: DataFrame, rate: float = 0.4, prior: float = 1.0) -> np.ndarray:
     """Weights of the class softmax by gradient steps summed over partitions of the class triples."""
     table = (triples.groupBy("context").agg(F.collect_list(F.struct("next", "n")).alias("seen"))
-             .repartition(FIT_PARTITIONS, "context").checkpoint())
+             .coalesce(FIT_PARTITIONS).checkpoint())
     weights = np.zeros((1 + 2 * CLASSES + TRIGRAMS, CLASSES), np.float32)
     spark = triples.sparkSession
 
