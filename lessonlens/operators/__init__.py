@@ -11,7 +11,7 @@ from lessonlens.operators.grouping import (
     sum_by,
     total,
 )
-from lessonlens.operators.joins import inner_join, join_group_size, small_side
+from lessonlens.operators.joins import inner_join, join_group_size
 from lessonlens.operators.ranking import first_row, preview, sort_desc, top_k, top_k_per_group
 from lessonlens.operators.stats import (
     correlation_matrix,
@@ -50,7 +50,6 @@ __all__ = [
     "register_scalar",
     "remove_stopwords",
     "row_count",
-    "small_side",
     "sort_desc",
     "sum_by",
     "target_correlations",

@@ -1,4 +1,4 @@
-"""Joins, with broadcasting reserved for sides whose size has been checked."""
+"""Equi-joins; Spark broadcasts a side whose measured size allows it."""
 
 from __future__ import annotations
 
@@ -7,26 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a job may broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; a large side is returned unmarked and the
-    join falls back to a shuffled join, which adaptive execution may still
-    convert once it has measured the real sizes.  The check runs the side's
-    plan, so use it for stored tables and cheap projections of them; for a
-    side derived from a large input, leave the choice to adaptive execution,
-    which measures the side once it has been computed.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner equi-join on shared column names."""
     return left.join(right, on, "inner")

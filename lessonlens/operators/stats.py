@@ -83,7 +83,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "zero")
     aggs, refs = _pair_aggs(pairs, nulls)
     rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                      _corr_expr(a, b, refs).alias("corr")) for a, b in pairs]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    # The sums are fetched once; left in the plan, every pair's expression would repeat them.
+    sums = df.agg(*aggs)
+    return df.sparkSession.createDataFrame([sums.first()], sums.schema).select(F.inline(F.array(*rows)))
 
 
 def target_correlations(df: DataFrame, target: str, cols: Sequence[str],

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.functions.text import letters_lower, pieces
-from lessonlens.operators.joins import small_side
 
 
 def tokenize(df: DataFrame, col: str, keep: Sequence[str] = (), sep: str = " ",
@@ -40,7 +39,7 @@ def words(df: DataFrame, col: str, keep: Sequence[str] = (), letters: str = "A-Z
 
 
 def _word_list(stopwords: DataFrame, word_col: str, list_col: str) -> DataFrame:
-    return small_side(stopwords.select(F.col(list_col).alias(word_col)).distinct())
+    return stopwords.select(F.col(list_col).alias(word_col)).distinct()
 
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, word_col: str = "word",

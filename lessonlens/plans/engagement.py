@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.scoring import ratio, tier_points
-from lessonlens.operators.joins import small_side
 from lessonlens.operators.ranking import top_k
 from lessonlens.plans.quality import parse_view_time
 from lessonlens.plans.view_records import RECORD_ID, distinct_records, keyed_records
@@ -44,14 +43,14 @@ def course_sizes(chapters: DataFrame) -> DataFrame:
 
 def course_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per (user, course): chapters seen, course size, share and points."""
-    catalogue = small_side(chapter_catalogue(chapters))
+    catalogue = chapter_catalogue(chapters)
     seen = (views.select("user_id", "chapter_id")
             .join(catalogue, "chapter_id", "inner")
             .distinct()
             .groupBy("user_id", "course_id")
             .agg(F.sum("rows").alias("seen_chapters")))
     share = ratio("seen_chapters", "course_chapters")
-    return (seen.join(small_side(course_sizes(chapters)), "course_id", "inner")
+    return (seen.join(course_sizes(chapters), "course_id", "inner")
             .select("user_id", "course_id",
                     F.col("seen_chapters").cast("bigint").alias("seen_chapters"),
                     F.col("course_chapters").cast("bigint").alias("course_chapters"),
@@ -71,7 +70,7 @@ def course_ranking(views: DataFrame, chapters: DataFrame, titles: DataFrame) ->
     catalogue, never by the view log.
     """
     scored = course_scores(course_completion(views, chapters))
-    titled = scored.join(small_side(titles.select("course_id", "title")), "course_id", "inner")
+    titled = scored.join(titles.select("course_id", "title"), "course_id", "inner")
     order = Window.orderBy(F.col("score").desc(), F.col("course_id").asc())
     return titled.select("course_id", "title", "score",
                          F.row_number().over(order).cast("int").alias("rank"))
@@ -104,7 +103,7 @@ def course_chapter_counts(chapters: DataFrame) -> DataFrame:
 
 def top_viewed_chapters(views: DataFrame, chapters: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` catalogue chapters with the most distinct viewers."""
-    catalogue = small_side(chapters.select("chapter_id", "course_id").distinct())
+    catalogue = chapters.select("chapter_id", "course_id").distinct()
     viewers = (views.select("chapter_id", "user_id").join(catalogue.select("chapter_id"),
                                                           "chapter_id", "left_semi")
                .distinct().groupBy("chapter_id").agg(F.count(F.lit(1)).alias("viewers")))
@@ -119,7 +118,7 @@ def approx_course_viewers(views: DataFrame, chapters: DataFrame, rsd: float = 0.
     Each task builds a fixed-size sketch per course and only sketches cross
     the shuffle.  ``rsd`` is the relative standard deviation of the estimate.
     """
-    catalogue = small_side(chapters.select("chapter_id", "course_id").distinct())
+    catalogue = chapters.select("chapter_id", "course_id").distinct()
     return (views.select("chapter_id", "user_id").join(catalogue, "chapter_id")
             .groupBy("course_id")
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("viewers")))

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.scoring import plain_int
-from lessonlens.operators.joins import small_side
 from lessonlens.session import fresh_location, table_location
 from lessonlens.sources.sinks import append_new_rows, write_table
 from lessonlens.sources.tables import SCHEMAS, read_table, table_path
 
-_VIEW_TIME = "\\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\\z"
+_VIEW_TIME = "\\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\\z"
 
 
 def parse_view_time(c: Column | str) -> Column:
@@ -48,8 +47,7 @@ def chapter_views_quality_report(views: DataFrame, chapters: DataFrame) -> DataF
     weighted by group size.  A heavily repeated row therefore costs one
     group, not one task.
     """
-    known = small_side(chapters.select("chapter_id").distinct()
-                       .withColumn("_known", F.lit(True)))
+    known = chapters.select("chapter_id").distinct().withColumn("_known", F.lit(True))
     groups = views.groupBy("user_id", "chapter_id", "date_and_time") \
         .agg(F.count(F.lit(1)).alias("n"))
     flagged = groups.join(known, "chapter_id", "left")
@@ -68,7 +66,7 @@ def chapter_views_quality_report(views: DataFrame, chapters: DataFrame) -> DataF
 
 def classify_chapter_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Each distinct raw row with its course, parsed time and rejection reason."""
-    catalogue = small_side(chapters.select("chapter_id", "course_id").distinct())
+    catalogue = chapters.select("chapter_id", "course_id").distinct()
     ts = parse_view_time("date_and_time")
     reason = (F.when(F.col("course_id").isNull(), "unknown_chapter")
               .when(F.col("date_and_time").isNull(), "null_time")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.keys import decimal_key, utf8_text
 from lessonlens.functions.scoring import ratio
-from lessonlens.operators.joins import small_side
 from lessonlens.sources.tables import read_table
 
 # Seconds of viewing one record stands for.
@@ -57,7 +56,7 @@ def keyed_records(records: DataFrame) -> DataFrame:
 def enrich_view_records(records: DataFrame, titles: DataFrame) -> DataFrame:
     """Attach the catalogue course id and title by record key; unknown keys keep their row."""
     keyed = keyed_records(records)
-    names = small_side(titles.select("course_id", "title"))
+    names = titles.select("course_id", "title")
     return keyed.join(names, "course_id", "left").select(
         "kafka_partition", "kafka_offset", "record_ts", "course_id", "title",
         utf8_text("record_value").alias("payload_title"))
@@ -78,7 +77,7 @@ def daily_course_watch_time(records: DataFrame, titles: DataFrame) -> DataFrame:
     daily = (keyed.where(F.col("course_id").isNotNull())
              .groupBy(F.to_date("record_ts").alias("event_date"), "course_id")
              .agg(F.count(F.lit(1)).alias("records")))
-    names = small_side(titles.select("course_id", "title"))
+    names = titles.select("course_id", "title")
     return daily.join(names, "course_id", "left").select(
         "event_date", "course_id", "title", "records",
         seconds_viewed(F.col("records")).alias("seconds_viewed"))

@@ -122,9 +122,8 @@ def watermarked_watch_time(records: DataFrame, delay: str = "10 minutes",
                            window: str = "30 seconds") -> DataFrame:
     """Tumbling watch time that drops records later than the watermark.
 
-    Windows are emitted once the watermark (latest event time seen minus
-    ``delay``) passes their end, and their state is then discarded; a record
-    whose window was already emitted is ignored.
+    Once the watermark (latest event time seen minus ``delay``) passes a
+    window's end, its state is discarded and further records of it are ignored.
     """
     events = viewing_events(records).withColumn("event_ts", F.col("event_ts").cast("timestamp"))
     totals = (events.withWatermark("event_ts", delay)
@@ -137,13 +136,10 @@ def watermarked_watch_time(records: DataFrame, delay: str = "10 minutes",
 
 def run_watermarked_watch_time(records: DataFrame, state_dir: str,
                                delay: str = "10 minutes") -> DataFrame:
-    """Append finalised windows to a table; return what has been emitted."""
-    spark = records.sparkSession
-    out = f"{state_dir}/table"
-    writer = (watermarked_watch_time(records, delay).writeStream.format("parquet")
-              .outputMode("append").option("path", out))
-    run(writer, f"{state_dir}/checkpoint")
-    return spark.read.parquet(out).select(*WINDOW_COLUMNS)
+    """Watch time without records that arrive too late; windows still open at the end are included."""
+    log = f"{state_dir}/changes"
+    run(change_log_writer(watermarked_watch_time(records, delay), log), f"{state_dir}/checkpoint")
+    return latest_values(records.sparkSession, log, WINDOW_KEY, WINDOW_COLUMNS)
 
 
 def run_record_ingest(records: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -199,6 +195,11 @@ def watch_time_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_leaderboard(_records(spark, base_dir), fresh_location(spark, "watch_time_leaderboard"))
 
 
+def watch_time_watermarked_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream view records into 30-second windows that ignore records over ten minutes late."""
+    return run_watermarked_watch_time(_records(spark, base_dir), fresh_location(spark, "watch_time_watermarked"))
+
+
 def ingest_view_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream view records into a table holding each record once."""
     state = fresh_location(spark, "ingest_view_records")

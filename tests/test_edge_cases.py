@@ -3,9 +3,9 @@
 from pyspark.sql import functions as F
 
 from lessonlens.functions.keys import holdout_split
-from lessonlens.ml.models import int_id, recommend_for
+from lessonlens.ml.models import recommend_for
 from lessonlens.operators.ranking import top_k
-from lessonlens.plans import houses, recommend
+from lessonlens.plans import houses, quality, recommend
 from lessonlens.sources.tables import SCHEMAS
 
 
@@ -48,11 +48,27 @@ def test_price_model_scores_categories_unseen_in_training(spark):
 def test_recommender_skips_unknown_users_and_items(spark):
     rated = spark.createDataFrame([(u, c, float((u * c) % 5) / 4) for u in range(1, 30)
                                    for c in range(1, 8)], "user_id long, course_id long, rating double")
-    model = recommend.fit_recommender(rated)
-    recs = recommend_for(model, spark.createDataFrame([(1,), (999,)], "user_id long"), k=3)
-    assert {r.user_id for r in recs.collect()} == {1}
+    known = recommend.fit_recommender(rated)
+    number = known.users.where("user_id = 1").first().number
+    recs = recommend_for(known.model, spark.createDataFrame([(number,), (999,)], "user int"), k=3)
+    assert {r.user for r in recs.collect()} == {number}
     pairs = spark.createDataFrame([(1, 1, 0.25), (999, 1, 0.5), (1, 999, 0.5)],
                                   "user_id long, course_id long, rating double")
-    scored = model.transform(pairs.select("*", int_id("user_id").alias("user"),
-                                          int_id("course_id").alias("item")))
-    assert [(r.user_id, r.course_id) for r in scored.collect()] == [(1, 1)]
+    assert [(r.user_id, r.course_id) for r in known.numbered(pairs).collect()] == [(1, 1)]
+
+
+def test_recommender_takes_wide_ids_and_orders_ties_by_course(spark):
+    # Seven courses that all users complete are predicted alike, so ties reach across the cut-off.
+    wide = 2 ** 33
+    rated = spark.createDataFrame([(wide + u, wide + c, 1.0) for u in range(20) for c in range(7)],
+                                  "user_id long, course_id long, rating double")
+    recs = recommend.course_recommendations(recommend.fit_recommender(rated)).collect()
+    assert len(recs) == 100 and {r.user_id for r in recs} == {wide + u for u in range(20)}
+    for user in range(20):
+        own = sorted((r for r in recs if r.user_id == wide + user), key=lambda r: r.rank)
+        assert own == sorted(own, key=lambda r: (-r.predicted_rating, r.course_id))
+
+
+def test_view_times_with_second_sixty_are_rejected(spark):
+    times = spark.createDataFrame([("2025-01-05 10:00:60",), ("2025-01-05 23:59:60",), ("2025-01-05 23:59:59",)], "t string")
+    assert [r.t is None for r in times.select(quality.parse_view_time("t").alias("t")).collect()] == [True, True, False]

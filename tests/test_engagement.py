@@ -11,18 +11,17 @@ TITLE_SCHEMA = "course_id bigint, title string"
 
 def _golden(spark):
     views = spark.createDataFrame(
-        [(14, 96, "a"), (14, 97, "b"), (13, 96, "c"), (13, 96, "d"), (13, 96, None),
-         (14, 99, "e"), (13, 100, "f")], VIEW_SCHEMA)
-    chapters = spark.createDataFrame(
-        [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)], CHAPTER_SCHEMA)
-    titles = spark.createDataFrame([(1, "How to find a better job"), (2, "Workshop on Databases"),
-                                    (3, "Work faster harder smarter until you drop")], TITLE_SCHEMA)
+        [(1, 501, "a"), (1, 502, "b"), (2, 601, "c"), (2, 602, None), (2, 602, "d"),
+         (3, 601, "e"), (3, 801, "f")], VIEW_SCHEMA)
+    chapters = spark.createDataFrame([(501, 5), (502, 5), (601, 6), (602, 6), (603, 6)]
+                                     + [(c, 8) for c in range(801, 806)], CHAPTER_SCHEMA)
+    titles = spark.createDataFrame([(5, "Baking bread"), (6, "Reading maps"), (8, "Tuning pianos")], TITLE_SCHEMA)
     return views, chapters, titles
 
 
 def test_golden_ranking(spark):
     ranked = e.course_ranking(*_golden(spark)).orderBy("rank").collect()
-    assert [(r.course_id, r.score, r.rank) for r in ranked] == [(2, 10, 1), (1, 6, 2), (3, 0, 3)]
+    assert [(r.course_id, r.score, r.rank) for r in ranked] == [(5, 10, 1), (6, 6, 2), (8, 0, 3)]
 
 
 def test_thresholds_are_strict_and_repeats_count_twice(spark):
@@ -46,10 +45,10 @@ def test_thresholds_are_strict_and_repeats_count_twice(spark):
 
 def test_untitled_and_unviewed_courses_vanish_zero_scores_stay(spark):
     views, chapters, titles = _golden(spark)
-    titles = titles.where(F.col("course_id") != 2).union(
-        spark.createDataFrame([(4, "Never viewed")], TITLE_SCHEMA))
+    titles = titles.where(F.col("course_id") != 5).union(
+        spark.createDataFrame([(9, "Never viewed")], TITLE_SCHEMA))
     got = {r.course_id: r.score for r in e.course_ranking(views, chapters, titles).collect()}
-    assert got == {1: 6, 3: 0}
+    assert got == {6: 6, 8: 0}
 
 
 def test_tier_breakdown_agrees_with_ranking(spark):
@@ -66,33 +65,33 @@ def test_chapter_view_counts_include_unknown_chapters(spark):
     views, _, _ = _golden(spark)
     views = views.union(spark.createDataFrame([(15, 555, None), (15, 555, None)], VIEW_SCHEMA))
     got = {r.chapter_id: (r.views, r.viewers) for r in e.chapter_view_counts(views).collect()}
-    assert got == {96: (4, 2), 97: (1, 1), 99: (1, 1), 100: (1, 1), 555: (2, 1)}
+    assert got == {501: (1, 1), 502: (1, 1), 601: (2, 2), 602: (2, 1), 801: (1, 1), 555: (2, 1)}
 
 
 def test_top_viewed_chapters_break_ties_by_id(spark):
     views, chapters, _ = _golden(spark)
     got = [(r.rank, r.chapter_id, r.viewers) for r in
            e.top_viewed_chapters(views, chapters, k=3).orderBy("rank").collect()]
-    assert got == [(1, 96, 2), (2, 97, 1), (3, 99, 1)]
+    assert got == [(1, 601, 2), (2, 501, 1), (3, 502, 1)]
 
 
 def test_approx_viewers_are_exact_for_small_counts(spark):
     views, chapters, _ = _golden(spark)
     got = {r.course_id: r.viewers for r in e.approx_course_viewers(views, chapters).collect()}
-    assert got == {1: 2, 2: 1, 3: 1}
+    assert got == {5: 1, 6: 2, 8: 1}
 
 
 def test_engagement_summary_counts_distinct_records(spark):
     views, chapters, titles = _golden(spark)
     records = spark.createDataFrame(
-        [(1, 0, "t", b"1", b"x", None), (1, 0, "t", b"1", b"x", None),  # redelivered copy
-         (2, 0, "t", b"2", b"y", None), (3, 0, "t", b"", b"z", None),
+        [(1, 0, "t", b"6", b"x", None), (1, 0, "t", b"6", b"x", None),  # redelivered copy
+         (2, 0, "t", b"5", b"y", None), (3, 0, "t", b"", b"z", None),
          (4, 0, "t", None, b"z", None), (5, 0, "t", b"1a", b"z", None)],
         "kafka_offset bigint, kafka_partition int, topic string, record_key binary, "
         "record_value binary, record_ts timestamp_ntz")
     got = {r.course_id: (r.score, r.viewers, r.watch_seconds) for r in
            e.course_engagement_summary(views, chapters, titles, records).collect()}
-    assert got == {1: (6, 2, 5), 2: (10, 1, 5), 3: (0, 1, 0)}
+    assert got == {6: (6, 2, 5), 5: (10, 1, 5), 8: (0, 1, 0)}
 
 
 def test_ranking_job_replaces_its_table(spark, scratch_dir):
@@ -108,8 +107,8 @@ def test_completion_distribution(spark):
     views, chapters, _ = _golden(spark)
     got = {r.course_id: r for r in
            e.course_completion_distribution(e.course_completion(views, chapters)).collect()}
-    one = got[1]
+    one = got[6]
     assert one.users == 2 and abs(one.mean_share - 0.5) < 1e-12
     assert (one.share_p25, one.share_p75) == (1 / 3, 2 / 3)
     assert (one.tier_10_users, one.tier_4_users, one.tier_2_users, one.tier_0_users) == (0, 1, 1, 0)
-    assert got[2].share_median == 1.0 and got[3].tier_0_users == 1
+    assert got[5].share_median == 1.0 and got[8].tier_0_users == 1

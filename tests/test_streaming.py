@@ -101,11 +101,9 @@ def test_watermark_drops_late_records(spark, scratch_dir):
     emitted = views.run_watermarked_watch_time(folder_stream(spark, src, "view_records", 1),
                                                os.path.join(scratch_dir, "wm"), "10 minutes")
     total = views.windowed_watch_time(records, "30 seconds")
-    assert 0 < emitted.agg(F.sum("seconds_viewed")).first()[0] < \
-        total.agg(F.sum("seconds_viewed")).first()[0]
-    late = T0 - datetime.timedelta(minutes=60)
-    assert emitted.where(F.col("window_start") < late).count() < \
-        total.where(F.col("window_start") < late).count()
+    on_time = F.col("window_start") >= T0 - datetime.timedelta(minutes=10)
+    assert _sorted(emitted.where(on_time)) == _sorted(total.where(on_time))
+    assert emitted.where(~on_time).count() < total.where(~on_time).count()
 
 
 def test_log_stream_counts_and_ingest_survive_restart(spark, scratch_dir):

@@ -14,7 +14,7 @@ def _one(spark, expr, value):
 
 def test_pieces_follow_single_space_split(spark):
     cases = {" a  b ": ["", "a", "", "b"], "": [""], "   ": [], "a\tb c": ["a\tb", "c"],
-             "WARN: Tuesday 4 September 0405": ["WARN:", "Tuesday", "4", "September", "0405"]}
+             "INFO: disk 7 ready": ["INFO:", "disk", "7", "ready"]}
     for value, expected in cases.items():
         assert _one(spark, T.pieces, value) == expected
 
@@ -70,29 +70,26 @@ def test_word_char_variant_drops_markup_and_keeps_digits(spark):
 
 def test_log_level_and_date_text(spark):
     lines = spark.createDataFrame(
-        [("WARN,Mon Mar 03 14:02:11 UTC 2025",), ("ERROR: Tuesday 4 September 0405",),
+        [("WARN,Mon Mar 03 14:02:11 UTC 2025",), ("ERROR: Monday 3 March 0915",),
          (" info,x",), ("",), ("heartbeat",), ("a:b,c",)], "line string")
     got = [(r.level, r.date_text) for r in stream_logs.split_lines(
         lines.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
         .withColumn("host", F.lit("h"))).collect()]
-    assert got == [("WARN", "Mon Mar 03 14:02:11 UTC 2025"), ("ERROR", "Tuesday 4 September 0405"),
+    assert got == [("WARN", "Mon Mar 03 14:02:11 UTC 2025"), ("ERROR", "Monday 3 March 0915"),
                    (" info", "x"), ("", None), ("heartbeat", None), ("a", "b,c")]
 
 
 def test_level_messages_and_digit_free_tokens(spark):
     # Made-up log lines for the test.
-    lines = spark.createDataFrame(
-        [("WARN: Tuesday 4 September 0405", "h1"), ("ERROR: Tuesday 4 September 0408", "h1"),
-         ("FATAL: Wednesday 5 September 1632", "h2"), ("ERROR: Friday 7 September 1854", "h2"),
-         ("WARN: Saturday 8 September 1942", "h2")], "line string, host string")
+    lines = spark.createDataFrame([("INFO: disk 7 ready", "a"), ("DEBUG: cache miss", "a"), ("INFO: user login ok", "b")],
+                                  "line string, host string")
     messages = {r.level: r.message for r in logs.level_messages(lines).collect()}
-    assert messages == {"WARN": "WARN has 2 instances", "ERROR": "ERROR has 2 instances",
-                        "FATAL": "FATAL has 1 instances"}
+    assert messages == {"INFO": "INFO has 2 instances", "DEBUG": "DEBUG has 1 instances"}
     tokens = {r.token: r.occurrences for r in logs.token_occurrences(lines).collect()}
-    assert sum(tokens.values()) == 15 and tokens["September"] == 5 and "4" not in tokens
+    assert sum(tokens.values()) == 10 and tokens["INFO:"] == 2 and "7" not in tokens
     per_host = {r.host: (r.lines, r.tokens, r.digit_free_tokens)
                 for r in logs.host_token_counts(lines).collect()}
-    assert per_host == {"h1": (2, 10, 6), "h2": (3, 15, 9)}
+    assert per_host == {"a": (2, 7, 6), "b": (1, 4, 4)}
 
 
 def test_time_results_do_not_depend_on_session_zone(spark):
