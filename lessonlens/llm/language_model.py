@@ -31,6 +31,7 @@ TRIGRAMS = 2048
 COMMON_WORDS = 1 << 18
 FIT_PARTITIONS = 8
 ROUNDS = 12
+PRIOR = 3.0
 END = np.uint64(0)
 _SUFFIX_BYTES = 3
 
@@ -134,8 +135,11 @@ def log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def fit_classes(triples: DataFrame, rate: float = 0.4, prior: float = 1.0) -> np.ndarray:
-    """Weights of the class softmax by gradient steps summed over partitions of the class triples."""
+def fit_classes(triples: DataFrame, rate: float = 0.4, prior: float = PRIOR) -> np.ndarray:
+    """Weights of the class softmax by gradient steps summed over partitions of the class triples.
+
+    ``prior`` pulls weights to zero as so many counts would, which keeps rare contexts near the common ones.
+    """
     table = (triples.groupBy("context").agg(F.collect_list(F.struct("next", "n")).alias("seen"))
              .coalesce(FIT_PARTITIONS).checkpoint())
     weights = np.zeros((1 + 2 * CLASSES + TRIGRAMS, CLASSES), np.float32)
@@ -164,7 +168,7 @@ def fit_classes(triples: DataFrame, rate: float = 0.4, prior: float = 1.0) -> np
             break
         seen, expected = sums.reshape(2, *weights.shape)
         # The gradient over its expected count: frequent and rare features move at one pace.
-        weights = weights + np.clip(rate * (seen - expected) / (expected + prior), -1, 1).astype(np.float32)
+        weights = weights + np.clip(rate * (seen - expected - prior * weights) / (expected + prior), -1, 1).astype(np.float32)
     return weights
 
 
