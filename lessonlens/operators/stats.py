@@ -7,6 +7,7 @@ turns the one-row result into long form with ``inline``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -81,11 +82,17 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "zero")
     """
     pairs = [(a, b) for a in cols for b in cols]
     aggs, refs = _pair_aggs(pairs, nulls)
-    rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                     _corr_expr(a, b, refs).alias("corr")) for a, b in pairs]
-    # The sums are fetched once; left in the plan, every pair's expression would repeat them.
-    sums = df.agg(*aggs)
-    return df.sparkSession.createDataFrame([sums.first()], sums.schema).select(F.inline(F.array(*rows)))
+    # One row of sums is fetched; expressions over it for every pair cost more than the sums.
+    sums = df.agg(*aggs).first()
+
+    def corr(a: str, b: str) -> float | None:
+        xx, yy, xy = refs[tuple(sorted((a, b)))]
+        if not sums[xx] or not sums[yy]:
+            return None
+        return 1.0 if a == b else max(-1.0, min(1.0, sums[xy] / math.sqrt(sums[xx] * sums[yy])))
+
+    return df.sparkSession.createDataFrame([(a, b, corr(a, b)) for a, b in pairs],
+                                           "col_a string, col_b string, corr double")
 
 
 def target_correlations(df: DataFrame, target: str, cols: Sequence[str],
