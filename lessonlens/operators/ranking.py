@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessonlens.session import checkpoint_root
+
 
 def sort_desc(df: DataFrame, by: str, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Global sort on ``by`` descending, ties by ``tiebreak`` ascending."""
@@ -52,6 +54,22 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(final).cast("int")).where(F.col(rank_col) <= k)
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, ... in ``order``, which must be a total order.
+
+    Rows are dealt out by ranges of the order and numbered within each range,
+    which starts after the rows of the ranges before it; no task sees them
+    all.  The ranges are checkpointed, so a lost executor cannot shift them.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    starts = ranged.groupBy("_range").agg(F.count("*").alias("_rows")).select("_range", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranged.join(starts, "_range")
+            .select(*df.columns, (F.col("_before") + place).cast("int").alias(rank_col)))
+
+
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column] | None = None,
             number_col: str | None = None) -> DataFrame:
     """A bounded, repeatable sample of rows for display.

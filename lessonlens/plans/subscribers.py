@@ -8,7 +8,8 @@ month" (a classification where a missing count also means nothing watched).
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.scoring import binary_label, ratio
@@ -22,6 +23,7 @@ from lessonlens.ml.features import (
 from lessonlens.ml.metrics import classification_metrics, label_rates, regression_metrics
 from lessonlens.ml.models import grid_search, linear, logistic, regression_grid
 from lessonlens.operators.categories import frequency_index
+from lessonlens.operators.ranking import number_rows
 from lessonlens.sources.tables import read_table
 
 CATEGORIES = ("payment_method_type", "country", "rebill_period_in_months")
@@ -152,6 +154,51 @@ def monthly_churn_rates(subscribers: DataFrame) -> DataFrame:
     ).withColumn("churn_share", ratio("churned_subscribers", "active_subscribers"))
 
 
+def cohort_retention(subscribers: DataFrame) -> DataFrame:
+    """Share of each starting month's customers who are active in every later month, gaps included.
+
+    The log of snapshots is first reduced to one row per customer and month;
+    everything after that is grouped by pairs of months.
+    """
+    monthly = (subscribers.groupBy("customer_id", F.trunc("observation_date", "month").alias("month"))
+               .agg(F.max(F.coalesce(~F.col("is_cancelled"), F.lit(False)).cast("int")).alias("active")))
+    counted = (monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+               .groupBy("cohort_month", "month")
+               .agg(F.count("*").alias("customers"), F.sum("active").alias("active")))
+    cohorts = (counted.groupBy("cohort_month")
+               .agg(F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("customers"))).alias("customers"),
+                    F.max("month").alias("latest"))
+               .withColumn("latest", F.max("latest").over(Window.partitionBy()))
+               .withColumn("month", F.explode(F.sequence("cohort_month", "latest", F.expr("INTERVAL 1 MONTH"))))
+               .drop("latest"))
+    return (cohorts.join(counted.select("cohort_month", "month", "active"), ["cohort_month", "month"], "left")
+            .fillna(0, ["active"])
+            .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+                    "customers", "active", ratio("active", "customers").alias("retention")))
+
+
+def churn_scores(subscribers: DataFrame, seed: int = 42) -> DataFrame:
+    """Risk that each current subscriber watches nothing next month, highest risk first.
+
+    The classifier learns from all months before the latest one, whose
+    subscribers it scores.  An unknown age counts as the training rows' mean.
+    """
+    latest = subscribers.select(F.max("observation_date")).scalar()
+    training = (churn_features(subscribers.where(F.col("observation_date") < latest), binary=True)
+                .where(F.col("age").isNotNull()).persist())
+    try:
+        estimator = logistic()
+        model = _fit(training, estimator, regression_grid(estimator), "accuracy", seed)
+        mean_age = training.agg(F.avg("age")).first()[0]
+    finally:
+        training.unpersist()
+    current = (churn_features(subscribers.where(F.col("observation_date") == latest)).drop("label")
+               .dropDuplicates(["customer_id"]).withColumn("age", F.coalesce("age", F.lit(mean_age))))
+    scored = model.transform(current).select("customer_id",
+                                             vector_to_array("probability")[1].alias("churn_probability"))
+    return number_rows(scored, [F.desc("churn_probability"), F.asc("customer_id")], "risk_rank")
+
+
 def _subs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "subscriber_months")
 
@@ -196,6 +243,16 @@ def monthly_churn_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_churn_rates(_subs(spark, base_dir))
 
 
+def subscriber_cohort_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active share of each starting month's customers in every month since."""
+    return cohort_retention(_subs(spark, base_dir))
+
+
+def subscriber_churn_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current subscribers ranked by their risk of watching nothing next month."""
+    return churn_scores(_subs(spark, base_dir))
+
+
 # ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 CHURN_FEATURES_SQL = """
@@ -238,3 +295,18 @@ SELECT month, count(*) AS active_subscribers, CAST(sum(churned) AS BIGINT) AS ch
        sum(churned) / count(*) AS churn_share
 FROM c GROUP BY month
 """
+
+SUBSCRIBER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT customer_id, CAST(date_trunc('month', observation_date) AS DATE) AS month,
+                  bool_or(is_cancelled IS NOT DISTINCT FROM false) AS active
+           FROM subscriber_months GROUP BY 1, 2),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1),
+span AS (SELECT cohort_month, count(*) AS customers,
+                unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(month) FROM m)))) AS months_since
+         FROM c GROUP BY 1),
+a AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(*) AS active
+      FROM m JOIN c USING (customer_id) WHERE active GROUP BY 1, 2)
+SELECT cohort_month, CAST(months_since AS INTEGER) AS months_since, customers,
+       coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention
+FROM span LEFT JOIN a USING (cohort_month, months_since)
+"""

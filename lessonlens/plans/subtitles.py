@@ -8,7 +8,7 @@ every ranking breaks ties by the word so results are repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.text import (
@@ -74,6 +74,29 @@ def keyword_ranking_derived_stops(lines: DataFrame, k: int = 10) -> DataFrame:
     return _ranked(word_counts(word_rows.join(common, "word", "left_anti")), k)
 
 
+def subtitle_search_index(lines: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Per word and file: how often it is spoken, and the start times of the lines that hold it.
+
+    A line starts with the last timing line above it in its file; lines above
+    the first one are left out.  A file holds the subtitles of one lecture, so
+    the window that carries the times down sees few lines.
+    """
+    text = strip_control("line")
+    hours, minutes, seconds, millis = [F.substring(text, at, n).cast("bigint")
+                                       for at, n in ((1, 2), (4, 2), (7, 2), (10, 3))]
+    start = ((hours * 60 + minutes) * 60 + seconds) * 1000 + millis
+    above = (Window.partitionBy("course_id", "file_name").orderBy("line_no")
+             .rangeBetween(Window.unboundedPreceding, -1))
+    # Of timing lines with one line number the earliest time counts.
+    timing = F.when(is_timing_line("line"), F.struct("line_no", (-start).alias("minus_start")))
+    spoken = (lines.select("course_id", "file_name", "line", is_timing_line("line").alias("is_timing"),
+                           (-F.max(timing).over(above)["minus_start"]).alias("start_ms"))
+              .where(~F.col("is_timing") & F.col("start_ms").isNotNull()))
+    kept = remove_stopwords(words(spoken, "line", keep=("course_id", "file_name", "start_ms")), stopwords)
+    return kept.groupBy("word", "course_id", "file_name").agg(
+        F.count("*").alias("occurrences"), F.sort_array(F.collect_set("start_ms")).alias("starts_ms"))
+
+
 def keyword_ranking_per_course(lines: DataFrame, stopwords: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` non-stop words of each course.
 
@@ -181,6 +204,11 @@ def approx_vocabulary_size_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_vocabulary_size(_lines(spark, base_dir))
 
 
+def subtitle_search_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lectures and moments where each word that is not a stop word is spoken."""
+    return subtitle_search_index(read_table(spark, base_dir, "subtitle_lines"), read_table(spark, base_dir, "stop_words"))
+
+
 # ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 WORDS_SQL = """
@@ -267,3 +295,20 @@ STOP_WORD_MATCHES_SQL = f"""
 SELECT word, count(*) AS occurrences FROM ({WORDS_SQL})
 WHERE word IN (SELECT word FROM stop_words) GROUP BY word
 """
+
+SUBTITLE_SEARCH_INDEX_SQL = r"""
+WITH l AS (SELECT *, regexp_extract(line, '^[\x00-\x20]*([0-9]{2}):([0-9]{2}):([0-9]{2}),([0-9]{3}) --> '
+                  || '[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}[\x00-\x20]*$', ['h', 'm', 's', 'ms']) AS t
+           FROM subtitle_lines),
+timing AS (SELECT course_id, file_name, line_no,
+                  min(((t.h::BIGINT * 60 + t.m::BIGINT) * 60 + t.s::BIGINT) * 1000 + t.ms::BIGINT) AS start_ms
+           FROM l WHERE t.h <> '' GROUP BY 1, 2, 3),
+spoken AS (SELECT l.course_id, l.file_name, start_ms, line FROM l ASOF JOIN timing
+           ON l.course_id = timing.course_id AND l.file_name = timing.file_name AND l.line_no > timing.line_no
+           WHERE l.t.h = ''),
+w AS (SELECT course_id, file_name, start_ms,
+             unnest(string_split(lower(regexp_replace(line, '[^A-Za-z \t\n\x0B\f\r]', '', 'g')), ' ')) AS word
+      FROM spoken)
+SELECT word, course_id, file_name, count(*) AS occurrences, list_sort(list(DISTINCT start_ms)) AS starts_ms
+FROM w WHERE regexp_matches(word, '[a-z]') AND word NOT IN (SELECT word FROM stop_words) GROUP BY ALL
+"""

@@ -22,6 +22,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 SCHEMAS: dict[str, T.StructType] = {
     "course_chapters": _schema(("chapter_id", _L), ("course_id", _L)),
     "course_titles": _schema(("course_id", _L), ("title", _S)),
+    "chapter_positions": _schema(("chapter_id", _L), ("position", _I)),
     "chapter_views": _schema(("user_id", _L), ("chapter_id", _L), ("date_and_time", _S)),
     "subtitle_lines": _schema(("line_id", _L), ("course_id", _L), ("file_name", _S),
                               ("line_no", _I), ("line", _S)),

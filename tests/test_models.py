@@ -119,3 +119,21 @@ def test_recommender_beats_mean_and_repeats(spark):
     held = recommend.predict_held_out(rated)
     assert held.count() > 0
     rated.unpersist()
+
+
+def test_churn_scores_rank_current_subscribers_without_looking_ahead(spark):
+    months = read_table(spark, data_dir("sf0.1"), "subscriber_months")
+    latest = months.agg(F.max("observation_date")).first()[0]
+    at_latest = F.col("observation_date") == latest
+    scores = subscribers.churn_scores(months).toPandas().sort_values("risk_rank")
+    current = months.where(at_latest & ~F.col("is_cancelled")).dropDuplicates(["customer_id"]).toPandas()
+    assert sorted(scores.customer_id) == sorted(current.customer_id)
+    assert scores.risk_rank.tolist() == list(range(1, len(scores) + 1))
+    ordered = scores.sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    assert ordered.customer_id.tolist() == scores.customer_id.tolist()
+    idle = scores.merge(current, on="customer_id")
+    idle = idle.groupby(idle.next_month_views.fillna(0) == 0).churn_probability.mean()
+    assert idle[True] > idle[False]
+    unseen = months.withColumn("next_month_views", F.when(~at_latest, F.col("next_month_views")))
+    again = subscribers.churn_scores(unseen).toPandas().set_index("customer_id").churn_probability
+    assert (again - scores.set_index("customer_id").churn_probability).abs().max() < 1e-6
