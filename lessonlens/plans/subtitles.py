@@ -66,35 +66,16 @@ def derive_stop_words(lines: DataFrame) -> DataFrame:
 
 
 def keyword_ranking_derived_stops(lines: DataFrame, k: int = 10) -> DataFrame:
-    """Keyword ranking that drops the words common to every course."""
-    word_rows = words(lines, "line", keep=("course_id",))
-    # The common-word list is derived, so its size is only known once it is
-    # computed: adaptive execution measures it and broadcasts it when small.
-    common = common_words(word_rows, "course_id", groups=lines)
-    return _ranked(word_counts(word_rows.join(common, "word", "left_anti")), k)
+    """Keyword ranking that drops the words common to every course.
 
-
-def subtitle_search_index(lines: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Per word and file: how often it is spoken, and the start times of the lines that hold it.
-
-    A line starts with the last timing line above it in its file; lines above
-    the first one are left out.  A file holds the subtitles of one lecture, so
-    the window that carries the times down sees few lines.
+    Words are counted per course once; a word's rows then give both its
+    occurrences and the number of courses that use it.
     """
-    text = strip_control("line")
-    hours, minutes, seconds, millis = [F.substring(text, at, n).cast("bigint")
-                                       for at, n in ((1, 2), (4, 2), (7, 2), (10, 3))]
-    start = ((hours * 60 + minutes) * 60 + seconds) * 1000 + millis
-    above = (Window.partitionBy("course_id", "file_name").orderBy("line_no")
-             .rangeBetween(Window.unboundedPreceding, -1))
-    # Of timing lines with one line number the earliest time counts.
-    timing = F.when(is_timing_line("line"), F.struct("line_no", (-start).alias("minus_start")))
-    spoken = (lines.select("course_id", "file_name", "line", is_timing_line("line").alias("is_timing"),
-                           (-F.max(timing).over(above)["minus_start"]).alias("start_ms"))
-              .where(~F.col("is_timing") & F.col("start_ms").isNotNull()))
-    kept = remove_stopwords(words(spoken, "line", keep=("course_id", "file_name", "start_ms")), stopwords)
-    return kept.groupBy("word", "course_id", "file_name").agg(
-        F.count("*").alias("occurrences"), F.sort_array(F.collect_set("start_ms")).alias("starts_ms"))
+    per_course = word_counts(words(lines, "line", keep=("course_id",)), ("course_id",))
+    courses = lines.select(F.count_distinct("course_id")).scalar()
+    counts = per_course.groupBy("word").agg(F.sum("occurrences").alias("occurrences"),
+                                            F.count("course_id").alias("courses"))
+    return _ranked(counts.where(F.col("courses") < courses), k)
 
 
 def keyword_ranking_per_course(lines: DataFrame, stopwords: DataFrame, k: int = 10) -> DataFrame:

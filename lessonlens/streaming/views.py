@@ -6,7 +6,7 @@ named by the payload (decoded as UTF-8, untouched).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.functions.keys import decimal_key, utf8_text
@@ -50,21 +50,28 @@ def minute_watch_time(records: DataFrame) -> DataFrame:
 def hourly_from_minutes(minutes: DataFrame, length: int = HOUR_WINDOW_MINUTES) -> DataFrame:
     """Sliding ``length``-minute windows (one per minute) from per-minute totals.
 
-    A minute's total belongs to the ``length`` windows starting in the
-    ``length`` minutes up to it, so each minute row is copied ``length``
-    times -- far fewer copies than copying every record.
+    A minute's records enter the window that starts ``length - 1`` minutes
+    before it and leave the one that starts after it.  The running sum of
+    these two changes per course is the total of every window up to the next
+    change, so each minute total is shuffled as two rows and windows are only
+    listed at the end.  A course has as many rows here as it has minutes,
+    however many records they stand for.
     """
-    shifted = minutes.select(
-        "course", "records",
-        F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("_back"),
-        "minute")
-    start = F.col("minute") - F.make_dt_interval(mins=F.col("_back"))
-    totals = shifted.groupBy(start.alias("window_start"), "course").agg(
-        F.sum("records").alias("_n"))
+    one_minute = F.make_dt_interval(mins=F.lit(1))
+    enters, leaves = F.col("minute") - F.make_dt_interval(mins=F.lit(length - 1)), F.col("minute") + one_minute
+    changes = minutes.select("course", F.inline(F.array(
+        F.struct(enters.alias("start"), F.col("records").alias("change")),
+        F.struct(leaves.alias("start"), (-F.col("records")).alias("change")))))
+    by_course = Window.partitionBy("course").orderBy("start")
+    # The sum takes in all changes of one start; only the last of them has a later one next.
+    steps = changes.select("course", "start", F.sum("change").over(by_course).alias("n"),
+                           F.lead("start").over(by_course).alias("next"))
+    totals = (steps.where((F.col("n") > 0) & (F.col("next") > F.col("start")))
+              .select("course", "n", F.explode(F.sequence("start", F.col("next") - one_minute, one_minute))
+                      .alias("window_start")))
     return totals.select("window_start",
-                         (F.col("window_start") + F.expr(f"INTERVAL {length} MINUTES"))
-                         .alias("window_end"),
-                         "course", seconds_viewed(F.col("_n")).alias("seconds_viewed"))
+                         (F.col("window_start") + F.make_dt_interval(mins=F.lit(length))).alias("window_end"),
+                         "course", seconds_viewed(F.col("n")).alias("seconds_viewed"))
 
 
 def leaderboard(totals: DataFrame, k: int = 50) -> DataFrame:
