@@ -9,29 +9,9 @@ from pyspark.sql import functions as F
 
 from lessonlens.session import table_location
 from lessonlens.sources.sinks import write_table
-from lessonlens.sources.tables import SCHEMAS
+from lessonlens.sources.tables import read_csv_table
 
-# Delivered tables, and whether their files start with a header line.
-DELIVERED = {"chapter_views": False, "course_chapters": False, "course_titles": False,
-             "exam_results": True, "subscriber_months": True}
-
-# How the files are written: quotes are doubled, text keeps its spaces and line breaks,
-# an empty field is null and "" is the empty string.
-CSV_FORMAT = {"quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
-              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# The reader turns text equal to its null value into null, so that value must be one no text has.
-_NO_TEXT = "\uffff"
-
-
-def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All files of a delivered table, at any depth under ``folder``, with the table's declared columns.
-
-    A field that does not fit its column stops the load instead of becoming null.
-    """
-    return (spark.read.schema(SCHEMAS[name])
-            .options(**CSV_FORMAT, multiLine=True, header=DELIVERED[name], nullValue=_NO_TEXT, emptyValue="",
-                     mode="FAILFAST", recursiveFileLookup=True)
-            .csv(folder))
+DELIVERED = ("chapter_views", "course_chapters", "course_titles", "exam_results", "subscriber_months")
 
 
 def column_profile(table: DataFrame, name: str) -> DataFrame:
@@ -52,6 +32,7 @@ def column_profile(table: DataFrame, name: str) -> DataFrame:
 
 def load_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load ``<folder>/<table>`` of every delivered table, replace the loaded tables and profile them."""
-    loaded = {name: write_table(read_delivery(spark, f"{folder}/{name}", name), table_location(spark, f"loaded/{name}"))
+    loaded = {name: write_table(read_csv_table(spark, f"{folder}/{name}", name),
+                                table_location(spark, f"loaded/{name}"))
               for name in DELIVERED}
     return reduce(DataFrame.unionByName, [column_profile(table, name) for name, table in loaded.items()])

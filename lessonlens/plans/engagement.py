@@ -156,14 +156,13 @@ def user_course_matrix(completion: DataFrame, courses: list[int] | None = None)
 def course_engagement_summary(views: DataFrame, chapters: DataFrame, titles: DataFrame,
                               records: DataFrame) -> DataFrame:
     """Per titled course: score, distinct viewers and distinct-record watch time."""
-    completion = course_completion(views, chapters)
-    scores = course_scores(completion)
-    viewers = completion.groupBy("course_id").agg(F.count(F.lit(1)).alias("viewers"))
+    audience = course_completion(views, chapters).groupBy("course_id").agg(
+        F.sum("points").alias("score"), F.count(F.lit(1)).alias("viewers"))
     watch = (keyed_records(distinct_records(records.select(*RECORD_ID, "record_key")))
              .where(F.col("course_id").isNotNull())
              .groupBy("course_id").agg((F.count(F.lit(1)) * 5).alias("watch_seconds")))
     return (titles.select("course_id", "title")
-            .join(scores, "course_id", "left").join(viewers, "course_id", "left")
+            .join(audience, "course_id", "left")
             .join(watch, "course_id", "left")
             .select("course_id", "title",
                     F.coalesce("score", F.lit(0)).cast("bigint").alias("score"),

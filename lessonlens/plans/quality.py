@@ -65,21 +65,21 @@ def chapter_views_quality_report(views: DataFrame, chapters: DataFrame) -> DataF
 
 
 def classify_chapter_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    """Each distinct raw row with its course, parsed time and rejection reason."""
+    """Each raw row with its course, parsed time and rejection reason."""
     catalogue = chapters.select("chapter_id", "course_id").distinct()
     ts = parse_view_time("date_and_time")
     reason = (F.when(F.col("course_id").isNull(), "unknown_chapter")
               .when(F.col("date_and_time").isNull(), "null_time")
               .when(F.col("view_ts").isNull(), "bad_time"))
-    return (views.distinct().join(catalogue, "chapter_id", "left")
+    return (views.join(catalogue, "chapter_id", "left")
             .withColumn("view_ts", ts).withColumn("reason", reason))
 
 
 def clean_chapter_views(classified: DataFrame) -> DataFrame:
-    """Valid views with their course, timestamp and date."""
+    """Distinct valid views with their course, timestamp and date."""
     return classified.where(F.col("reason").isNull()).select(
         "user_id", "chapter_id", "course_id", "view_ts",
-        F.to_date("view_ts").alias("view_date"))
+        F.to_date("view_ts").alias("view_date")).distinct()
 
 
 def ingest_chapter_views(spark: SparkSession, views: DataFrame, chapters: DataFrame,
@@ -87,16 +87,13 @@ def ingest_chapter_views(spark: SparkSession, views: DataFrame, chapters: DataFr
     """Write clean views partitioned by date, and rejected rows with a reason.
 
     Both tables are replaced as a whole, so rerunning over the same log leaves
-    the same tables.  Each task writes the dates it holds; rows are not
-    shuffled by date, so a busy day does not become one task's work.
+    the same tables.  The log is read once for each, which needs no room to
+    keep it; repeats are dropped after the split.
     """
-    classified = classify_chapter_views(views, chapters).persist()
-    try:
-        write_table(classified.where(F.col("reason").isNotNull())
-                    .select("user_id", "chapter_id", "date_and_time", "reason"), quarantine)
-        return write_table(clean_chapter_views(classified), output, partition_by=["view_date"])
-    finally:
-        classified.unpersist()
+    classified = classify_chapter_views(views, chapters)
+    write_table(classified.where(F.col("reason").isNotNull())
+                .select("user_id", "chapter_id", "date_and_time", "reason").distinct(), quarantine)
+    return write_table(clean_chapter_views(classified), output, partition_by=["view_date"])
 
 
 # ----------------------------------------------------------------- catalogue
@@ -145,12 +142,9 @@ def typed_exam_results(classified: DataFrame) -> DataFrame:
 
 def ingest_exam_results(exams: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Write typed exam rows and set untypable rows aside with a reason."""
-    classified = classify_exam_results(exams).persist()
-    try:
-        write_table(classified.where(F.col("reason").isNotNull()), quarantine)
-        return write_table(typed_exam_results(classified), output)
-    finally:
-        classified.unpersist()
+    classified = classify_exam_results(exams)
+    write_table(classified.where(F.col("reason").isNotNull()), quarantine)
+    return write_table(typed_exam_results(classified), output)
 
 
 # ---------------------------------------------------------------- subscribers
@@ -207,10 +201,10 @@ def ingest_exam_results_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                table_location(spark, "exam_results_rejected"))
 
 
-def ingest_subscriber_months_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the subscriber extracts into a fresh snapshot table for this run."""
+def ingest_subscriber_months_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the subscriber extracts into the snapshot table at ``output``, or into a new one."""
     extracts = read_subscriber_extracts(spark, table_path(base_dir, "subscriber_months"))
-    return merge_subscriber_months(extracts, fresh_location(spark, "subscriber_months"))
+    return merge_subscriber_months(extracts, output or fresh_location(spark, "subscriber_months"))
 
 
 # ------------------------------------- expected results as SQL (run by DuckDB in tests)

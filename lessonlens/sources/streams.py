@@ -38,11 +38,15 @@ def kafka_records(spark: SparkSession, servers: str, topics: str,
               .option("subscribe", topics).option("startingOffsets", starting_offsets))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    raw = reader.load()
-    return raw.select(F.col("offset").alias("kafka_offset"),
-                      F.col("partition").alias("kafka_partition"), "topic",
-                      F.col("key").alias("record_key"), F.col("value").alias("record_value"),
-                      F.col("timestamp").cast("timestamp_ntz").alias("record_ts"))
+    return view_records(reader.load())
+
+
+def view_records(messages: DataFrame) -> DataFrame:
+    """Messages as the Kafka connector reads them, in the view-record shape."""
+    return messages.select(F.col("offset").alias("kafka_offset"),
+                           F.col("partition").alias("kafka_partition"), "topic",
+                           F.col("key").alias("record_key"), F.col("value").alias("record_value"),
+                           F.col("timestamp").cast("timestamp_ntz").alias("record_ts"))
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lessonlens.session import path_exists
+
 _L, _I, _S, _D = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType()
 _B, _BIN, _TS, _DATE = T.BooleanType(), T.BinaryType(), T.TimestampNTZType(), T.DateType()
 
@@ -51,11 +53,37 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Delivered CSV files: quotes are doubled, text keeps its spaces and line breaks, an empty
+# field is null and "" is the empty string.
+CSV_FORMAT = {"quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WITHOUT_HEADER = ("chapter_views", "course_chapters", "course_titles")
+# The reader turns text equal to its null value into null, so that value must be one no text has.
+_NO_TEXT = "\uffff"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """All CSV files of table ``name`` at any depth under ``path``, with the table's declared columns.
+
+    A field that does not fit its column stops the job instead of becoming null.
+    """
+    return (spark.read.schema(SCHEMAS[name])
+            .options(**CSV_FORMAT, multiLine=True, header=name not in CSV_WITHOUT_HEADER, nullValue=_NO_TEXT,
+                     emptyValue="", mode="FAILFAST", recursiveFileLookup=True)
+            .csv(path))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a platform table with its declared schema."""
+    """Read a platform table with its declared schema.
+
+    A table delivered as CSV lies in ``<base>/<name>.csv``, a file or folder, and is read from there.
+    """
+    csv_path = f"{base_dir.rstrip('/')}/{name}.csv"
+    if path_exists(spark, csv_path):
+        return read_csv_table(spark, csv_path, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

@@ -60,15 +60,18 @@ def run_log_ingest(lines: DataFrame, output: str, checkpoint: str) -> DataFrame:
     return spark.read.parquet(output).select("received_at", "host", "line", "level", "date_text")
 
 
-def sliding_log_level_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the log table through the sliding counts in a fresh state folder."""
+# With a state folder of its own, each call of a job goes on from the one before.
+
+
+def sliding_log_level_counts_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the log table through the sliding counts."""
     return run_sliding_level_counts(table_stream(spark, base_dir, "log_lines"),
-                                    fresh_location(spark, "sliding_log_level_counts"))
+                                    state_dir or fresh_location(spark, "sliding_log_level_counts"))
 
 
-def ingest_log_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_log_stream_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream log lines, split into level and date text, into a table by arrival date."""
-    state = fresh_location(spark, "ingest_log_stream")
+    state = state_dir or fresh_location(spark, "ingest_log_stream")
     return run_log_ingest(table_stream(spark, base_dir, "log_lines"), f"{state}/table",
                           f"{state}/checkpoint")
 

@@ -180,36 +180,38 @@ def run_record_ingest(records: DataFrame, output: str, checkpoint: str) -> DataF
 
 
 # ---------------------------------------------------------------- table jobs
+# With a state folder of its own, each call of a job goes on from the one before.
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_stream(spark, base_dir, "view_records")
 
 
-def tumbling_watch_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def tumbling_watch_time_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream view records into 30-second watch-time windows; return the current totals."""
     return run_windowed_watch_time(_records(spark, base_dir),
-                                   fresh_location(spark, "tumbling_watch_time"), "30 seconds")
+                                   state_dir or fresh_location(spark, "tumbling_watch_time"), "30 seconds")
 
 
-def sliding_watch_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def sliding_watch_time_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream view records into hourly windows sliding by a minute; return the current totals."""
     return run_hourly_watch_time(_records(spark, base_dir),
-                                 fresh_location(spark, "sliding_watch_time"))
+                                 state_dir or fresh_location(spark, "sliding_watch_time"))
 
 
-def watch_time_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def watch_time_leaderboard_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream view records and publish each hourly window's top 50 courses."""
-    return run_leaderboard(_records(spark, base_dir), fresh_location(spark, "watch_time_leaderboard"))
+    return run_leaderboard(_records(spark, base_dir), state_dir or fresh_location(spark, "watch_time_leaderboard"))
 
 
-def watch_time_watermarked_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def watch_time_watermarked_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream view records into 30-second windows that ignore records over ten minutes late."""
-    return run_watermarked_watch_time(_records(spark, base_dir), fresh_location(spark, "watch_time_watermarked"))
+    return run_watermarked_watch_time(_records(spark, base_dir),
+                                      state_dir or fresh_location(spark, "watch_time_watermarked"))
 
 
-def ingest_view_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_view_records_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream view records into a table holding each record once."""
-    state = fresh_location(spark, "ingest_view_records")
+    state = state_dir or fresh_location(spark, "ingest_view_records")
     return run_record_ingest(_records(spark, base_dir), f"{state}/table", f"{state}/checkpoint")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from lessonlens.plans import exams, quality
 from lessonlens.sources.sinks import read_current
+from lessonlens.sources.tables import CSV_FORMAT, read_csv_table, read_table
+from tests.helpers import data_dir
 
 SCHEMA = ", ".join(f"{c} string" for c in exams.EXAM_COLUMNS)
 
@@ -56,7 +58,7 @@ def test_first_row_and_preview_order_nulls_first(spark):
 def test_ingest_reads_header_csv_and_quarantines(spark, scratch_dir):
     src = os.path.join(scratch_dir, "exams")
     _rows(spark).coalesce(1).write.option("header", "true").csv(src)
-    raw = exams.read_exam_results(spark, src)
+    raw = read_csv_table(spark, src, "exam_results")
     assert raw.dtypes == [(c, "string") for c in exams.EXAM_COLUMNS]
     typed = quality.ingest_exam_results(raw, f"{scratch_dir}/typed", f"{scratch_dir}/bad")
     assert typed.count() == 6
@@ -81,3 +83,11 @@ def test_grade_distribution_shares_and_unreadable_scores(spark):
                spark.createDataFrame(rows, SCHEMAS["exam_results"])).collect()}
     assert got == {("Art", "A"): (2, 0.5, 70.0), ("Art", "F"): (1, 0.25, None),
                    ("Art", None): (1, 0.25, 40.0), (None, "C"): (1, 1.0, 50.0)}
+
+
+def test_jobs_read_csv_deliveries_as_they_read_parquet(spark, scratch_dir):
+    base = data_dir("odd")
+    given = read_table(spark, base, "exam_results")
+    given.repartition(3).write.options(**CSV_FORMAT, header=True).csv(f"{scratch_dir}/exam_results.csv")
+    for job in (exams.modern_art_recent_results_job, exams.exam_preview_job, quality.ingest_exam_results_job):
+        assert sorted(map(repr, job(spark, scratch_dir).collect())) == sorted(map(repr, job(spark, base).collect()))

@@ -10,7 +10,7 @@ from lessonlens.sources.tables import SCHEMAS
 
 def test_view_time_validation(spark):
     cases = {"2025-01-05 10:00:00": datetime.datetime(2025, 1, 5, 10), "2025-02-30 10:00:00": None,
-             "2025-01-05 24:00:00": None, "N/A": None, "05/01/2025 10:00": None,
+             "2025-01-05 24:00:00": None, "2025-01-05 23:59:60": None, "N/A": None, "05/01/2025 10:00": None,
              " 2025-01-05 10:00:00": None, "2025-1-5 10:00:00": None, "2024-02-29 23:59:59":
              datetime.datetime(2024, 2, 29, 23, 59, 59)}
     df = spark.createDataFrame([(k,) for k in cases], "s string")

@@ -95,13 +95,22 @@ def test_trial_models_beat_majority(spark):
         assert "If (feature" in r.rules
 
 
-def test_churn_counts_are_consistent(spark):
-    df = read_table(spark, data_dir("sf0.01"), "subscriber_months")
+def test_subscriber_models_beat_plain_guesses(spark):
+    df = read_table(spark, data_dir("sf0.1"), "subscriber_months")
     for r in subscribers.churn_model(df).collect():
         total = r.true_pos + r.false_pos + r.true_neg + r.false_neg
         assert math.isclose(r.accuracy, (r.true_pos + r.true_neg) / total)
+        churned = r.true_pos + r.false_neg
+        assert r.accuracy >= max(churned, total - churned) / total
+    label_sd = subscribers.churn_features(df).agg(F.stddev("label")).first()[0]
     forecast = {r.split: r for r in subscribers.view_forecast_model(df).collect()}
     assert set(forecast) == {"training", "holdout"}
+    assert all(r.rmse < label_sd for r in forecast.values())
+
+
+def test_house_model_without_bathrooms_still_explains_prices(spark):
+    report = houses.house_price_model_no_bathrooms_job(spark, data_dir("sf0.01")).collect()
+    assert {r.split for r in report} == {"training", "holdout"} and all(r.r2 > 0.5 for r in report)
 
 
 def test_recommender_beats_mean_and_repeats(spark):
@@ -116,11 +125,15 @@ def test_recommender_beats_mean_and_repeats(spark):
     again = recommend.course_recommendations(recommend.fit_recommender(rated))
     assert sorted(map(tuple, recs.select("user_id", "rank", "course_id").collect())) == sorted(
         map(tuple, again.select("user_id", "rank", "course_id").collect()))
-    held = recommend.predict_held_out(rated)
-    assert held.count() > 0
     rated.unpersist()
 
 
+def test_held_out_ratings_are_closer_than_their_mean(spark):
+    held = recommend.predict_course_ratings_job(spark, data_dir("sf0.1")).toPandas()
+    error = ((held.prediction - held.rating) ** 2).mean()
+    assert len(held) > 1000 and error < held.rating.var(ddof=0)
+
+
 def test_churn_scores_rank_current_subscribers_without_looking_ahead(spark):
     months = read_table(spark, data_dir("sf0.1"), "subscriber_months")
     latest = months.agg(F.max("observation_date")).first()[0]

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lessonlens.sources.streams import folder_stream
+from lessonlens.sources.streams import folder_stream, kafka_records
 from lessonlens.sources.tables import SCHEMAS
 from lessonlens.streaming import logs, views
 
@@ -127,3 +127,41 @@ def test_log_stream_counts_and_ingest_survive_restart(spark, scratch_dir):
     assert _sorted(counts) == _sorted(logs.sliding_level_counts(lines))
     assert _sorted(table) == _sorted(logs.split_lines(lines))
     assert counts.agg(F.sum("lines")).first()[0] == 4 * len(rows)
+
+
+def test_jobs_go_on_in_their_state_folder(spark, scratch_dir):
+    records = _records(spark)
+    ordered = sorted(records.collect(), key=lambda r: r.kafka_offset)
+    topic, state = f"{scratch_dir}/view_records.parquet", f"{scratch_dir}/state"
+    for part in (ordered[:30], ordered[30:]):
+        _write_batches(records, topic, 1, part)
+        totals = views.tumbling_watch_time_job(spark, scratch_dir, f"{state}/totals")
+        table = views.ingest_view_records_job(spark, scratch_dir, f"{state}/ingest")
+    assert _sorted(totals) == _sorted(views.windowed_watch_time(records, "30 seconds"))
+    assert table.count() == records.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_topic_messages_take_the_record_shape(spark):
+    class Reader:
+        """Stands in for the stream reader, whose connector is not on the class path."""
+        options = {}
+
+        def format(self, name):
+            self.options["format"] = name
+            return self
+
+        def option(self, key, value):
+            self.options[key] = value
+            return self
+
+        def load(self):
+            return spark.createDataFrame(
+                [(b"7", b"Alpha", "views", 3, 11, T0, 0)], "key binary, value binary, topic string, partition int, "
+                "offset bigint, timestamp timestamp, timestampType int")
+
+    session = type("Session", (), {"readStream": Reader()})
+    shaped = kafka_records(session, "broker:9092", "views", "earliest", {"maxOffsetsPerTrigger": "1000"})
+    assert Reader.options == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "views",
+                              "startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000"}
+    assert shaped.dtypes == _records(spark).dtypes
+    assert tuple(shaped.first())[:5] == (11, 3, "views", b"7", b"Alpha")
