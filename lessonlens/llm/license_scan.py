@@ -8,7 +8,7 @@ template.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -89,15 +89,31 @@ def patience_align(template: list[int], text: list[int]) -> list[tuple[int, int]
     return sorted(pairs)
 
 
+def overlaps(text: np.ndarray, uses: np.ndarray, width: int) -> np.ndarray:
+    """Words that the window from each position shares with a template, each at most as often as it has them.
+
+    ``uses`` has the template's count of every word number; negative numbers are foreign words.
+    """
+    at = np.flatnonzero((text >= 0) & (uses[text] > 0))
+    at = at[np.argsort(text[at], kind="stable")]
+    word = text[at]
+    # An occurrence counts in windows that do not hold as many earlier ones as the template has.
+    earlier = np.arange(len(at)) - uses[word]
+    full = (earlier >= 0) & (word[earlier] == word)
+    begin = np.maximum(np.where(full, at[earlier] + 1, 0), at - width + 1)
+    steps = np.bincount(np.maximum(begin, 0), minlength=len(text) + 1) - np.bincount(at + 1, minlength=len(text) + 1)
+    return np.cumsum(steps)[:-1]
+
+
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
     """Licence notices in documents: ``doc_id``, ``license``, ``coverage``, ``first_word``, ``last_word``.
 
     ``notices`` maps names to texts, a list short enough for every task.  Words
-    are compared without case and punctuation.  The best place of each notice in
-    a document counts; a notice inside the place of one with more matching words
-    is left out, so a full header does not also report its first line.  Text in
-    between may stretch a notice by a quarter.  Null and empty texts hold none;
-    repeated rows are reported again.
+    are compared without case and punctuation.  Every place of a notice is
+    reported, the best ones first where they overlap; a notice inside the place of
+    one with more matching words is left out, so a full header does not also
+    report its first line.  Text in between may stretch a notice by a quarter.
+    Null and empty texts hold none; repeated rows are reported again.
     """
     names = list(notices or NOTICES)
     cut = cut_words([(notices or NOTICES)[n].encode() for n in names], LETTERS)
@@ -107,15 +123,23 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, cov
     uses = np.stack([np.bincount(t, minlength=len(vocabulary)) for t in templates], axis=1)
     lengths = np.maximum(uses.sum(axis=0), 1)
 
-    def best_place(template: int, text: np.ndarray) -> tuple[float, int, int, int] | None:
-        """Coverage, matching words and word range of the notice where its words are densest."""
+    def places(template: int, text: np.ndarray) -> list[tuple[float, int, int, int]]:
+        """Coverage, matching words and word range of every place of the notice, none overlapping another."""
         width = lengths[template] + lengths[template] // 4
-        own = np.concatenate(([0], np.cumsum(np.isin(text, templates[template]))))
-        ends = np.minimum(np.arange(len(text)) + width, len(text))
-        begin = int(np.argmax(own[ends] - own[:-1]))
-        pairs = patience_align(templates[template], text[begin:begin + width].tolist())
-        share = len(pairs) / lengths[template]
-        return (share, len(pairs), begin + pairs[0][1], begin + pairs[-1][1]) if share >= coverage else None
+        shared = overlaps(text, uses[:, template], width)
+        # A window that begins with a foreign word holds no more of the notice than the next one.
+        begins = np.flatnonzero((shared >= coverage * lengths[template]) & np.isin(text, templates[template]))
+        passed = []
+        for begin in begins.tolist():
+            pairs = patience_align(templates[template], text[begin:begin + width].tolist())
+            if len(pairs) / lengths[template] >= coverage:
+                passed.append((len(pairs), begin + pairs[0][1], begin + pairs[-1][1]))
+        taken, kept = np.zeros(len(text), bool), []
+        for matching, begin, end in sorted(set(passed), key=lambda p: (-p[0], p[2] - p[1], p[1])):
+            if not taken[begin:end + 1].any():
+                taken[begin:end + 1] = True
+                kept.append((matching / lengths[template], matching, begin, end))
+        return sorted(kept, key=lambda p: p[2])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
@@ -130,9 +154,11 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, cov
             hopeful = np.argwhere(present @ uses >= coverage * lengths)
             for doc in np.unique(hopeful[:, 0]):
                 text = numbers[cut.first[doc]:cut.first[doc + 1]]
-                found = [(place, names[t]) for t in hopeful[hopeful[:, 0] == doc, 1] if (place := best_place(t, text))]
-                for place, name in found:
-                    if not any(p[2] <= place[2] and place[3] <= p[3] and p[1] > place[1] for p, _ in found):
+                found = {names[t]: places(t, text) for t in hopeful[hopeful[:, 0] == doc, 1]}
+                for name, place in ((name, place) for name in found for place in found[name]):
+                    # Of each notice, only the last place that begins no later can hold this one.
+                    around = (p[bisect_right(p, place[2], key=lambda x: x[2]) - 1] for p in found.values() if p and p[0][2] <= place[2])
+                    if not any(place[3] <= p[3] and p[1] > place[1] for p in around):
                         rows.append({"doc_id": batch.column("doc_id")[int(doc)].as_py(), "license": name,
                                      "coverage": float(place[0]), "first_word": place[2], "last_word": place[3]})
             yield pa.RecordBatch.from_pylist(rows, schema)

@@ -223,3 +223,17 @@ def test_license_notices_with_edits(spark):
     got = {(r.doc_id, r.license): r.first_word for r in license_scan.scan_licenses(table).collect()}
     assert got == {(1, "MIT permission"): 30, (2, "MIT"): 0}
     assert license_scan.increasing([3, 1, 2, 5, 4]) in ([1, 2, 4], [1, 2, 3])
+
+
+def test_license_notices_behind_decoys_and_repeated(spark):
+    # Made-up rows of numbers and repeated words hold more words of the notices than the notices themselves.
+    rng = random.Random(10)
+    apache, mit = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
+    texts = ["2.0 " * 9 + " ".join(words(rng, 20)) + " " + apache, "the " * 30 + " ".join(words(rng, 20)) + " " + mit,
+             " ".join([mit, *words(rng, 9), mit, mit])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.license, r.first_word, r.last_word) for r in license_scan.scan_licenses(table).collect())
+    assert got == [(0, "Apache-2.0", 38, 45), (1, "MIT", 50, 54), (2, "MIT", 0, 4), (2, "MIT", 14, 18), (2, "MIT", 19, 23)]
+    text, uses = np.array([rng.randint(-1, 4) for _ in range(200)]), np.array([1, 2, 0, 3, 1])
+    assert license_scan.overlaps(text, uses, 12).tolist() == [
+        sum(min(uses[w], (text[i:i + 12] == w).sum()) for w in range(5)) for i in range(200)]
