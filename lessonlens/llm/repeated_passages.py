@@ -1,6 +1,8 @@
-"""Long passages that several documents share, by MinHash banding of paragraphs.
+"""Long passages that several documents share: similar paragraphs, and equal runs of words anywhere.
 
-A paragraph is a line of at least ``min_words`` words.  Equal paragraphs are one
+Runs of words are found whatever lines they stand on, see
+:mod:`lessonlens.llm.shared_runs`; paragraphs that differ in some words are
+found by MinHash banding.  A paragraph is a line of at least ``min_words`` words.  Equal paragraphs are one
 text; texts that collide in a band are compared by their exact Jaccard
 similarity, and components of similar texts form a group.  Texts of a band are
 first compared with the most frequent of them only, which joins a large group of
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.llm.components import connected_components
+from lessonlens.llm.shared_runs import shared_runs
 from lessonlens.llm.words import (cut_words, groups, key_filter, mixed, passing, rolling, text_bytes, windows,
                                   word_hashes)
 from lessonlens.session import checkpoint_root
@@ -72,24 +75,25 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int):
         begins = np.searchsorted(at, first)
         doc = np.searchsorted(cut.first, first[:-1][long], "right") - 1
         yield (batch, shingles, begins[:-1][long], begins[1:][long], keys, doc,
-               line[first[:-1][long]] - breaks[cut.text_starts[doc]], np.diff(first)[long])
+               line[first[:-1][long]] - breaks[cut.text_starts[doc]], np.diff(first)[long],
+               first[:-1][long] - cut.first[doc])
 
 
 def paragraphs(docs: DataFrame, bands: int, min_words: int) -> DataFrame:
-    """Every long paragraph: document, line number from 0, words, text key and band hashes."""
+    """Every long paragraph: document, line number and first word from 0, words, text key and band hashes."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, shingles, begins, ends, keys, doc, line, words in _paragraphs(batches, min_words):
+        for batch, shingles, begins, ends, keys, doc, line, words, first_word in _paragraphs(batches, min_words):
             if len(keys):
                 band = np.zeros((len(keys), bands), np.uint64)
                 for i, least in enumerate(smallest(shingles, begins, ends, bands * BAND_ROWS)):
                     band[:, i // BAND_ROWS] = mixed(band[:, i // BAND_ROWS] * np.uint64(31) + least + np.uint64(i))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(doc)), pa.array(line, pa.int32()), pa.array(words, pa.int32()),
-                     pa.array(keys.view(np.int64)), long_lists(band)],
-                    ["doc_id", "line", "words", "key", "bands"])
+                    [batch.column("doc_id").take(pa.array(doc)), pa.array(line, pa.int32()), pa.array(first_word, pa.int32()),
+                     pa.array(words, pa.int32()), pa.array(keys.view(np.int64)), long_lists(band)],
+                    ["doc_id", "line", "first_word", "words", "key", "bands"])
 
     return text_bytes(docs, F.col("doc_id").cast("long")).mapInArrow(
-        scan, "doc_id long, line int, words int, key long, bands array<long>")
+        scan, "doc_id long, line int, first_word int, words int, key long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, keys: DataFrame, min_words: int) -> DataFrame:
@@ -167,46 +171,83 @@ def similar_texts(found: DataFrame, docs: DataFrame, min_words: int, similarity:
     return connected_components(near.union(links.select(F.col("stray.key"), F.col("other.key"))))
 
 
-def passage_groups(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """Every occurrence of a passage that several documents share.
-
-    Returns ``doc_id``, ``line`` (from 0), ``words``, the first occurrence of
-    its group (``first_doc_id``, ``first_line``) and ``repeated``, which is true
-    for all but that first one.  Passages that recur in one document only are
-    left alone, as are rows without an id.  Null and empty texts have none.
-    """
-    checkpoint_root(docs.sparkSession)
-    docs = docs.where(F.col("doc_id").isNotNull())
+def paragraph_groups(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Every paragraph that is similar in several documents, with the columns of :func:`passage_groups`."""
     found = paragraphs(docs, band_count(similarity), min_words).checkpoint()
     roots = similar_texts(found, docs, min_words, similarity)
     grouped = (found.join(roots.withColumnRenamed("node", "key"), "key", "left")
-               .select("doc_id", "line", "words", F.coalesce("root", "key").alias("passage")))
+               .select("doc_id", "line", "first_word", "words", F.coalesce("root", "key").alias("passage")))
     shared = (grouped.groupBy("passage").agg(F.min(F.struct("doc_id", "line")).alias("first"),
                                              F.max("doc_id").alias("last_doc"))
               .where(F.col("first.doc_id") < F.col("last_doc")))
     return (grouped.join(shared, "passage")
-            .select("doc_id", "line", "words", F.col("first.doc_id").alias("first_doc_id"),
+            .select("doc_id", "line", "first_word", "words", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.line").alias("first_line"),
                     (F.struct("doc_id", "line") != F.col("first")).alias("repeated")))
 
 
+def passage_groups(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
+    """Every occurrence of a passage that several documents share.
+
+    Returns ``doc_id``, ``line`` and ``first_word`` (from 0) where it begins,
+    ``words``, the first occurrence of its group (``first_doc_id``,
+    ``first_line``) and ``repeated``, which is true for all but that first one.
+    Runs of equal words inside a paragraph that is reported as a whole are left
+    out, unless they repeat an earlier text and the paragraph does not.
+    Passages that recur in one document only are left alone, as are rows without
+    an id.  Null and empty texts have none.
+    """
+    checkpoint_root(docs.sparkSession)
+    docs = docs.where(F.col("doc_id").isNotNull())
+    whole = paragraph_groups(docs, min_words, similarity).checkpoint()
+    runs, around = shared_runs(docs, min_words).alias("run"), whole.alias("whole")
+    inside = ((F.col("run.doc_id") == F.col("whole.doc_id")) & (F.col("run.first_word") >= F.col("whole.first_word"))
+              & (F.col("run.first_word") + F.col("run.words") <= F.col("whole.first_word") + F.col("whole.words"))
+              & (F.col("whole.repeated") | ~F.col("run.repeated")))
+    return whole.unionByName(runs.join(around, inside, "left_anti"))
+
+
+def without_words(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
+    """The text without these ranges of words, and without lines of which only white space is left."""
+    cut = cut_words([text])
+    kept = np.ones(len(text) + 1, bool)
+    for begin, end in ranges:
+        if begin < len(cut.starts):
+            kept[cut.starts[begin] - 1:cut.ends[min(end, len(cut.ends)) - 1] - 1] = False
+    lines, at = [], 0
+    for line in text.split(b"\n"):
+        left = kept[at:at + len(line) + 1]
+        rest = line if left.all() else np.frombuffer(line, np.uint8)[left[:-1]].tobytes()
+        if left.all() or rest.strip():
+            lines.append(rest)
+        at += len(line) + 1
+    return b"\n".join(lines)
+
+
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Cut every repeated passage but its first occurrence out of the documents' texts.
 
     A document that consists of repeated passages only is dropped.  ``n_chars``,
     where present, follows the new text.
     """
+    @F.arrow_udf("binary")
+    def rest(text: pa.Array, cuts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else without_words(t, [(c["begin"], c["end"]) for c in cut])
+                         for t, cut in zip(text.to_pylist(), cuts.to_pylist())], pa.binary())
+
     cuts = (passage_groups(docs, min_words, similarity).where("repeated")
-            .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("line").alias("cut_lines")))
-    lines = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("cut_lines", i))
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+            .groupBy(F.col("doc_id").alias("cut_id"))
+            .agg(F.collect_set(F.struct(F.col("first_word").alias("begin"), (F.col("first_word") + F.col("words")).alias("end")))
+                 .alias("cuts")))
+    touched = F.when(F.col("cuts").isNotNull(), F.col("text").cast("string").cast("binary"))
+    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(rest(touched, "cuts").cast("string"))
     joined = docs.join(cuts, F.col("doc_id") == F.col("cut_id"), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("cut_lines").isNull(), F.col("n_chars")).otherwise(length))
-    return joined.where(F.col("cut_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+        joined = joined.withColumn("n_chars", F.when(F.col("cuts").isNull(), F.col("n_chars")).otherwise(length))
+    return joined.where(F.col("cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Passages of 50 words or more that several documents share, with each document's lines."""
+    """Passages of 50 words or more that several documents share, with their places."""
     return passage_groups(spark.read.parquet(table_path(base_dir, "documents")))

@@ -108,6 +108,29 @@ def test_passage_groups_match_all_pairs(docs):
     assert {0, 1, 2, 3, 4, None, 900} <= left and 6 not in left and 8 in left
 
 
+def test_passages_are_found_across_and_inside_lines(spark):
+    # Made-up texts share passages that are wrapped, spliced into longer lines, or too short by a word.
+    rng = random.Random(12)
+    passage, short, other = words(rng, 54), words(rng, 49), words(rng, 70)
+    wrapped = "\n".join(" ".join(passage[i:i + 9]) for i in range(0, 54, 9))
+    texts = {1: " ".join(words(rng, 40) + passage + words(rng, 30) + short), 2: "Head\n\n" + wrapped + "\nTail",
+             3: " ".join(words(rng, 9) + short + other[:60]) + "\n" + " ".join(words(rng, 60) + passage[2:]), 4: wrapped,
+             5: " ".join(other[5:]), 6: "same " * 130, 7: "same " * 120, 8: None, 9: ""}
+    cut = {i: (t or "").lower().split() for i, t in texts.items()}
+    places = defaultdict(list)
+    for i, w in cut.items():
+        for at in range(len(w) - 49):
+            places[tuple(w[at:at + 50])].append((i, at))
+    want = {(i, at + k) for p in places.values() if p[0][0] < p[-1][0] for i, at in p if i > p[0][0] for k in range(50)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = repeated_passages.passage_groups(table).where("repeated").collect()
+    assert {(r.doc_id, r.first_word + k) for r in rows for k in range(r.words) if r.first_doc_id < r.doc_id} == want
+    assert {(r.doc_id, r.line, r.words, r.first_doc_id) for r in rows} >= {(2, 2, 54, 1), (3, 1, 52, 1), (4, 0, 54, 1), (5, 0, 55, 3)}
+    left = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(table).collect()}
+    assert left[1] == texts[1] and left[2] == "Head\n\nTail" and 4 not in left and 7 not in left
+    assert left[5].split() == other[60:] and len(left[3].split()) == len(cut[3]) - 52 and {8, 9} <= set(left)
+
+
 def test_benchmark_items_are_found_whole_and_reordered(spark):
     rng = random.Random(8)
     item, filler = words(rng, 40), words(rng, 300)
