@@ -26,11 +26,11 @@ from lessonlens.sources.tables import table_path
 
 CLASSES = 128
 OWN_CLASS = 47
-TRIGRAMS = 2048
+TRIGRAMS = 4096
 # Most word counts that are sent to every task, 16 bytes each.
 COMMON_WORDS = 1 << 18
 FIT_PARTITIONS = 8
-ROUNDS = 12
+ROUNDS = 20
 PRIOR = 3.0
 END = np.uint64(0)
 _SUFFIX_BYTES = 3

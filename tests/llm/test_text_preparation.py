@@ -260,3 +260,13 @@ def test_license_notices_behind_decoys_and_repeated(spark):
     text, uses = np.array([rng.randint(-1, 4) for _ in range(200)]), np.array([1, 2, 0, 3, 1])
     assert license_scan.overlaps(text, uses, 12).tolist() == [
         sum(min(uses[w], (text[i:i + 12] == w).sum()) for w in range(5)) for i in range(200)]
+
+
+def test_class_weights_learn_contexts_with_one_next_class(spark):
+    # Made-up counts: each of 3,000 contexts is always followed by one class of its own.
+    rng = np.random.default_rng(4)
+    context = rng.choice(language_model.CLASSES ** 2, 3000, replace=False)
+    following = rng.integers(0, language_model.CLASSES, 3000)
+    rows = [(int(c), int(f), 50) for c, f in zip(context, following)]
+    weights = language_model.fit_classes(spark.createDataFrame(rows, "context long, next long, n long"))
+    assert language_model.log_softmax(weights, context)[np.arange(3000), following].mean() > -0.27
