@@ -95,10 +95,11 @@ def scan_documents(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
     due.join(found, ["blob", "kind"], "left").write.mode("append").parquet(ledger)
 
     order = F.array_position(F.array(*[F.lit(r.kind) for r in rules]), F.col("kind"))
+    # Written out, so that Spark can split the join where many documents hold one text.
     known = (spark.read.schema(_LEDGER).parquet(ledger).where(F.col("places").isNotNull())
              .where(F.array_contains(current, F.struct("kind", "version")))
              .select("blob", order.alias("order"), "kind", F.inline("places"))
-             .groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("start", "order", "end", "kind"))).alias("findings")))
+             .groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("start", "order", "end", "kind"))).alias("findings")).checkpoint())
     findings = F.transform("findings", lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), f["kind"].alias("kind")))
     return (paths.join(known, "blob", "left")
             .select("doc_id", F.coalesce(findings, F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>"))

@@ -23,8 +23,8 @@ from lessonlens.operators.ranking import top_k
 from lessonlens.plans.quality import parse_view_time
 from lessonlens.plans.view_records import RECORD_ID, distinct_records, keyed_records
 from lessonlens.session import table_location
-from lessonlens.sources.sinks import write_table
-from lessonlens.sources.tables import read_table
+from lessonlens.sources.sinks import current_snapshot, read_current, write_table
+from lessonlens.sources.tables import read_table, table_version
 
 
 def chapter_catalogue(chapters: DataFrame) -> DataFrame:
@@ -199,12 +199,25 @@ def course_ranking_job(spark: SparkSession, base_dir: str, output: str | None =
     return write_table(ranked, output or table_location(spark, "course_ranking"))
 
 
+def _completion_location(spark: SparkSession, base_dir: str) -> str:
+    """Where the completion table made from the present files of its inputs is kept."""
+    version = table_version(spark, base_dir, "chapter_views", "course_chapters")
+    return table_location(spark, f"course_completion/{version}")
+
+
 def course_completion_job(spark: SparkSession, base_dir: str,
                           output: str | None = None) -> DataFrame:
     """Write the completion table that rating and recommendation jobs read."""
     views, chapters = _inputs(spark, base_dir, "chapter_views", "course_chapters")
-    return write_table(course_completion(views, chapters),
-                       output or table_location(spark, "course_completion"))
+    return write_table(course_completion(views, chapters), output or _completion_location(spark, base_dir))
+
+
+def current_course_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written completion table; made first if there is none from the present views and catalogue."""
+    location = _completion_location(spark, base_dir)
+    if current_snapshot(spark, location) is None:
+        return course_completion_job(spark, base_dir, location)
+    return read_current(spark, location)
 
 
 def course_tier_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:

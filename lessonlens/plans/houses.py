@@ -34,7 +34,7 @@ from lessonlens.operators.stats import (
 )
 from lessonlens.session import model_location, table_location
 from lessonlens.sources.sinks import write_table
-from lessonlens.sources.tables import read_table
+from lessonlens.sources.tables import read_table, table_version
 
 # Columns dropped before modelling.
 UNUSED = ("id", "date", "view", "yr_renovated", "lat", "long", "sqft_lot", "sqft_lot15",
@@ -207,7 +207,7 @@ def house_category_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def house_price_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tuned price model; the fitted pipeline is kept for scoring new sales."""
     return house_price_model(_houses(spark, base_dir),
-                             model_path=model_location(spark, "house_price", base_dir))
+                             model_path=model_location(spark, "house_price", table_version(spark, base_dir, "house_sales")))
 
 
 def house_price_model_no_bathrooms_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def house_price_tuning_candidates_job(spark: SparkSession, base_dir: str) -> Dat
 def house_price_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all sales with the stored price model and write the predictions table."""
     scored = house_price_predictions(spark, _houses(spark, base_dir),
-                                     model_location(spark, "house_price", base_dir))
+                                     model_location(spark, "house_price", table_version(spark, base_dir, "house_sales")))
     return write_table(scored, table_location(spark, "house_price_predictions"))
 
 

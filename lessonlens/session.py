@@ -72,10 +72,10 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 
 def model_location(spark: SparkSession, name: str, trained_on: str) -> str:
-    """Where a fitted model is kept, keyed by the data it was trained on.
+    """Where a fitted model is kept, keyed by the version of the data it was trained on.
 
-    Models trained from different input folders never overwrite each other,
-    and a scoring job finds the model fitted on its own inputs.
+    Models of different inputs never overwrite each other, and a scoring job
+    finds only a model fitted on its own inputs as they are now.
     """
     tag = hashlib.md5(trained_on.rstrip("/").encode()).hexdigest()[:10]
     return f"{warehouse_root(spark)}/lessonlens/models/{name}-{tag}"

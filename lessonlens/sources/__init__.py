@@ -8,6 +8,7 @@ from lessonlens.sources.files import (
     read_csv_strings,
     read_delimited,
     read_lines,
+    read_numbered_lines,
     sql_query,
 )
 from lessonlens.sources.tables import SCHEMAS, read_table, table_path
@@ -21,6 +22,7 @@ __all__ = [
     "read_csv_strings",
     "read_delimited",
     "read_lines",
+    "read_numbered_lines",
     "read_table",
     "sql_query",
     "table_path",

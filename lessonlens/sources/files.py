@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,9 +23,25 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence[Any]],
     return spark.createDataFrame(list(rows), schema)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, in a column named ``value``."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, folders: str = "") -> DataFrame:
+    """One row per text line, in a column named ``value``.
+
+    ``folders`` declares columns whose values are in the names of ``key=value`` folders.
+    """
+    return spark.read.schema(", ".join(filter(None, ["value string", folders]))).text(path)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, folders: str = "") -> DataFrame:
+    """Text lines with their ``file`` and ``line_no`` in it, from 1.
+
+    Spark reads a long file in blocks, in any order; lines follow each other by
+    the start of their block and, within a block, as they were read.
+    """
+    lines = read_lines(spark, path, folders).select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_read"))
+    place = F.row_number().over(Window.partitionBy("file").orderBy("_block", "_read"))
+    return lines.withColumn("line_no", place).drop("_block", "_read")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str,

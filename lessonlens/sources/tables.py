@@ -9,6 +9,7 @@ pruning: only the columns a plan selects are read from the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlens.session import path_exists
@@ -50,6 +51,9 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("year", _S), ("quarter", _S), ("score", _S), ("grade", _S)),
     "gym_competitors": _schema(("competitor_id", _L), ("gender", _S), ("age", _I),
                                ("height", _I), ("weight", _I), ("no_of_reps", _I)),
+    "recommendation_requests": _schema(("request_id", _L), ("user_id", _L), ("requested_at", _TS)),
+    "partner_usage": _schema(("row_id", _L), ("partner_id", _L), ("report_month", _DATE), ("course_name", _S),
+                             ("learners", _S), ("minutes_watched", _S), ("last_active", _S)),
 }
 
 
@@ -78,12 +82,29 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             .csv(path))
 
 
+def _stored_at(spark: SparkSession, base_dir: str, name: str) -> tuple[str, bool]:
+    """Where table ``name`` lies, and whether it was delivered as CSV."""
+    csv_path = f"{base_dir.rstrip('/')}/{name}.csv"
+    return (csv_path, True) if path_exists(spark, csv_path) else (table_path(base_dir, name), False)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a platform table with its declared schema.
 
     A table delivered as CSV lies in ``<base>/<name>.csv``, a file or folder, and is read from there.
     """
-    csv_path = f"{base_dir.rstrip('/')}/{name}.csv"
-    if path_exists(spark, csv_path):
-        return read_csv_table(spark, csv_path, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    path, as_csv = _stored_at(spark, base_dir, name)
+    return read_csv_table(spark, path, name) if as_csv else spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def table_version(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """A tag for the present files of the named tables.
+
+    It changes when a file is added, removed or written anew, so whatever was
+    derived from the tables can be kept under it and found stale later.  Spark
+    lists the files; their contents are not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([_stored_at(spark, base_dir, name)[0] for name in names]))
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{(digest or 0) % 2 ** 64:016x}"

@@ -42,7 +42,7 @@ def run_sliding_level_counts(lines: DataFrame, state_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     log = f"{state_dir}/changes"
-    run(change_log_writer(sliding_level_counts(lines), log), f"{state_dir}/checkpoint")
+    run(change_log_writer(sliding_level_counts(lines), log, WINDOW_KEY), f"{state_dir}/checkpoint")
     return latest_values(spark, log, WINDOW_KEY, WINDOW_COLUMNS)
 
 

@@ -87,7 +87,7 @@ def follow_course_milestones(views: DataFrame, chapters: DataFrame, state_dir: s
     Starting again with the same ``state_dir`` continues after the last
     finished interval.  :func:`published_milestones` reads what is there.
     """
-    writer = change_log_writer(course_milestones(views, chapters), f"{state_dir}/changes")
+    writer = change_log_writer(course_milestones(views, chapters), f"{state_dir}/changes", KEY)
     return run(writer, f"{state_dir}/checkpoint", until_done=False, processing_time=every)
 
 
@@ -104,7 +104,7 @@ def course_milestones_job(spark: SparkSession, base_dir: str, state_dir: str | N
     state_dir = state_dir or fresh_location(spark, "course_milestones")
     changes = course_milestones(table_stream(spark, base_dir, "chapter_views"),
                                 read_table(spark, base_dir, "course_chapters"))
-    run(change_log_writer(changes, f"{state_dir}/changes"), f"{state_dir}/checkpoint")
+    run(change_log_writer(changes, f"{state_dir}/changes", KEY), f"{state_dir}/checkpoint")
     return published_milestones(spark, state_dir)
 
 

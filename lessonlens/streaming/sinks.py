@@ -1,12 +1,12 @@
 """Running streams to their sinks, with checkpoints that survive restarts.
 
 Aggregations in update mode go to a *change log*: every micro-batch writes
-the groups it changed into its own ``batch_id=<n>`` folder.  A batch replayed
-after a failure is skipped when an earlier attempt completed; otherwise the
-new attempt writes beside the unfinished one, and since attempts of one batch
-hold identical rows, taking one row per group never counts a batch twice.
-The current value of each group is its row from the latest batch that
-changed it.
+the groups it changed into its own folder.  A batch replayed after a failure
+is skipped when an earlier attempt completed; otherwise the new attempt writes
+beside the unfinished one, which readers ignore.  The current value of each
+group is its row from the latest batch that changed it.  Every so many batches
+the log is compacted: the current values of all groups are written once, and
+readers start from there, so reading does not slow down as a stream grows old.
 """
 
 from __future__ import annotations
@@ -14,10 +14,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lessonlens.session import path_exists
+
+# Batches after which a change log is compacted.
+COMPACT_EVERY = 50
+
 
 def run(writer: DataStreamWriter, checkpoint: str, until_done: bool = True,
         processing_time: str | None = None) -> StreamingQuery:
@@ -41,31 +46,54 @@ def run(writer: DataStreamWriter, checkpoint: str, until_done: bool = True,
     return writer.start()
 
 
-def change_log_writer(changes: DataFrame, log_path: str) -> DataStreamWriter:
+def change_log_writer(changes: DataFrame, log_path: str, key: Sequence[str]) -> DataStreamWriter:
     """Update-mode writer that appends each batch's changed groups to a change log."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{log_path}/batch_id={batch_id}"
-        if _completed(batch.sparkSession, folder):
-            return
-        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
-
-    return changes.writeStream.outputMode("update").foreachBatch(write_batch)
-
-
-def _completed(spark: SparkSession, folder: str) -> bool:
-    """Whether some attempt under ``folder`` finished writing."""
+    return changes.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: append_changes(batch, batch_id, log_path, key))
+
+
+def append_changes(batch: DataFrame, batch_id: int, log_path: str, key: Sequence[str]) -> DataFrame:
+    """Write the groups that a micro-batch changed, compact the log when due, and return the written rows."""
+    spark = batch.sparkSession
+    folder = f"{log_path}/batches/{batch_id}"
+    if _finished(spark, folder) is None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{folder}/{uuid.uuid4().hex[:12]}")
+    compacted = f"{log_path}/compacted/{batch_id}"
+    if (batch_id + 1) % COMPACT_EVERY == 0 and _finished(spark, compacted) is None:
+        # In key order, so that readers of a range of keys skip most of the files.
+        (latest_values(spark, log_path, key, batch.columns).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .repartitionByRange(*key).sortWithinPartitions(*key).write.parquet(f"{compacted}/{uuid.uuid4().hex[:12]}"))
+    return spark.read.parquet(_finished(spark, folder)).select(*batch.columns)
+
+
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``; none if it does not exist."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return False
-    return any(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-               for status in fs.listStatus(root) if status.isDirectory())
+    return [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+
+
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """An attempt under ``folder`` that was written to its end."""
+    return next((f"{folder}/{name}" for name in _children(spark, folder)
+                 if path_exists(spark, f"{folder}/{name}/_SUCCESS")), None)
+
+
+def _current_files(spark: SparkSession, log_path: str) -> list[str]:
+    """The newest compacted values and the batches after them."""
+    paths, start = [], -1
+    for number in sorted(map(int, _children(spark, f"{log_path}/compacted")), reverse=True):
+        if (path := _finished(spark, f"{log_path}/compacted/{number}")) is not None:
+            paths, start = [path], number
+            break
+    later = [n for n in map(int, _children(spark, f"{log_path}/batches")) if n > start]
+    return paths + [path for n in sorted(later) if (path := _finished(spark, f"{log_path}/batches/{n}"))]
 
 
 def latest_values(spark: SparkSession, log_path: str, key: Sequence[str],
-                  columns: Sequence[str]) -> DataFrame:
-    """Each group's row from the latest batch that changed it.
+                  columns: Sequence[str], only: Column | None = None) -> DataFrame:
+    """Each group's row from the latest batch that changed it; ``only`` narrows the groups by their key.
 
     One ``max_by`` on the batch id per value column, with partial aggregation
     before the shuffle, rather than a sort of the whole log.  A group appears
@@ -73,9 +101,10 @@ def latest_values(spark: SparkSession, log_path: str, key: Sequence[str],
     with fixed-width values (counts, sums, window ends) the buffers are fixed
     width too, so the step stays a hash aggregate.
     """
-    log = spark.read.parquet(log_path)
+    log = spark.read.parquet(*_current_files(spark, log_path))
     values = [c for c in columns if c not in key]
-    latest = log.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    latest = (log if only is None else log.where(only)).groupBy(*key).agg(
+        *[F.max_by(c, "batch_id").alias(c) for c in values])
     return latest.select(*columns)
 
 

@@ -6,6 +6,8 @@ named by the payload (decoded as UTF-8, untouched).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,16 @@ from lessonlens.functions.keys import decimal_key, utf8_text
 from lessonlens.operators.ranking import top_k_per_group
 from lessonlens.plans.view_records import RECORD_ID, seconds_viewed
 from lessonlens.session import fresh_location
-from lessonlens.sources.sinks import append_new_rows, write_table
+from lessonlens.sources.sinks import append_new_rows
 from lessonlens.sources.streams import table_stream
-from lessonlens.streaming.sinks import batch_writer, change_log_writer, latest_values, run
+from lessonlens.streaming.sinks import append_changes, batch_writer, change_log_writer, latest_values, run
 
 WINDOW_KEY = ("window_start", "course")
 WINDOW_COLUMNS = ("window_start", "window_end", "course", "seconds_viewed")
+MINUTE_KEY = ("minute", "course")
+MINUTE_COLUMNS = (*MINUTE_KEY, "records")
+BOARD_KEY = ("window_start", "rank")
+BOARD_COLUMNS = ("window_start", "window_end", "rank", "course", "seconds_viewed")
 
 # Window length and slide of the hourly leaderboard, in minutes.
 HOUR_WINDOW_MINUTES = 60
@@ -96,7 +102,7 @@ def run_windowed_watch_time(records: DataFrame, state_dir: str, window: str,
     """Update-mode windowed totals to a change log; return the current totals."""
     spark = records.sparkSession
     log = f"{state_dir}/changes"
-    run(change_log_writer(windowed_watch_time(records, window, slide), log),
+    run(change_log_writer(windowed_watch_time(records, window, slide), log, WINDOW_KEY),
         f"{state_dir}/checkpoint")
     return latest_values(spark, log, WINDOW_KEY, WINDOW_COLUMNS)
 
@@ -110,8 +116,8 @@ def run_minute_totals(records: DataFrame, state_dir: str) -> DataFrame:
     """
     spark = records.sparkSession
     log = f"{state_dir}/minutes"
-    run(change_log_writer(minute_watch_time(records), log), f"{state_dir}/checkpoint")
-    return latest_values(spark, log, ("minute", "course"), ("minute", "course", "records"))
+    run(change_log_writer(minute_watch_time(records), log, MINUTE_KEY), f"{state_dir}/checkpoint")
+    return latest_values(spark, log, MINUTE_KEY, MINUTE_COLUMNS)
 
 
 def run_hourly_watch_time(records: DataFrame, state_dir: str) -> DataFrame:
@@ -119,10 +125,49 @@ def run_hourly_watch_time(records: DataFrame, state_dir: str) -> DataFrame:
     return hourly_from_minutes(run_minute_totals(records, state_dir))
 
 
+def changed_boards(changed: DataFrame, log_path: str, k: int = 50, length: int = HOUR_WINDOW_MINUTES) -> DataFrame:
+    """Leaderboards of the windows that hold one of the ``changed`` minutes, from the minute totals logged so far.
+
+    Only minutes that share such a window are read and ranked.
+    """
+    def minutes_around(before: int, after: int, name: str) -> DataFrame:
+        first, last = (F.col("minute") + F.make_dt_interval(mins=F.lit(m)) for m in (-before, after))
+        return (changed.select("minute").distinct()
+                .select(F.explode(F.sequence(first, last, F.make_dt_interval(mins=F.lit(1)))).alias(name)).distinct())
+
+    first, last = changed.agg(F.min("minute"), F.max("minute")).first()
+    if first is None:
+        return leaderboard(hourly_from_minutes(changed, length), k)
+    reach = datetime.timedelta(minutes=length - 1)
+    totals = latest_values(changed.sparkSession, log_path, MINUTE_KEY, MINUTE_COLUMNS,
+                           F.col("minute").between(first - reach, last + reach))
+    windows = hourly_from_minutes(totals.join(minutes_around(length - 1, length - 1, "minute"), "minute", "left_semi"), length)
+    return leaderboard(windows.join(minutes_around(length - 1, 0, "window_start"), "window_start", "left_semi"), k)
+
+
 def run_leaderboard(records: DataFrame, state_dir: str, k: int = 50) -> DataFrame:
-    """Keep per-minute totals in streaming state; publish leaderboards at input end."""
-    board = leaderboard(hourly_from_minutes(run_minute_totals(records, state_dir)), k)
-    return write_table(board, f"{state_dir}/leaderboard")
+    """Publish the leaderboard of every window that a micro-batch changed, right after that batch.
+
+    Streaming state holds the records per minute and course.  Boards go to
+    ``<state_dir>/boards``; :func:`published_leaderboard` reads the latest one of
+    each window at any time.
+    """
+    minutes = f"{state_dir}/minutes"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = append_changes(batch, batch_id, minutes, MINUTE_KEY)
+        append_changes(changed_boards(changed, minutes, k), batch_id, f"{state_dir}/boards", BOARD_KEY)
+
+    run(minute_watch_time(records).writeStream.outputMode("update").foreachBatch(publish), f"{state_dir}/checkpoint")
+    return published_leaderboard(records.sparkSession, state_dir)
+
+
+def published_leaderboard(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Each window's last published board.
+
+    Totals only grow, so a later board is never shorter and replaces every rank of the one before.
+    """
+    return latest_values(spark, f"{state_dir}/boards", BOARD_KEY, BOARD_COLUMNS)
 
 
 def watermarked_watch_time(records: DataFrame, delay: str = "10 minutes",
@@ -145,7 +190,7 @@ def run_watermarked_watch_time(records: DataFrame, state_dir: str,
                                delay: str = "10 minutes") -> DataFrame:
     """Watch time without records that arrive too late; windows still open at the end are included."""
     log = f"{state_dir}/changes"
-    run(change_log_writer(watermarked_watch_time(records, delay), log), f"{state_dir}/checkpoint")
+    run(change_log_writer(watermarked_watch_time(records, delay), log, WINDOW_KEY), f"{state_dir}/checkpoint")
     return latest_values(records.sparkSession, log, WINDOW_KEY, WINDOW_COLUMNS)
 
 
@@ -199,7 +244,7 @@ def sliding_watch_time_job(spark: SparkSession, base_dir: str, state_dir: str |
 
 
 def watch_time_leaderboard_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stream view records and publish each hourly window's top 50 courses."""
+    """Stream view records and publish the top 50 courses of each hourly window whenever it changes."""
     return run_leaderboard(_records(spark, base_dir), state_dir or fresh_location(spark, "watch_time_leaderboard"))
 
 

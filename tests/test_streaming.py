@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lessonlens.sources.streams import folder_stream, kafka_records
 from lessonlens.sources.tables import SCHEMAS
-from lessonlens.streaming import logs, views
+from lessonlens.streaming import logs, sinks, views
 
 T0 = datetime.datetime(2025, 6, 2, 10, 0, 0)
 
@@ -81,6 +81,40 @@ def test_leaderboard_ranks_each_window(spark, scratch_dir):
         assert all((a[1], b[2]) >= (b[1], a[2]) for a, b in zip(ranks, ranks[1:]))
 
 
+def test_changed_boards_are_published_in_every_batch(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    records = _records(spark)
+    ordered = sorted(records.collect(), key=lambda r: r.kafka_offset)
+    src, state = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "state")
+    # The second part has no record with a course, so it changes no board.
+    parts = [ordered[:15], [r for r in ordered if r.record_value is None][:3], ordered[15:40], ordered[40:]]
+    before = {}
+    for number, part in enumerate(parts):
+        _write_batches(records, src, 1, part)
+        board = views.run_leaderboard(folder_stream(spark, src, "view_records", 1), state, k=2)
+        so_far = spark.createDataFrame([r for p in parts[:number + 1] for r in p], records.schema)
+        assert _sorted(board) == _sorted(views.leaderboard(views.windowed_watch_time(so_far, "60 minutes", "1 minute"), 2))
+        # What this batch published: only boards of windows whose totals it changed.
+        published = spark.read.parquet(f"{state}/boards/batches/{number}/*").select("window_start").distinct()
+        totals = {(r.window_start, r.course): r.seconds_viewed
+                  for r in views.windowed_watch_time(so_far, "60 minutes", "1 minute").collect()}
+        assert {r[0] for r in published.collect()} == {w for (w, c), n in totals.items() if before.get((w, c)) != n}
+        before = totals
+    assert sorted(os.listdir(f"{state}/boards/compacted")) == ["1", "3"]
+
+
+def test_boards_appear_before_the_input_ends(spark, scratch_dir):
+    """One run over three files publishes three boards; the first one knows the first file only."""
+    records = _records(spark)
+    src, state = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "state")
+    _write_batches(records, src, 3)
+    board = views.run_leaderboard(folder_stream(spark, src, "view_records", 1), state)
+    first = spark.read.parquet(f"{state}/boards/batches/0/*").select(board.columns)
+    assert sorted(os.listdir(f"{state}/boards/batches")) == ["0", "1", "2"]
+    assert first.agg(F.max("seconds_viewed")).first()[0] < board.agg(F.max("seconds_viewed")).first()[0]
+    assert _sorted(board) == _sorted(views.leaderboard(views.windowed_watch_time(records, "60 minutes", "1 minute")))
+
+
 def test_record_ingest_writes_each_record_once(spark, scratch_dir):
     records = _records(spark)
     src = os.path.join(scratch_dir, "topic")
