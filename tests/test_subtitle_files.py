@@ -3,7 +3,7 @@
 import pytest
 
 from lessonlens.plans import subtitle_files
-from lessonlens.sources import read_numbered_lines
+from lessonlens.sources import read_lines, read_numbered_lines
 
 LINES = ["before any cue", " 7\t", "00:00:01,000 --> 00:00:02,500", "one ", "  ", "two", "8", "01:02:03,004 -->  00:00:09,000",
          "9", "01:02:03,004 --> 99:59:59,999 ", "", "not spoken", "1234567890", "00:00:00,000 --> 00:00:00,001", "10",
@@ -28,9 +28,8 @@ def test_lines_of_a_file_read_in_blocks_keep_their_order(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     try:
-        lines = read_numbered_lines(spark, str(tmp_path))
-        assert lines.rdd.getNumPartitions() > 1
-        rows = lines.collect()
+        assert read_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 1
+        rows = read_numbered_lines(spark, str(tmp_path)).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == 5002 and all(r.value == f"line {r.line_no}" for r in rows)
