@@ -27,7 +27,7 @@ from lessonlens.operators.tokens import (
     tokenize,
     words,
 )
-from lessonlens.operators.udfs import filter_rows, register_scalar
+from lessonlens.operators.udfs import filter_rows, register_expression, register_scalar
 
 __all__ = [
     "collect_by",
@@ -47,6 +47,7 @@ __all__ = [
     "pivot_stats",
     "pivot_sum",
     "preview",
+    "register_expression",
     "register_scalar",
     "remove_stopwords",
     "row_count",

@@ -1,8 +1,9 @@
-"""The Python escape hatch: vectorised (Arrow) UDFs for arbitrary logic.
+"""Functions that SQL can call by name, and the Python escape hatch for arbitrary row logic.
 
-Built-in expressions should be preferred; these exist for row logic that
-cannot be written as a ``Column``.  Both use pandas UDFs, which exchange
-Arrow batches with the JVM instead of pickling one row at a time.
+An expression registered by name is inlined into the plan, so it runs in
+generated code like a built-in.  The others are for logic that cannot be
+written as a ``Column``; they use pandas UDFs, which exchange Arrow batches
+with the JVM instead of pickling one row at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def register_expression(spark: SparkSession, name: str, parameters: str, returns: str, expression: str) -> None:
+    """Register an SQL expression over ``parameters`` (``a STRING, b INT``) as a function of this session."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS {returns} RETURN {expression}")
+
+
 def register_scalar(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd.Series],
                     return_type: T.DataType | str):
     """Register a vectorised scalar function so SQL and ``call_function`` can use it."""

@@ -24,6 +24,7 @@ from lessonlens.ml.metrics import classification_metrics, label_rates, regressio
 from lessonlens.ml.models import grid_search, linear, logistic, regression_grid
 from lessonlens.operators.categories import frequency_index
 from lessonlens.operators.ranking import number_rows
+from lessonlens.sources.files import sql_query
 from lessonlens.sources.tables import read_table
 
 CATEGORIES = ("payment_method_type", "country", "rebill_period_in_months")
@@ -136,6 +137,40 @@ def churn_label_rates(subscribers: DataFrame, seed: int = 42) -> DataFrame:
         rows.unpersist()
 
 
+# The monthly ledger as a report that can be replaced by a setting: {subscriber_months} is the table,
+# :first_month and :last_month bound the months shown (null: all).
+SUBSCRIBER_MOVEMENTS_REPORT = """
+WITH active AS (
+  SELECT DISTINCT customer_id, CAST(trunc(observation_date, 'MM') AS DATE) AS month
+  FROM {subscriber_months} WHERE NOT is_cancelled),
+stays AS (
+  SELECT month, lag(month) OVER of_customer AS before, lead(month) OVER of_customer AS after
+  FROM active WINDOW of_customer AS (PARTITION BY customer_id ORDER BY month)),
+changes AS (
+  SELECT month, count_if(before IS NULL) AS joined, count_if(before < add_months(month, -1)) AS returned, count(*) AS closing,
+         count_if(after IS NULL OR after > add_months(month, 1)) AS leaving
+  FROM stays GROUP BY month),
+months AS (
+  SELECT explode(sequence(min(trunc(observation_date, 'MM')), max(trunc(observation_date, 'MM')), INTERVAL 1 MONTH)) AS month
+  FROM {subscriber_months}),
+ledger AS (
+  SELECT month, lag(coalesce(closing, 0), 1, 0) OVER by_month AS opening, coalesce(joined, 0) AS joined,
+         coalesce(returned, 0) AS returned, lag(coalesce(leaving, 0), 1, 0) OVER by_month AS lost, coalesce(closing, 0) AS closing
+  FROM months LEFT JOIN changes USING (month) WINDOW by_month AS (ORDER BY month))
+SELECT * FROM ledger WHERE month >= coalesce(:first_month, month) AND month <= coalesce(:last_month, month)
+"""
+
+
+def subscriber_movements(months: DataFrame, report: str = SUBSCRIBER_MOVEMENTS_REPORT,
+                         values: dict[str, object] | None = None) -> DataFrame:
+    """Subscribers active before, joined, back again, lost and active now, by calendar month.
+
+    ``report`` may be any SQL over ``{subscriber_months}``; ``values`` are bound to its ``:names``.
+    """
+    return sql_query(months.sparkSession, report, {"first_month": None, "last_month": None} | (values or {}),
+                     subscriber_months=months)
+
+
 def monthly_churn_rates(subscribers: DataFrame) -> DataFrame:
     """Active subscribers per observation month and the share who watch nothing next month.
 
@@ -238,6 +273,12 @@ def churn_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_model(_subs(spark, base_dir))
 
 
+def subscriber_movements_job(spark: SparkSession, base_dir: str, report: str = SUBSCRIBER_MOVEMENTS_REPORT,
+                             values: dict[str, object] | None = None) -> DataFrame:
+    """The monthly subscriber ledger, or another report over the same table."""
+    return subscriber_movements(read_table(spark, base_dir, "subscriber_months"), report, values)
+
+
 def monthly_churn_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active subscribers, churned subscribers and churn share per observation month."""
     return monthly_churn_rates(_subs(spark, base_dir))
@@ -310,3 +351,18 @@ SELECT cohort_month, CAST(months_since AS INTEGER) AS months_since, customers,
        coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention
 FROM span LEFT JOIN a USING (cohort_month, months_since)
 """
+
+SUBSCRIBER_MOVEMENTS_SQL = """
+WITH months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(observation_date)), date_trunc('month', max(observation_date)),
+                                INTERVAL 1 MONTH)) AS month FROM subscriber_months),
+active AS (SELECT DISTINCT customer_id, date_trunc('month', observation_date) AS month FROM subscriber_months WHERE is_cancelled = false),
+states AS (
+  SELECT m.month, c.customer_id, bool_or(a.month = m.month) AS now, bool_or(a.month = m.month - INTERVAL 1 MONTH) AS before,
+         bool_or(a.month < m.month) AS ever
+  FROM months m CROSS JOIN (SELECT DISTINCT customer_id FROM active) c JOIN active a USING (customer_id) GROUP BY ALL)
+SELECT CAST(m.month AS DATE) AS month, count(*) FILTER (before) AS opening, count(*) FILTER (now AND NOT ever) AS joined,
+       count(*) FILTER (now AND ever AND NOT before) AS returned, count(*) FILTER (before AND NOT now) AS lost,
+       count(*) FILTER (now) AS closing
+FROM months m LEFT JOIN states s ON s.month = m.month GROUP BY m.month
+"""

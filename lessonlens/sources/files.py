@@ -81,6 +81,10 @@ def read_csv_glob(spark: SparkSession, pattern: str,
     return reader.csv(pattern)
 
 
-def sql_query(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
-    """Run SQL where ``{name}`` placeholders refer to the given DataFrames."""
-    return spark.sql(text, **tables)
+def sql_query(spark: SparkSession, text: str, values: dict[str, Any] | None = None, **tables: DataFrame) -> DataFrame:
+    """Run SQL over named tables.
+
+    ``{name}`` stands for one of the given DataFrames and ``:name`` for one of
+    the ``values``, which Spark binds as literals; they never become part of the text.
+    """
+    return spark.sql(text, args=values, **tables)

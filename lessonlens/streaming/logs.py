@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.text import log_date_text, log_level
 from lessonlens.session import fresh_location
+from lessonlens.sources.sinks import read_current
 from lessonlens.sources.streams import table_stream
-from lessonlens.streaming.sinks import change_log_writer, latest_values, run
+from lessonlens.streaming.sinks import change_log_writer, latest_values, run, table_writer
 
 WINDOW_KEY = ("window_start", "level")
 WINDOW_COLUMNS = ("window_start", "window_end", "level", "lines")
@@ -60,6 +61,31 @@ def run_log_ingest(lines: DataFrame, output: str, checkpoint: str) -> DataFrame:
     return spark.read.parquet(output).select("received_at", "host", "line", "level", "date_text")
 
 
+def log_incidents(lines: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """A host's errors that follow each other within ``gap_minutes``, as one incident each.
+
+    A late error can lengthen an incident or join two.  Errors are counted per
+    host and incident; the other lines never reach the state.
+    """
+    level = F.upper(F.btrim(log_level("line"), F.lit(" ")))
+    errors = lines.select("host", "received_at", level.alias("level")).where(F.col("level").isin("ERROR", "FATAL"))
+    # Spark joins sessions that touch, but an error exactly at the end of the gap starts a new incident.
+    session = F.session_window("received_at", f"{60 * gap_minutes - 1} seconds 999999 microseconds")
+    return (errors.groupBy("host", session.alias("session"))
+            .agg(F.min("received_at").alias("started_at"), F.max("received_at").alias("ended_at"),
+                 F.count("*").alias("errors"), F.count_if(F.col("level") == "FATAL").alias("fatal_errors"))
+            .drop("session"))
+
+
+def run_log_incidents(lines: DataFrame, state_dir: str) -> DataFrame:
+    """Publish the whole list of incidents anew after each micro-batch; return the last one.
+
+    Starting again with the same ``state_dir`` goes on after the last finished batch.
+    """
+    run(table_writer(log_incidents(lines), f"{state_dir}/incidents"), f"{state_dir}/checkpoint")
+    return read_current(lines.sparkSession, f"{state_dir}/incidents")
+
+
 # With a state folder of its own, each call of a job goes on from the one before.
 
 
@@ -76,6 +102,11 @@ def ingest_log_stream_job(spark: SparkSession, base_dir: str, state_dir: str | N
                           f"{state}/checkpoint")
 
 
+def log_incidents_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Follow the log and group each host's errors into incidents."""
+    return run_log_incidents(table_stream(spark, base_dir, "log_lines"), state_dir or fresh_location(spark, "log_incidents"))
+
+
 SLIDING_LOG_LEVEL_COUNTS_SQL = """
 WITH l AS (SELECT received_at, regexp_extract(line, '^([^,:]*)', 1) AS level FROM log_lines),
 w AS (SELECT time_bucket(INTERVAL 5 SECOND, received_at) - i * INTERVAL 5 SECOND AS window_start,
@@ -91,3 +122,17 @@ SELECT received_at, host, line, regexp_extract(line, '^([^,:]*)', 1) AS level,
             THEN trim(regexp_extract(line, '^[^,:]*[,:](.*)$', 1, 's')) END AS date_text
 FROM log_lines
 """
+
+LOG_INCIDENTS_SQL = """
+WITH errors AS (
+  SELECT host, received_at, upper(trim(regexp_extract(line, '^([^,:]*)', 1), ' ')) AS level FROM log_lines
+  WHERE upper(trim(regexp_extract(line, '^([^,:]*)', 1), ' ')) IN ('ERROR', 'FATAL')),
+starts AS (
+  SELECT *, coalesce(received_at - lag(received_at) OVER h >= INTERVAL 5 MINUTE, true) AS starts
+  FROM errors WINDOW h AS (PARTITION BY host ORDER BY received_at)),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY host ORDER BY received_at ROWS UNBOUNDED PRECEDING) AS incident FROM starts)
+SELECT host, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS errors,
+       count(*) FILTER (level = 'FATAL') AS fatal_errors
+FROM numbered GROUP BY host, incident
+"""

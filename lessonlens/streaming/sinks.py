@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lessonlens.session import path_exists
+from lessonlens.sources.sinks import write_table
 
 # Batches after which a change log is compacted.
 COMPACT_EVERY = 50
@@ -108,6 +109,18 @@ def latest_values(spark: SparkSession, log_path: str, key: Sequence[str],
     return latest.select(*columns)
 
 
+def table_writer(result: DataFrame, path: str) -> DataStreamWriter:
+    """Complete-mode writer that replaces the table at ``path`` by the whole result after each micro-batch.
+
+    Readers (:func:`~lessonlens.sources.sinks.read_current`) see one batch's result or the next, never a mixture.
+    """
+    return result.writeStream.outputMode("complete").foreachBatch(lambda batch, batch_id: _replace_table(batch, path))
+
+
+def _replace_table(batch: DataFrame, path: str) -> None:
+    write_table(batch, path)
+
+
 def batch_writer(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Append-mode writer handing each micro-batch to ``handle``."""
     return stream.writeStream.outputMode("append").foreachBatch(handle)

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ("course_chapters", "course_titles", "chapter_views", "subtitle_lines", "stop_words",
           "log_lines", "view_records", "subscriber_months", "free_trials", "house_sales",
-          "exam_results", "gym_competitors", "chapter_positions")
+          "exam_results", "gym_competitors", "chapter_positions", "recommendation_requests", "partner_usage")
 
 
 def data_dir(scale: str) -> str:

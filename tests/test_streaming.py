@@ -163,6 +163,27 @@ def test_log_stream_counts_and_ingest_survive_restart(spark, scratch_dir):
     assert counts.agg(F.sum("lines")).first()[0] == 4 * len(rows)
 
 
+def test_incidents_are_published_whole_and_joined_by_late_errors(spark, scratch_dir):
+    # Made-up log lines for the test.
+    def line(host, minute, second, text):
+        return (T0 + datetime.timedelta(minutes=minute, seconds=second), host, text)
+
+    src, state = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "state")
+    batches = [[line("a", 0, 0, "ERROR,x"), line("a", 4, 59, " fatal : y"), line("a", 10, 0, "ERROR,x"), line("b", 1, 0, "INFO,ERROR")],
+               [line("a", 15, 0, "Error"), line("b", 1, 0, "FATAL"), line("b", 1, 0, "FATAL")],
+               [line("a", 7, 0, "ERROR: late")]]
+    published = []
+    for batch in batches:
+        spark.createDataFrame(batch, SCHEMAS["log_lines"]).coalesce(1).write.mode("append").parquet(src)
+        found = logs.run_log_incidents(folder_stream(spark, src, "log_lines", 1), state)
+        published.append(sorted((r.host, str(r.started_at)[14:19], str(r.ended_at)[14:19], r.errors, r.fatal_errors)
+                                for r in found.collect()))
+    assert published == [
+        [("a", "00:00", "04:59", 2, 1), ("a", "10:00", "10:00", 1, 0)],
+        [("a", "00:00", "04:59", 2, 1), ("a", "10:00", "10:00", 1, 0), ("a", "15:00", "15:00", 1, 0), ("b", "01:00", "01:00", 2, 2)],
+        [("a", "00:00", "10:00", 4, 1), ("a", "15:00", "15:00", 1, 0), ("b", "01:00", "01:00", 2, 2)]]
+
+
 def test_jobs_go_on_in_their_state_folder(spark, scratch_dir):
     records = _records(spark)
     ordered = sorted(records.collect(), key=lambda r: r.kafka_offset)
