@@ -41,6 +41,24 @@ def viewing_sessions(views: DataFrame, chapters: DataFrame, pause_minutes: int =
             .agg(F.max("end").alias("session_end"), F.sum("views").alias("views"), *distinct_in.values()))
 
 
+def next_courses_started(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """For every two courses, how many users started the second right after the first.
+
+    Views collapse to a user's first time in each course before they are
+    ordered, so a user has no more rows than the catalogue has courses.
+    """
+    starts = (views.select("user_id", "chapter_id", parse_view_time("date_and_time").alias("viewed_at"))
+              .where(F.col("viewed_at").isNotNull())
+              .join(chapters.select("chapter_id", "course_id").distinct(), "chapter_id")
+              .groupBy("user_id", "course_id").agg(F.min("viewed_at").alias("started_at")))
+    following = F.lead("course_id").over(Window.partitionBy("user_id").orderBy("started_at", "course_id"))
+    steps = starts.select("course_id", following.alias("next_course_id")).groupBy("course_id", "next_course_id") \
+        .agg(F.count("*").alias("users"))
+    starters = F.sum("users").over(Window.partitionBy("course_id"))
+    return (steps.withColumn("starters", starters).where(F.col("next_course_id").isNotNull())
+            .withColumn("share", ratio("users", "starters")))
+
+
 def courses_watched_together(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Every two courses that some user watched both of, with their audiences and Jaccard similarity.
 
@@ -105,6 +123,12 @@ def course_dropoff_chapters_job(spark: SparkSession, base_dir: str) -> DataFrame
                                    read_table(spark, base_dir, "chapter_positions"))
 
 
+
+def next_courses_started_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The course that viewers of each course start next."""
+    return next_courses_started(read_table(spark, base_dir, "chapter_views"), read_table(spark, base_dir, "course_chapters"))
+
+
 # ------------------------------------- expected results as SQL (run by DuckDB in tests)
 
 VIEWING_SESSIONS_SQL = """
@@ -142,3 +166,14 @@ SELECT p.course_id, CAST(p.place AS INTEGER) AS place, p.chapter_id,
        count(*) FILTER (s.place = p.place) / nullif(count(*) FILTER (s.place >= p.place), 0) AS stop_share
 FROM places p JOIN last_seen s USING (course_id) GROUP BY 1, 2, 3
 """
+
+NEXT_COURSES_STARTED_SQL = """
+WITH starts AS (
+  SELECT user_id, course_id, min(try_strptime(date_and_time, '%Y-%m-%d %H:%M:%S')) AS t
+  FROM chapter_views JOIN course_chapters USING (chapter_id)
+  WHERE regexp_full_match(date_and_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]') GROUP BY 1, 2 HAVING t IS NOT NULL),
+steps AS (SELECT course_id, lead(course_id) OVER (PARTITION BY user_id ORDER BY t, course_id) AS next_course_id FROM starts)
+SELECT course_id, next_course_id, count(*) AS users, starters, count(*) / starters AS share
+FROM steps JOIN (SELECT course_id, count(*) AS starters FROM starts GROUP BY 1) USING (course_id)
+WHERE next_course_id IS NOT NULL GROUP BY course_id, next_course_id, starters
+"""

@@ -14,7 +14,7 @@ MODULES = [
     "lessonlens.plans.engagement", "lessonlens.plans.view_records", "lessonlens.plans.exams",
     "lessonlens.plans.logs", "lessonlens.plans.subtitles", "lessonlens.plans.quality",
     "lessonlens.plans.gym", "lessonlens.plans.houses", "lessonlens.plans.trials",
-    "lessonlens.plans.subscribers", "lessonlens.plans.audience", "lessonlens.plans.partners", "lessonlens.streaming.logs",
+    "lessonlens.plans.subscribers", "lessonlens.plans.audience", "lessonlens.plans.partners", "lessonlens.plans.appraisal", "lessonlens.streaming.logs",
     "lessonlens.streaming.views", "lessonlens.streaming.milestones",
 ]
 
