@@ -39,10 +39,13 @@ def match_partner_courses(usage: DataFrame, titles: DataFrame) -> DataFrame:
     names = (usage.where(F.col("course_name").isNotNull()).groupBy("course_name").agg(F.count("*").alias("rows"))
              .withColumn("compared", compared))
     near = F.sequence(F.ceil(F.col("title_length") * 4 / 5).cast("int"), F.floor(F.col("title_length") * 4 / 3).cast("int"))
-    candidates = (titles.withColumn("title_length", F.char_length(F.call_function("compared_name", F.col("title"))))
-                  .select("course_id", "title", "title_length", F.explode(near).alias("length")))
+    candidates = (titles.withColumn("compared_title", F.call_function("compared_name", F.col("title")))
+                  .withColumn("title_length", F.char_length("compared_title"))
+                  .select("course_id", "title", "compared_title", "title_length", F.explode(near).alias("length")))
+    # The distance that course_name_distance gives, of names already in the compared form; -1 where it is no match.
+    distance = F.call_function("levenshtein", F.col("compared"), F.col("compared_title"), F.floor(F.col("length") / 4).cast("int"))
     pairs = (names.select("compared").distinct().withColumn("length", length).join(candidates, "length")
-             .withColumn("distance", F.call_function("course_name_distance", F.col("compared"), F.col("title"))))
+             .withColumn("distance", distance).where(F.col("distance") >= 0))
     closest = (pairs.groupBy("compared").agg(F.min(F.struct("distance", "course_id", "title", "title_length")).alias("m"))
                .where(F.col("m.distance") * 5 <= F.greatest(length, F.col("m.title_length"))))
     return (names.join(closest, "compared", "left")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,8 +19,8 @@ from lessonlens.streaming.sinks import change_log_writer, latest_values, run
 
 # Points of a tier and the completion share that must be exceeded for them.
 TIERS = ((2, 0.25), (4, 0.5), (10, 0.9))
-# Kept per user and viewed chapter: the first view's second, and the catalogue rows of chapter and course.
-STATE = ("course_id", "chapter_id", "second", "rows", "size")
+# Kept per viewed chapter of a user's course: the first view's second, and the catalogue rows of chapter and course.
+STATE = ("chapter_id", "second", "rows", "size")
 KEY = ("user_id", "course_id", "points")
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -39,31 +38,26 @@ def tiers_reached(first_views: dict[int, list[int]]) -> dict[int, int]:
 
 
 def _new_milestones(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring a user's first views up to date and emit the tiers that are new or reached earlier."""
-    courses = defaultdict(dict)
-    for course, chapter, *first_view in zip(*state.get) if state.exists else ():
-        courses[course][chapter] = first_view
-    before = {}
+    """Bring a user's first views of a course up to date and emit the tiers that are new or reached earlier."""
+    seen = {chapter: view for chapter, *view in zip(*state.get)} if state.exists else {}
+    before = tiers_reached(seen)
+    changed = False
     for batch in batches:
-        for course, chapter, *first_view in zip(*(batch[c].tolist() for c in STATE)):
-            seen = courses[course]
-            if chapter not in seen or first_view < seen[chapter]:
-                before.setdefault(course, tiers_reached(seen))
-                seen[chapter] = first_view
-    if before:
-        kept = [(course, chapter, *view) for course, seen in courses.items() for chapter, view in seen.items()]
-        state.update(tuple(map(list, zip(*kept))))
-    changed = [(*key, course, points, second) for course, old in before.items()
-               for points, second in tiers_reached(courses[course]).items() if old.get(points) != second]
+        for chapter, *view in zip(*(batch[c].tolist() for c in STATE)):
+            if chapter not in seen or view < seen[chapter]:
+                seen[chapter], changed = view, True
     if changed:
-        yield pd.DataFrame(changed, columns=[*KEY, "second"])
+        state.update(tuple(map(list, zip(*((chapter, *view) for chapter, view in seen.items())))))
+    found = [(*key, points, second) for points, second in tiers_reached(seen).items() if before.get(points) != second]
+    if found:
+        yield pd.DataFrame(found, columns=[*KEY, "second"])
 
 
 def course_milestones(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Stream of new and changed milestones of a stream of views.
 
-    A user's state is the first view time of each chapter seen, so it is
-    bounded by the catalogue, and views may arrive in any order.
+    The state of a user and course is the first view time of each chapter seen,
+    so it is bounded by the course, and views may arrive in any order.
     """
     catalogue = (chapter_catalogue(chapters).join(course_sizes(chapters), "course_id")
                  .withColumnRenamed("course_chapters", "size"))
@@ -72,8 +66,8 @@ def course_milestones(views: DataFrame, chapters: DataFrame) -> DataFrame:
         + F.second(at)
     valid = (views.select("user_id", "chapter_id", parse_view_time("date_and_time").alias("viewed_at"))
              .where(at.isNotNull()).join(catalogue, "chapter_id")
-             .withColumn("second", second).select("user_id", *STATE))
-    found = valid.groupBy("user_id").applyInPandasWithState(
+             .withColumn("second", second).select("user_id", "course_id", *STATE))
+    found = valid.groupBy("user_id", "course_id").applyInPandasWithState(
         _new_milestones, "user_id bigint, course_id bigint, points int, second bigint",
         ", ".join(f"{name} array<bigint>" for name in STATE),
         "update", GroupStateTimeout.NoTimeout)
