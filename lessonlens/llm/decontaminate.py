@@ -112,7 +112,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
     (word positions in document and item, and length).  Words are compared
     without case and punctuation.  Null and empty texts, and items of fewer than
     ``seed_words`` words, match nothing.  Repeated documents or items count
-    once; one id with several texts is compared text by text.
+    once; one id with several texts is compared text by text and keeps its best coverage.
     """
     items = benchmark_seeds(benchmark, seed_words)
     seeds = items.select(F.explode("seeds").alias("seed"), "item_id")
@@ -144,9 +144,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
                                  [{"text_at": int(position[i]), "item_at": int(j), "words": int(n)} for i, j, n in tiles]))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "coverage", "item_words", "tiles"])
 
-    return pairs.select("doc_id", "item_id", "places", "words").mapInPandas(
+    found = pairs.select("doc_id", "item_id", "places", "words").mapInPandas(
         tile, "doc_id long, item_id long, coverage double, item_words int, "
-              "tiles array<struct<text_at:int, item_at:int, words:int>>").dropDuplicates(["doc_id", "item_id"])
+              "tiles array<struct<text_at:int, item_at:int, words:int>>")
+    best = F.max(F.struct("coverage", "item_words", "tiles")).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:

@@ -122,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, ridge: float = 1e-3, width:
                 ["label", "stats"])
 
     # The sample's bound makes it safe to broadcast, so no text is shuffled.
-    table = (text_bytes(docs.join(F.broadcast(sample), "doc_id"), "label")
+    table = (text_bytes(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "label")
              .mapInArrow(scan, "label double, stats array<double>").coalesce(FIT_PARTITIONS).checkpoint())
     moments = _partition_sums(table, lambda x, y: np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)]))
     rng = np.random.default_rng(seed)
@@ -157,7 +157,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0
 def document_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document; labels whose id hashes to 1 modulo 3 are held out of the fit."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
     model = fit_quality(docs, spark.read.parquet(table_path(base_dir, "labels")).where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

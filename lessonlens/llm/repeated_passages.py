@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lessonlens.llm.components import connected_components
 from lessonlens.llm.shared_runs import shared_runs
-from lessonlens.llm.words import (cut_words, groups, key_filter, mixed, passing, rolling, text_bytes, windows,
+from lessonlens.llm.words import (cut_words, free_name, groups, key_filter, mixed, passing, rolling, text_bytes, windows,
                                   word_hashes)
 from lessonlens.session import checkpoint_root
 from lessonlens.sources.tables import table_path
@@ -39,9 +39,9 @@ def band_count(similarity: float, recall: float = 0.999) -> int:
 
 
 def most_differing(similarity: float) -> int:
-    """Most sketch bits in which texts of this similarity differ, but for one pair in 10,000."""
+    """Most sketch bits in which texts of this similarity differ, but for one pair in a thousand million."""
     share = (1 - similarity) / 2
-    return math.ceil(SKETCH_BITS * share + 3.7 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+    return math.ceil(SKETCH_BITS * share + 6 * math.sqrt(SKETCH_BITS * share * (1 - share)))
 
 
 def smallest(shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray, functions: int) -> Iterator[np.ndarray]:
@@ -235,17 +235,19 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: flo
         return pa.array([None if t is None else without_words(t, [(c["begin"], c["end"]) for c in cut])
                          for t, cut in zip(text.to_pylist(), cuts.to_pylist())], pa.binary())
 
+    cut_id, ranges = free_name(docs, "cut_id"), free_name(docs, "cuts")
     cuts = (passage_groups(docs, min_words, similarity).where("repeated")
-            .groupBy(F.col("doc_id").alias("cut_id"))
+            .groupBy(F.col("doc_id").alias(cut_id))
             .agg(F.collect_set(F.struct(F.col("first_word").alias("begin"), (F.col("first_word") + F.col("words")).alias("end")))
-                 .alias("cuts")))
-    touched = F.when(F.col("cuts").isNotNull(), F.col("text").cast("string").cast("binary"))
-    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(rest(touched, "cuts").cast("string"))
-    joined = docs.join(cuts, F.col("doc_id") == F.col("cut_id"), "left").withColumn("text", text)
+                 .alias(ranges)))
+    untouched = F.col(ranges).isNull()
+    text = F.when(untouched, F.col("text")).otherwise(
+        rest(F.when(~untouched, F.col("text").cast("string").cast("binary")), ranges).cast("string"))
+    joined = docs.join(cuts, F.col("doc_id") == F.col(cut_id), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("cuts").isNull(), F.col("n_chars")).otherwise(length))
-    return joined.where(F.col("cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+        joined = joined.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
+    return joined.where(untouched | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -103,7 +103,9 @@ def shared_runs(docs: DataFrame, size: int) -> DataFrame:
     shared = (runs.groupBy("hash").agg(F.min(F.struct("doc_id", "first_word", "line")).alias("first"), F.max("doc_id").alias("last"))
               .where(F.col("first.doc_id") < F.col("last"))
               .select("hash", F.col("first.doc_id").alias("first_doc_id"), F.col("first.first_word").alias("origin"),
-                      F.col("first.line").alias("first_line")))
+                      F.col("first.line").alias("first_line"))
+              # Written out, so that Spark can split the join where very many places share one run.
+              .checkpoint())
     # Text that repeats itself at once overlaps its own first place and belongs to it.
     own = (F.col("first_doc_id") == F.col("doc_id")) & (F.col("first_word") < F.col("origin") + F.col("words"))
     placed = runs.join(shared, "hash").select(

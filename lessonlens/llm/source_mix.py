@@ -4,7 +4,9 @@ Every document of a source is expected ``target / size`` times.  Running that
 expectation over the source's documents, from a random offset, and emitting a
 document each time the sum passes a whole number takes every source to its
 target while no document strays from its expectation by a full copy.  Documents
-run in order of size, so long and short ones are taken in proportion.
+run in order of size, so long and short ones are taken in proportion.  A few
+long documents can still decide, so each source draws several offsets and keeps
+the one whose copies have the size nearest to its target.
 
 Running sums over a source of any size come from totals of its runs: a run is
 one size class of the source, further split by id, and only its members are
@@ -15,23 +17,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lessonlens.llm.words import free_name
 from lessonlens.session import checkpoint_root
 from lessonlens.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 RUN_ROWS = 100_000
+# Random offsets that each source tries.
+OFFSETS = 32
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3,
                    seed: int = 42) -> DataFrame:
-    """Per source its place, total size, target, expected copies of a document and random offset.
+    """Per source its place, total size, target, expected copies of a document and random offsets.
 
     Sources in code-point order, null last, take the ``weights`` in turn and
     share the total size of all of them.  No target exceeds ``most_copies``
     times its source's size; what that leaves over goes to the others by weight.
+    The random offset is drawn in as many versions as there are ``OFFSETS``.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     ordered = Window.orderBy(F.col("source").asc_nulls_last())
@@ -53,7 +59,8 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), most_
             .withColumn("target", F.least(limit, F.coalesce("level", F.lit(float("inf"))) * weight))
             .select("source", "place", "documents", "source_size", "target",
                     F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("expected"),
-                    ((F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1024)) + 0.5) / 1024).alias("offset")))
+                    F.array(*[(F.pmod(F.xxhash64("source", F.lit(seed + i)), F.lit(1024)) + 0.5) / 1024
+                              for i in range(OFFSETS)]).alias("offsets")))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3,
@@ -81,23 +88,33 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copi
                 .withColumn("number", F.col("before") + F.row_number().over(
                     Window.partitionBy(*run).orderBy("size", "doc_id"))))
 
-    def passed(number):
-        return F.floor(number * F.col("expected") + F.col("offset"))
+    numbered = numbered.select("doc_id", "source", "place", "size", "source_size", "target", "expected", "offsets", "number").checkpoint()
 
-    copies = F.least(passed(F.col("number")) - passed(F.col("number") - 1), F.ceil("expected"))
-    return numbered.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    def copies(offset: Column) -> Column:
+        def passed(number: Column) -> Column:
+            return F.floor(number * F.col("expected") + offset)
+
+        return F.least(passed(F.col("number")) - passed(F.col("number") - 1), F.ceil("expected"))
+
+    misses = [F.abs(F.sum(F.col("size") * copies(F.get("offsets", F.lit(i)))) - F.first("target")) for i in range(OFFSETS)]
+    nearest = (numbered.groupBy("place").agg(F.array(*misses).alias("misses"), F.first("offsets").alias("drawn"))
+               .select("place", F.get("drawn", F.array_position("misses", F.array_min("misses")).cast("int") - 1).alias("offset")))
+    return (numbered.join(nearest, "place")
+            .select("doc_id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3,
                     seed: int = 42) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it, numbered by ``copy``.
 
-    Rows that share an id are all taken as often as the most taken one.
+    Rows that share an id are all taken as often as the most taken one.  Where
+    ``docs`` has a column ``copy``, the number is called ``copy_1``.
     """
-    taken = (mix_sources(docs, weights, most_copies, seed).where("copies > 0")
-             .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
+    mix = mix_sources(docs, weights, most_copies, seed)
+    taken_id, times, copy = (free_name(docs, name) for name in ("taken_id", "times", "copy"))
+    taken = mix.where("copies > 0").groupBy(F.col("doc_id").alias(taken_id)).agg(F.max("copies").cast("int").alias(times))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col(taken_id)))
+            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(times))).alias(copy)))
 
 
 def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ FITTED_DOCUMENTS = 20_000
 LEXICON = 4096
 FIT_PARTITIONS = 12
 ROUNDS = 15
-# Words are tagged in stretches of this many, counted from the document's start.
+# Words are tagged side by side in stretches of this many, which hand their messages on to each other.
 STRETCH = 64
 
 
@@ -42,12 +42,13 @@ class Field:
     levels: tuple[np.ndarray, np.ndarray]
 
 
-def stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Row and column of every word in a table of stretches, and the number of rows."""
+def stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and column of every word in a table of stretches, and each row's place among its text's stretches."""
     words = np.diff(first)
     rows = -(-words // STRETCH)
+    begins = np.cumsum(rows) - rows
     place = np.arange(first[-1]) - np.repeat(first[:-1], words)
-    return np.repeat(np.cumsum(rows) - rows, words) + place // STRETCH, place % STRETCH, int(rows.sum())
+    return np.repeat(begins, words) + place // STRETCH, place % STRETCH, np.arange(rows.sum()) - np.repeat(begins, rows)
 
 
 def numbered(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
@@ -66,19 +67,46 @@ def neighbours(numbers: np.ndarray, first: np.ndarray, none: int) -> np.ndarray:
     return np.stack([before, numbers, after])
 
 
-def marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def messages(odds: np.ndarray, live: np.ndarray, change: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each stretch gets from the words before it, at its first word, and from those after it, at its last.
+
+    A stretch turns the message that enters it into the one that leaves it by a
+    two-by-two table, so whole texts are passed in steps of one stretch.
+    """
+    through = np.tile(np.eye(2)[:, :, None], len(place))
+    for i in range(1, len(odds)):
+        step = np.einsum("abr,bc->acr", through, change)
+        step[:, 1] *= odds[i]
+        through = np.where(live[i], step / step.max(axis=(0, 1)), through)
+    entering, leaving = np.stack([np.ones(len(place)), odds[0]]), np.ones((2, len(place)))
+    order = np.argsort(place, kind="stable")
+    levels = np.split(order, np.flatnonzero(np.diff(place[order])) + 1)[1:]
+    for at in levels:
+        message = change.T @ np.einsum("ar,abr->br", entering[:, at - 1], through[:, :, at - 1])
+        message[1] *= odds[0, at]
+        entering[:, at] = message / message.sum(axis=0)
+    for at in reversed(levels):
+        message = np.einsum("abr,br->ar", through[:, :, at], leaving[:, at])
+        message[1] *= odds[0, at]
+        message = change @ message
+        leaving[:, at - 1] = message / message.sum(axis=0)
+    return entering / entering.sum(axis=0), leaving
+
+
+def marginals(scores: np.ndarray, moves: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over all stretches at once.
 
-    ``scores`` (places by stretches) holds the log-odds of tag 1 at each word,
-    minus infinity where a stretch has ended.  Returns the probability of tag 1
-    per word and the expected number of each tag change.
+    ``scores`` (words by stretches) holds the log-odds of tag 1 at each word,
+    minus infinity where a text has ended; ``place`` numbers the stretches of
+    each text from 0.  Returns the probability of tag 1 per word and the
+    expected number of each tag change.
     """
-    odds = np.exp(np.clip(scores, -30, 30)) * np.isfinite(scores)
+    live = np.isfinite(scores)
+    odds = np.exp(np.clip(scores, -30, 30)) * live
     change = np.exp(moves)
     length, rows = scores.shape
-    forward, backward = np.empty((length, 2, rows)), np.ones((length, 2, rows))
-    forward[0, 0], forward[0, 1] = 1, odds[0]
-    forward[0] /= forward[0].sum(axis=0)
+    forward, backward = np.empty((length, 2, rows)), np.empty((length, 2, rows))
+    forward[0], backward[-1] = messages(odds, live, change, place)
     for i in range(1, length):
         forward[i] = change.T @ forward[i - 1]
         forward[i, 1] *= odds[i]
@@ -86,24 +114,29 @@ def marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nda
     for i in range(length - 2, -1, -1):
         ahead = backward[i + 1] * np.stack([np.ones(rows), odds[i + 1]])
         behind = change @ ahead
-        backward[i] = np.where(np.isfinite(scores[i + 1]), behind / behind.sum(axis=0), 1.0)
+        backward[i] = np.where(live[i + 1], behind / behind.sum(axis=0), 1.0)
     both = forward * backward
-    ahead = backward[1:].copy()
-    ahead[:, 1] *= odds[1:]
-    pairs = forward[:-1, :, None] * change[None, :, :, None] * ahead[:, None]
-    pairs *= (np.isfinite(scores[1:]) / pairs.sum(axis=(1, 2)))[:, None, None]
-    return both[:, 1] / both.sum(axis=1), pairs.sum(axis=(0, 3))
+    ahead = backward.copy()
+    ahead[:, 1] *= odds
+
+    def changes(before: np.ndarray, after: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        pairs = before[..., :, None, :] * change[:, :, None] * after[..., None, :, :]
+        return (pairs * (counted / pairs.sum(axis=(-3, -2)))[..., None, None, :]).sum(axis=-1).reshape(-1, 2, 2).sum(axis=0)
+
+    later = np.flatnonzero(place > 0)
+    return (both[:, 1] / both.sum(axis=1),
+            changes(forward[:-1], ahead[1:], live[1:]) + changes(forward[-1][:, later - 1], ahead[0][:, later], np.ones(len(later))))
 
 
 def word_odds(field: Field, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Probability that each word is toxic."""
     if not len(hashes):
         return np.zeros(0)
-    row, column, rows = stretches(first)
+    row, column, place = stretches(first)
     numbers = neighbours(numbered(hashes, field.lexicon), first, len(field.lexicon))
-    table = np.full((STRETCH, rows), -np.inf)
+    table = np.full((STRETCH, len(place)), -np.inf)
     table[column, row] = field.weights[np.arange(3)[:, None], numbers].sum(axis=0)
-    return marginals(table, field.moves)[0][column, row]
+    return marginals(table, field.moves, place)[0][column, row]
 
 
 def any_toxic(odds: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -122,7 +155,7 @@ def _labelled_words(docs: DataFrame, sample: DataFrame) -> DataFrame:
                                                                  pa.array(word_hashes(cut, LETTERS).view(np.int64)))],
                 ["label", "words"])
 
-    return (text_bytes(docs.join(F.broadcast(sample), "doc_id"), "label")
+    return (text_bytes(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "label")
             .mapInArrow(scan, "label double, words array<long>").coalesce(FIT_PARTITIONS).checkpoint())
 
 
@@ -173,14 +206,11 @@ def fit_field(docs: DataFrame, labels: DataFrame, rate: float = 0.5, penalty: fl
             toxic = ((shown[numbers] > 0) & (shown[numbers] >= 0.5 * strongest[doc])
                      & (batch.column("label").to_numpy()[doc] == 1))
             around = neighbours(numbers, first, size - 1)
-            row, column, rows = stretches(first)
-            scores = np.full((STRETCH, rows), -np.inf)
+            row, column, place = stretches(first)
+            scores = np.full((STRETCH, len(place)), -np.inf)
             scores[column, row] = field.weights[np.arange(3)[:, None], around].sum(axis=0)
-            tags = np.full((STRETCH, rows), -1)
-            tags[column, row] = toxic
-            odds, changes = marginals(scores, field.moves)
-            follow = tags[1:] >= 0
-            seen = np.bincount((tags[:-1] * 2 + tags[1:])[follow], minlength=4)
+            odds, changes = marginals(scores, field.moves, place)
+            seen = np.bincount((toxic[:-1] * 2 + toxic[1:])[doc[1:] == doc[:-1]], minlength=4)
             error, spread = toxic - odds[column, row], odds[column, row] * (1 - odds[column, row])
             total += np.concatenate([
                 *(np.bincount(n, error, size) for n in around), *(np.bincount(n, spread, size) for n in around),
@@ -239,7 +269,7 @@ def toxicity(text: Column, field: Field) -> Column:
 def document_toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; labels whose id hashes to 0 modulo 5 are held out of the fit."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     field = fit_field(docs, spark.read.parquet(table_path(base_dir, "labels")).where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), field).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),

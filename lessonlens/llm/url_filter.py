@@ -88,24 +88,28 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     host and path, null ones included, scores 0.
     """
     checkpoint_root(pages.sparkSession)
-    host, path = host_and_path(F.col("url").cast("string"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    url = F.col("url").cast("string")
+    host, path = host_and_path(url)
+    # The models read the whole URL after its scheme, query and fragment too.
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"),
+                         F.concat(host, F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit(""))).alias("spelling"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     parts = parts.select("*", rule.alias("rule"), verdict.alias("ruled"))
-    urls = parts.select("host", "path", "ruled").distinct()
-    padded = F.concat(F.lit("\n" * CONTEXT), "host", "path")
+    # One spelling has one host and path, and so one rule.
+    urls = parts.where(F.col("spelling") != "").select("spelling", "ruled").distinct()
+    padded = F.concat(F.lit("\n" * CONTEXT), "spelling")
     grams = F.transform(F.sequence(F.lit(1), F.char_length(padded) - CONTEXT),
                         lambda i: F.substring(padded, i, F.lit(CONTEXT + 1)))
-    tuned = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
-    spelled = (urls.where(F.concat("host", "path") != "").select("host", "path", "ruled", tuned.alias("tuned"), F.explode(grams).alias("gram")))
+    tuned = F.pmod(F.xxhash64("spelling"), F.lit(5)) == 0
+    spelled = urls.select("spelling", "ruled", tuned.alias("tuned"), F.explode(grams).alias("gram"))
     learned = [F.count_if((F.col("ruled") == says) & ~F.col("tuned")).alias(says) for says in ("allow", "block")]
     ratios = likelihood_ratios(spelled.groupBy("gram").agg(*learned))
-    scored = (spelled.join(ratios, "gram").groupBy("host", "path")
+    scored = (spelled.join(ratios, "gram").groupBy("spelling")
               .agg(F.avg("ratio").alias("score"), F.first("ruled").alias("verdict"), F.first("tuned").alias("tuned"))
               .checkpoint())
     threshold = best_threshold(scored.where(F.col("tuned") & F.col("verdict").isNotNull()))
     score = F.coalesce("score", F.lit(0.0))
-    return (parts.join(scored.select("host", "path", "score"), ["host", "path"], "left")
+    return (parts.join(scored.select("spelling", "score"), "spelling", "left")
             .select("page_id", "host", "path", "rule",
                     F.coalesce("ruled", F.when(score >= threshold, "allow").otherwise("block")).alias("verdict"),
                     score.alias("score")))

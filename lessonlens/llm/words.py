@@ -117,6 +117,12 @@ def text_bytes(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.col("text").cast("string").cast("binary").alias("text"))
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, or the first of ``name_1``, ``name_2``, ... that is no column of the table yet."""
+    taken = {column.lower() for column in table.columns}
+    return next(n for n in (name, *(f"{name}_{i}" for i in range(1, len(taken) + 2))) if n not in taken)
+
+
 def key_filter(keys: DataFrame):
     """A broadcast mask of fixed size that tells which 64-bit keys may be in ``keys``.
 
