@@ -135,6 +135,21 @@ def log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
+def _added_up(table: DataFrame, add) -> np.ndarray | None:
+    """The sum of one array per partition, added up in a task of its own, so that the driver receives one array."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([add(batches).tobytes()])], ["sums"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(part, np.float32) for batch in batches for part in batch.column("sums").to_pylist())
+        sums = sum(part.astype(float) for part in parts)
+        if not np.isscalar(sums):
+            yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()])], ["sums"])
+
+    found = table.mapInArrow(scan, "sums binary").repartition(1).mapInArrow(total, "sums binary").first()
+    return found and np.frombuffer(found["sums"], np.float32)
+
+
 def fit_classes(triples: DataFrame, rate: float = 0.4, prior: float = PRIOR) -> np.ndarray:
     """Weights of the class softmax by gradient steps summed over partitions of the class triples.
 
@@ -145,28 +160,32 @@ def fit_classes(triples: DataFrame, rate: float = 0.4, prior: float = PRIOR) ->
     weights = np.zeros((1 + 2 * CLASSES + TRIGRAMS, CLASSES), np.float32)
     spark = triples.sparkSession
 
-    def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = shared.value
-        seen_sum, expected_sum = np.zeros_like(weights), np.zeros_like(weights)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             context, cells = batch.column("context").to_numpy(), batch.column("seen")
             row = np.repeat(np.arange(len(context)), cells.value_lengths().to_numpy(zero_copy_only=False))
             seen = np.zeros((len(context), CLASSES))
             seen[row, cells.flatten().field("next").to_numpy()] = cells.flatten().field("n").to_numpy()
-            expected = np.exp(log_softmax(weights, context)) * seen.sum(axis=1, keepdims=True)
+            yield context, seen
+
+    def by_feature(batches: Iterator[pa.RecordBatch], model: np.ndarray | None) -> np.ndarray:
+        """What follows each feature: as counted, or as a model expects it."""
+        sums = np.zeros((1 + 2 * CLASSES + TRIGRAMS, CLASSES), np.float32)
+        for context, n in counted(batches):
+            if model is not None:
+                n = np.exp(log_softmax(model, context)) * n.sum(axis=1, keepdims=True)
             for rows in _features(context):
-                np.add.at(seen_sum, rows, seen)
-                np.add.at(expected_sum, rows, expected)
-        yield pa.RecordBatch.from_arrays([pa.array([np.stack([seen_sum, expected_sum]).astype(np.float32).tobytes()])], ["sums"])
+                np.add.at(sums, rows, n)
+        return sums
 
+    seen = _added_up(table, lambda batches: by_feature(batches, None))
+    if seen is None:
+        return weights
+    seen = seen.reshape(weights.shape)
     for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast(weights)
-        sums = sum(np.frombuffer(r["sums"], np.float32).astype(float)
-                   for r in table.mapInArrow(gradient, "sums binary").collect())
+        expected = _added_up(table, lambda batches: by_feature(batches, shared.value)).reshape(weights.shape)
         shared.destroy()
-        if np.isscalar(sums):
-            break
-        seen, expected = sums.reshape(2, *weights.shape)
         # The gradient over its expected count: frequent and rare features move at one pace.
         weights = weights + np.clip(rate * (seen - expected - prior * weights) / (expected + prior), -1, 1).astype(np.float32)
     return weights
