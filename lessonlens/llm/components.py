@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.session import checkpoint_root
 
 
+def _pairs(*pairs: tuple[str, str]) -> Column:
+    """One row ``node``, ``root`` for each of these pairs of columns, from one pass over the table."""
+    return F.inline(F.array(*[F.struct(F.col(node).alias("node"), F.col(root).alias("root")) for node, root in pairs]))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every linked node to the smallest node it is connected to.
 
@@ -28,12 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen:
             return links
         seen = state
-        both = links.union(links.select("root", "node"))
+        both = links.select(_pairs(("node", "root"), ("root", "node")))
         lowest = both.groupBy("node").agg(F.min("root").alias("low"))
         large = (both.join(lowest, "node").where(F.col("root") > F.col("node"))
                  .select(F.col("root").alias("node"), F.least("low", "node").alias("root")).distinct())
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
         pointed = large.join(lowest, "node")
-        links = (pointed.select("node", F.col("low").alias("root"))
-                 .union(pointed.select("root", "low"))
+        links = (pointed.select(_pairs(("node", "low"), ("root", "low")))
                  .where(F.col("node") != F.col("root")).distinct().checkpoint())
