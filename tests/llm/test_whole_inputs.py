@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lessonlens.llm import decontaminate, language_model, license_scan, quality, repeated_passages, simhash, source_mix, toxicity, url_filter
+from lessonlens.llm import decontaminate, language_model, license_scan, quality, repeated_passages, simhash, source_mix, toxicity, url_filter, vector_search
 
 
 def words(rng, n):
@@ -103,3 +103,20 @@ def test_an_id_with_several_texts_keeps_its_best_coverage(spark):
     table = spark.createDataFrame([(1, " ".join(item[:34])), (1, " ".join(item)), (1, " ".join(item[:36]))], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     assert [r.coverage for r in decontaminate.benchmark_overlaps(table, benchmark).collect()] == [1.0]
+
+
+def test_search_passes_over_all_ranges_of_length(spark):
+    """More vectors than give the first scores to beat, of very uneven and of equal lengths, against all scores."""
+    rng = np.random.default_rng(9)
+    rows = rng.normal(0, 0.3, (9000, 6)) * np.where(np.arange(9000) % 3, 1.0, rng.exponential(1, 9000))[:, None]
+    rows[6000:] = rows[5999]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    vectors = vector_search.whole_vectors(table)
+    found = vector_search.top_k_products(vectors, vectors.where("vec_id % 100 = 0"), leading=2).collect()
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found}
+    whole = np.floor(rows * 1024).astype(np.int64)
+    assert len(got) == len(found) == 900
+    for q in range(0, 9000, 100):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(9000), -scores)) if i != q][:10]
+        assert [got[q, n + 1] for n in range(10)] == [(i, scores[i]) for i in order]
