@@ -1,6 +1,8 @@
 """Find benchmark passages in documents by greedy string tiling.
 
-Five-word seeds shared by a document and a benchmark item are joined first.
+Five-word seeds shared by a document and a benchmark item are joined first,
+and of each item only its rarest seeds, so that a phrase which many items share
+does not pair its documents with all of them.
 For each pair with shared seeds, the longest run of words that both have and
 that is not yet covered is marked, again and again, down to runs of five words.
 A document is contaminated when such tiles cover most of the item, in whatever
@@ -14,11 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.llm.words import (LETTERS, cut_words, groups, key_filter, passing, rolling, text_bytes,
                                   windows, word_hashes)
+from lessonlens.session import checkpoint_root
 from lessonlens.sources.tables import table_path
 
 
@@ -64,20 +67,39 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, least: int) -> list[tuple[i
 
 
 def benchmark_seeds(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Per item its word hashes (``words``) and the hashes of its seeds (``seeds``)."""
+    """Per item its word hashes (``words``), and the hash of each seed with the number of its places (``seeds``)."""
+    schema = pa.schema([("item_id", pa.int64()), ("words", pa.list_(pa.int64())),
+                        ("seeds", pa.list_(pa.struct([("seed", pa.int64()), ("uses", pa.int64())])))])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
             cut = cut_words(batch.column("text").to_pylist(), LETTERS)
             hashes = word_hashes(cut, LETTERS)
             for i, item in enumerate(batch.column("item_id")):
                 own = hashes[cut.first[i]:cut.first[i + 1]]
-                seeds = np.unique(windows(own, np.array([0, len(own)]), seed_words)[0])
+                seeds, uses = np.unique(windows(own, np.array([0, len(own)]), seed_words)[0], return_counts=True)
                 yield pa.RecordBatch.from_pylist(
-                    [{"item_id": item.as_py(), "words": own.view(np.int64), "seeds": seeds.view(np.int64)}],
-                    pa.schema([("item_id", pa.int64()), ("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.int64()))]))
+                    [{"item_id": item.as_py(), "words": own.view(np.int64),
+                      "seeds": [{"seed": s, "uses": n} for s, n in zip(seeds.view(np.int64).tolist(), uses.tolist())]}],
+                    schema)
 
     return text_bytes(benchmark, F.col("item_id").cast("long")).distinct().mapInArrow(
-        scan, "item_id long, words array<long>, seeds array<long>")
+        scan, "item_id long, words array<long>, seeds array<struct<seed:long,uses:long>>")
+
+
+def rare_seeds(seeds: DataFrame, coverage: float, seed_words: int) -> DataFrame:
+    """The seeds of each item that fewest items have, as many as every contaminated document must meet.
+
+    Tiles are at least one seed long, so tiles over ``n`` words of an item hold
+    at least ``n / seed_words`` of its seeds.  A document that covers enough of
+    the item can therefore miss only so many seeds; one more than that is kept.
+    """
+    places = F.col("item_words") - seed_words + 1
+    met = F.greatest(F.lit(1), F.ceil(F.ceil(F.col("item_words") * coverage - 1e-6) / seed_words))
+    rarest = Window.partitionBy("item_id", "item_key").orderBy("items", "seed")
+    return (seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("items")), "seed")
+            .withColumn("before", F.sum("uses").over(rarest) - F.col("uses"))
+            .where(F.col("before") <= places - met).select("item_id", "item_key", "seed"))
 
 
 def seed_places(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
@@ -114,11 +136,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
     ``seed_words`` words, match nothing.  Repeated documents or items count
     once; one id with several texts is compared text by text and keeps its best coverage.
     """
-    items = benchmark_seeds(benchmark, seed_words)
-    seeds = items.select(F.explode("seeds").alias("seed"), "item_id")
-    places = seed_places(docs, seeds.select("seed"), seed_words)
+    checkpoint_root(docs.sparkSession)
     item_key = F.xxhash64("words").alias("item_key")
-    shared = (places.join(items.select("item_id", item_key, F.explode("seeds").alias("seed")), "seed")
+    items = benchmark_seeds(benchmark, seed_words).checkpoint()
+    seeds = items.select("item_id", item_key, F.size("words").alias("item_words"), F.inline("seeds"))
+    places = seed_places(docs, seeds.select("seed"), seed_words).checkpoint()
+    likely = (places.select("doc_id", "text_key", "seed").join(rare_seeds(seeds, coverage, seed_words), "seed")
+              .select("doc_id", "text_key", "item_id", "item_key").distinct())
+    wanted = likely.join(seeds.select(F.col("item_id").alias("of_item"), F.col("item_key").alias("of_key"), "seed"),
+                         F.col("item_id").eqNullSafe(F.col("of_item")) & (F.col("item_key") == F.col("of_key")))
+    here = places.select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), F.col("seed").alias("found"), "at", "run")
+    shared = (wanted.join(here, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
+                          & (F.col("seed") == F.col("found")))
               .groupBy("doc_id", "text_key", "item_id", "item_key")
               .agg(F.collect_set(F.struct("at", "run")).alias("places")))
     pairs = shared.join(items.select(F.col("item_id").alias("of_item"), item_key.alias("of_key"), "words"),

@@ -120,3 +120,45 @@ def test_search_passes_over_all_ranges_of_length(spark):
         scores = whole @ whole[q]
         order = [i for i in np.lexsort((np.arange(9000), -scores)) if i != q][:10]
         assert [got[q, n + 1] for n in range(10)] == [(i, scores[i]) for i in order]
+
+
+def plain_tiling(text, item, least=5):
+    """Share of the item that greedy tiles cover, comparing all pairs of positions."""
+    free_text, free_item, covered = [True] * len(text), [True] * len(item), 0
+    while True:
+        runs = defaultdict(list)
+        for j in range(len(item)):
+            for i in range(len(text)):
+                n = 0
+                while (i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n]
+                       and free_text[i + n] and free_item[j + n]):
+                    n += 1
+                runs[n].append((i, j))
+        longest = max(runs)
+        if longest < least:
+            return covered / len(item)
+        for i, j in runs[longest]:
+            if all(free_text[i:i + longest]) and all(free_item[j:j + longest]):
+                free_text[i:i + longest] = free_item[j:j + longest] = [False] * longest
+                covered += longest
+
+
+def test_overlaps_equal_plain_tiling_when_items_share_phrases(spark):
+    rng = random.Random(17)
+    phrase = words(rng, 9)
+    items = [phrase + words(rng, rng.randint(12, 30)) + phrase[:rng.choice((0, 6))] for _ in range(12)] + [phrase, phrase[:5] * 4]
+    texts = [phrase, phrase * 3]
+    for item in items * 4:
+        at, parts = 0, []
+        while at < len(item):
+            size = rng.randint(5, 12)
+            parts.append(item[at:at + size] + words(rng, rng.randint(0, 2)))
+            at += size + rng.choice((0, 0, 1, 3))
+        rng.shuffle(parts)
+        texts.append([w for part in parts for w in part])
+    want = {(d, i): plain_tiling(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.coverage for r in decontaminate.benchmark_overlaps(docs, benchmark).collect()}
+    assert got == pytest.approx({pair: c for pair, c in want.items() if c >= 0.8})
+    assert len(got) > 20 and len({c for c in got.values()}) > 5
