@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,45 +20,65 @@ from lessonlens.streaming.sinks import change_log_writer, latest_values, run
 
 # Points of a tier and the completion share that must be exceeded for them.
 TIERS = ((2, 0.25), (4, 0.5), (10, 0.9))
-# Kept per viewed chapter of a user's course: the first view's second, and the catalogue rows of chapter and course.
-STATE = ("chapter_id", "second", "rows", "size")
+# A view: the second it was made, and the catalogue rows of its chapter and course.
+VIEW = ("user_id", "course_id", "chapter_id", "second", "rows", "size")
 KEY = ("user_id", "course_id", "points")
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+# Users are dealt to at most so many states.  Each costs a fixed time per batch, so a state per user
+# would make a large log slow, and very few states would be rewritten whole for a few new views.
+USER_GROUPS = 2 ** 14
+NO_USER = -1
 
 
-def tiers_reached(first_views: dict[int, list[int]]) -> dict[int, int]:
-    """Time at which each tier is passed, from every chapter's first view time, rows and course size."""
-    reached, seen = {}, 0
-    size = max((size for _, _, size in first_views.values()), default=0)
-    for second, rows, _ in sorted(first_views.values()):
-        seen += rows
-        for points, above in TIERS:
-            if points not in reached and seen / size > above:
-                reached[points] = second
-    return reached
+def first_views(views: np.ndarray) -> np.ndarray:
+    """The first view of every chapter by every user, among rows of ``VIEW``."""
+    views = views[np.lexsort(views.T[::-1])]
+    return views[_starts(views[:, :3])]
+
+
+def tiers_reached(firsts: np.ndarray) -> np.ndarray:
+    """User, course, points and second of every tier passed, from the first views."""
+    views = firsts[np.lexsort(firsts[:, [3, 1, 0]].T)]
+    starts = _starts(views[:, :2])
+    first, course = np.flatnonzero(starts), np.cumsum(starts) - 1
+    rows = np.cumsum(views[:, 4])
+    seen = rows - (rows - views[:, 4])[first][course]
+    share = seen / np.maximum.reduceat(views[:, 5], first)[course]
+    reached = []
+    for points, above in TIERS:
+        passed = share > above
+        passed[1:] &= starts[1:] | ~passed[:-1]
+        at = views[passed]
+        reached.append(np.column_stack((at[:, :2], np.full(len(at), points), at[:, 3])))
+    return np.concatenate(reached)
+
+
+def _starts(rows: np.ndarray) -> np.ndarray:
+    """Which of the sorted rows differ from the row before."""
+    return np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1)))
 
 
 def _new_milestones(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring a user's first views of a course up to date and emit the tiers that are new or reached earlier."""
-    seen = {chapter: view for chapter, *view in zip(*state.get)} if state.exists else {}
-    before = tiers_reached(seen)
-    changed = False
+    """Bring the first views of a group of users up to date and emit the tiers that are new or reached earlier."""
+    before = np.frombuffer(state.get[0], np.int64).reshape(-1, len(VIEW)) if state.exists else None
+    seen = before
     for batch in batches:
-        for chapter, *view in zip(*(batch[c].tolist() for c in STATE)):
-            if chapter not in seen or view < seen[chapter]:
-                seen[chapter], changed = view, True
-    if changed:
-        state.update(tuple(map(list, zip(*((chapter, *view) for chapter, view in seen.items())))))
-    found = [(*key, points, second) for points, second in tiers_reached(seen).items() if before.get(points) != second]
+        views = np.column_stack([batch[name].to_numpy(np.int64) for name in VIEW])
+        seen = first_views(views if seen is None else np.concatenate((seen, views)))
+    if before is not None and np.array_equal(before, seen):
+        return
+    state.update((seen.tobytes(),))
+    known = set() if before is None else set(map(tuple, tiers_reached(before).tolist()))
+    found = [row for row in tiers_reached(seen).tolist() if tuple(row) not in known]
     if found:
-        yield pd.DataFrame(found, columns=[*KEY, "second"])
+        yield pd.DataFrame([(*row, *key) for row in found], columns=[*KEY, "second", "user_group"])
 
 
 def course_milestones(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Stream of new and changed milestones of a stream of views.
 
-    The state of a user and course is the first view time of each chapter seen,
-    so it is bounded by the course, and views may arrive in any order.
+    The state is the first view time of each chapter that a user has seen, so
+    it is bounded by the catalogue, and views may arrive in any order.
     """
     catalogue = (chapter_catalogue(chapters).join(course_sizes(chapters), "course_id")
                  .withColumnRenamed("course_chapters", "size"))
@@ -66,12 +87,15 @@ def course_milestones(views: DataFrame, chapters: DataFrame) -> DataFrame:
         + F.second(at)
     valid = (views.select("user_id", "chapter_id", parse_view_time("date_and_time").alias("viewed_at"))
              .where(at.isNotNull()).join(catalogue, "chapter_id")
-             .withColumn("second", second).select("user_id", "course_id", *STATE))
-    found = valid.groupBy("user_id", "course_id").applyInPandasWithState(
-        _new_milestones, "user_id bigint, course_id bigint, points int, second bigint",
-        ", ".join(f"{name} array<bigint>" for name in STATE),
-        "update", GroupStateTimeout.NoTimeout)
-    return found.select(*KEY, (F.expr(EPOCH) + F.make_dt_interval(secs=F.col("second"))).alias("reached_at"))
+             .withColumn("second", second).select(*VIEW))
+    # Views without a user have a group of their own.
+    user_group = F.when(F.col("user_id").isNull(), NO_USER).otherwise(F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)))
+    dealt = valid.withColumns({"user_group": user_group.cast("int"), "user_id": F.coalesce("user_id", F.lit(NO_USER))})
+    found = dealt.groupBy("user_group").applyInPandasWithState(
+        _new_milestones, "user_id bigint, course_id bigint, points int, second bigint, user_group int",
+        "first_views binary", "update", GroupStateTimeout.NoTimeout)
+    user = F.when(F.col("user_group") != NO_USER, F.col("user_id")).alias("user_id")
+    return found.select(user, "course_id", "points", (F.expr(EPOCH) + F.make_dt_interval(secs=F.col("second"))).alias("reached_at"))
 
 
 def follow_course_milestones(views: DataFrame, chapters: DataFrame, state_dir: str,
