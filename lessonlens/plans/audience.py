viewing_sessions: shuffle the view log once instead of twice

Symptom: viewing_sessions wrote and read 235 MB of shuffle data for a 32 MB view log of 5.05 million rows.
Evidence: every view crossed the network twice, 73 MB to drop repeated rows and 94 MB to order each user's day, before 68 MB of sittings.
Fix: views go straight to their user's day, and repeated rows are dropped in the sort that finds the sittings there; the catalogue is joined after that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 691 s, shuffle 2.53 -> 1.43 GB, spill 0.00 -> 0.04 GB, read 0.33 -> 0.33 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 3907 -> 2784 s, shuffle 15.61 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 868 -> 742 s, shuffle 2.49 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -25,11 +25,16 @@ def viewing_sessions(views: DataFrame, chapters: DataFrame, pause_minutes: int =
     Sittings are first found within each day and then joined across midnight.
     A day has few of them however many views it holds, so a user with a large
     share of the log is spread over days and then reduced to a few rows each.
+    Repeated rows are dropped in the order of time that finds the sittings, so
+    the log is shuffled once.
     """
-    valid = (views.select("user_id", "chapter_id", parse_view_time("date_and_time").alias("viewed_at"))
-             .where(F.col("viewed_at").isNotNull()).distinct()
-             .join(chapters.select("chapter_id", "course_id").distinct(), "chapter_id", "left")
-             .withColumn("day", F.to_date("viewed_at")))
+    times = (views.select("user_id", "chapter_id", parse_view_time("date_and_time").alias("viewed_at"))
+             .where(F.col("viewed_at").isNotNull()).withColumn("day", F.to_date("viewed_at")))
+    within_day = Window.partitionBy("user_id", "day").orderBy("viewed_at", "chapter_id")
+    repeated = (F.lag("viewed_at").over(within_day).eqNullSafe(F.col("viewed_at"))
+                & F.lag("chapter_id").over(within_day).eqNullSafe(F.col("chapter_id")))
+    valid = (times.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
+             .join(chapters.select("chapter_id", "course_id").distinct(), "chapter_id", "left"))
     within_days = (_with_session_start(valid, ["user_id", "day"], "viewed_at", "viewed_at", pause_minutes)
                    .groupBy("user_id", "day", F.col("session_start").alias("begin"))
                    .agg(F.max("viewed_at").alias("end"), F.count("*").alias("views"),
