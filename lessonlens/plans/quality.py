course_milestones: cast view times instead of building them from parts

Symptom: course_milestones used 2421 CPU seconds per GB of view log, 719 of them in the JVM.
Evidence: the scan stage took 17 of the JVM's CPU seconds for 5.05 million rows, mostly cutting each time text into six numbers and putting them together again.
Fix: a text of the right layout is cast to a timestamp as a whole, and the pattern that checks the layout no longer records unused groups; every job that reads view times gains from it.
Effect: at 1 GB of input CPU 848 -> 814 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2883 -> 2256 s, shuffle 5.06 -> 5.06 GB, spill 0.00 -> 0.24 GB, read 2.27 -> 2.27 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 604 -> 606 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -17,7 +17,7 @@ from lessonlens.session import fresh_location, table_location
 from lessonlens.sources.sinks import append_new_rows, write_table
 from lessonlens.sources.tables import SCHEMAS, read_table, table_path
 
-_VIEW_TIME = "\\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\\z"
+_VIEW_TIME = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\\z"
 
 
 def parse_view_time(c: Column | str) -> Column:
@@ -29,12 +29,8 @@ def parse_view_time(c: Column | str) -> Column:
     involved, so the value is the same on every cluster.
     """
     s = F.col(c) if isinstance(c, str) else c
-    # Once the anchored shape matches, every field sits at a fixed position,
-    # so one regular expression per row suffices and the fields are substrings.
-    part = [F.substring(s, pos, length).cast("int")
-            for pos, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    stamp = F.call_function("try_make_timestamp_ntz", *part)
-    return F.when(s.rlike(_VIEW_TIME), stamp)
+    # The cast alone would also take other layouts, such as dates without a time.
+    return F.when(s.rlike(_VIEW_TIME), s.try_cast("timestamp_ntz"))
 
 
 # ------------------------------------------------------------- chapter views

@@ -18,6 +18,18 @@ def test_view_time_validation(spark):
     assert got == cases
 
 
+def test_view_times_are_cast_whole_and_other_layouts_stay_null(spark):
+    good = ["0000-01-01 00:00:00", "0001-02-28 23:59:59", "1582-10-10 00:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"]
+    bad = ["1900-02-29 00:00:00", "2025-00-10 00:00:00", "2025-03-00 00:00:00", "2025-03-01", "2025-03-01T10:00:00", "2025-03-01 10:00",
+           "2025-03-01 10:00:00.5", "2025-03-01 10:00:00Z", "2025-03-01 10:00:00 ", "2025-03-01 10:00:00\n", "2025-03-01 10:60:00",
+           "٢٠٢٥-03-01 10:00:00", "12025-03-01 10:00:00", "", None]
+    df = spark.createDataFrame([(text,) for text in good + bad], "s string")
+    parsed = df.select("s", quality.parse_view_time("s").alias("t"))
+    assert "make_timestamp" not in parsed._jdf.queryExecution().executedPlan().toString()
+    # As text, since Python has no year 0.
+    assert {r.s: r.t for r in parsed.select("s", parsed.t.cast("string").alias("t")).collect()} == {s: s if s in good else None for s in good + bad}
+
+
 def test_chapter_view_ingest_is_repeatable(spark, scratch_dir):
     views = spark.createDataFrame(
         [(1, 10, "2025-01-05 10:00:00"), (1, 10, "2025-01-05 10:00:00"), (1, 10, "N/A"),
