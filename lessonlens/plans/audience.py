viewing_sessions: join the catalogue before the shuffle so that sorts do not spill more

Symptom: over 50 million views the job spilled 1500 MB, against 595 MB before the log was shuffled only once.
Evidence: rows without their course are narrower, so Spark merged more of them into one sort task: 4.2 million rows instead of 2.6 million.
Fix: the course is joined before views are shuffled, as it was earlier, and repeated rows are told apart by it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 691 s, shuffle 2.53 -> 1.43 GB, spill 0.00 -> 0.04 GB, read 0.33 -> 0.33 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 3907 -> 2784 s, shuffle 15.61 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 868 -> 742 s, shuffle 2.49 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +31,14 @@ def viewing_sessions(views: DataFrame, chapters: DataFrame, pause_minutes: int =
     Repeated rows are dropped in the order of time that finds the sittings, so
     the log is shuffled once.
     """
-    times = (views.select("user_id", "chapter_id", parse_view_time("date_and_time").alias("viewed_at"))
-             .where(F.col("viewed_at").isNotNull()).withColumn("day", F.to_date("viewed_at")))
-    within_day = Window.partitionBy("user_id", "day").orderBy("viewed_at", "chapter_id")
-    repeated = (F.lag("viewed_at").over(within_day).eqNullSafe(F.col("viewed_at"))
-                & F.lag("chapter_id").over(within_day).eqNullSafe(F.col("chapter_id")))
-    valid = (times.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
-             .join(chapters.select("chapter_id", "course_id").distinct(), "chapter_id", "left"))
+    listed = (views.select("user_id", "chapter_id", parse_view_time("date_and_time").alias("viewed_at"))
+              .where(F.col("viewed_at").isNotNull())
+              .join(chapters.select("chapter_id", "course_id").distinct(), "chapter_id", "left")
+              .withColumn("day", F.to_date("viewed_at")))
+    view = ("viewed_at", "chapter_id", "course_id")
+    within_day = Window.partitionBy("user_id", "day").orderBy(*view)
+    repeated = reduce(and_, [F.lag(c).over(within_day).eqNullSafe(F.col(c)) for c in view])
+    valid = listed.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
     within_days = (_with_session_start(valid, ["user_id", "day"], "viewed_at", "viewed_at", pause_minutes)
                    .groupBy("user_id", "day", F.col("session_start").alias("begin"))
                    .agg(F.max("viewed_at").alias("end"), F.count("*").alias("views"),
